@@ -204,16 +204,18 @@ def fund_value_quantiles(
     """Approximate quantiles of the pools' latest non-null fund values: ``q, value_at_q``.
 
     A mergeable quantile sketch (``percentile_approx``, rank error 1/accuracy)
-    finds each quantile as a double; the answer is then the smallest exact
-    fund value at or above it, so every result is a member of the set.
+    finds each quantile as a double in one pass; only those few doubles reach
+    the driver. The answer is then the smallest exact fund value at or above
+    each, found in a second pass, so every result is a member of the set.
     """
     latest = latest_values(pool_value_events(fund_creations, event_logs)).filter(F.col("fund_value").isNotNull())
     values = latest.select("fund_value", F.col("fund_value").cast("double").alias("x"))
-    sketch = values.agg(F.percentile_approx("x", list(probabilities), accuracy).alias("p"))
+    cuts = values.agg(F.percentile_approx("x", list(probabilities), accuracy).alias("p")).first()["p"] or []
     picks = [
-        F.min(F.when(F.col("x") >= sketch.select(F.col("p")[i]).scalar(), F.col("fund_value"))).alias(f"v{i}")
-        for i in range(len(probabilities))
+        F.min(F.when(F.col("x") >= F.lit(cut), F.col("fund_value"))).alias(f"v{i}") for i, cut in enumerate(cuts)
     ]
+    if not picks:
+        return values.sparkSession.createDataFrame([], "q double, value_at_q decimal(38,18)")
     row = values.agg(*picks)
     pairs = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col(f"v{i}").alias("value_at_q")) for i, q in enumerate(probabilities)])
     return row.select(F.inline(pairs))

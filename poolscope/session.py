@@ -9,8 +9,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC days, ANSI arithmetic (overflow raises
-# instead of silently wrapping) and adaptive execution for skew and small
-# shuffles.
+# instead of silently wrapping), adaptive execution for skew and small
+# shuffles, and a RocksDB state store for streams, whose deduplication and
+# first-seen state grows with the number of distinct keys and must live on
+# disk rather than in executor memory.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

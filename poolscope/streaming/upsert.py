@@ -1,56 +1,100 @@
 """Daily TVL table kept current by merging recomputed days as value events arrive.
 
-Each micro-batch of raw logs is decoded into pool value events and stored
-under its batch id (rewriting that folder if the batch is replayed after a
-restart). The days the batch can change are those from its earliest event
-day on: a late event changes every later day up to its pool's next event.
-Those days are recomputed from all stored events and merged into the TVL
-table, which is partitioned by month: the affected months are overwritten
-as a whole (dynamic partition overwrite), older months stay untouched.
-Recomputing from the stored events makes every step idempotent, so a
-restart never double counts.
+Each micro-batch of raw logs is decoded into pool value events, appended to
+an event store partitioned by month. The days a batch can change are those
+from the first day of its earliest event's month on: a late event changes
+every later day up to its pool's next event. Only those months are rebuilt,
+from two inputs whose size does not grow with history:
+
+* the stored events of the rebuilt months (a partition-pruned scan), and
+* each pool's last event before them, read from a month-close table that
+  holds one row per pool and month.
+
+The rebuilt months of the TVL table and of the month-close table are then
+overwritten as whole partitions (dynamic partition overwrite); older months
+stay untouched. A batch replayed after a restart appends copies of events
+already stored, which leave every latest value, and so every result,
+unchanged; each step is therefore idempotent and nothing is double counted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from poolscope.operators.events import latest_per_key
 from poolscope.operators.pools import successful_pools, value_events
 from poolscope.plans.tvl import tvl_daily_from_events
 
 EVENT_COLUMNS = ["fund_address", "block_number", "index", "block_time", "day", "kind", "raw_value", "fund_value"]
+EVENT_SCHEMA = (
+    "fund_address binary, block_number bigint, index bigint, block_time timestamp, day date, kind string, "
+    "raw_value decimal(38,0), fund_value decimal(38,18)"
+)
+TVL_SCHEMA = "date date, tvl decimal(38,18)"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` if nothing is written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def month_key(day: F.Column | str) -> F.Column:
+    """``yyyymm`` of a date as an integer partition key."""
+    day = F.col(day) if isinstance(day, str) else day
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def _overwrite_months(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
 def upsert_batch(
     spark: SparkSession,
     logs: DataFrame,
-    batch_id: int,
     fund_creations: DataFrame,
-    events_path: str,
-    tvl_path: str,
+    output: str,
     start_date: dt.date,
     as_of: dt.datetime,
 ) -> None:
-    """Store one batch's value events and merge the TVL days it touches."""
+    """Store one batch's value events and rebuild the TVL months it touches."""
+    events_path, closes_path, tvl_path = f"{output}/value_events", f"{output}/month_closes", f"{output}/tvl_daily"
     events = value_events(logs, successful_pools(fund_creations)).select(*EVENT_COLUMNS)
-    events.write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
-    stored = spark.read.parquet(f"{events_path}/batch_id={batch_id}")
-    first_day = stored.agg(F.min("day").alias("d")).first()["d"]
-    if first_day is None:
-        return
-    from_month = first_day.replace(day=1)
-    all_events = spark.read.parquet(events_path).select(*EVENT_COLUMNS)
-    days = tvl_daily_from_events(spark, all_events, start_date, as_of).filter(F.col("date") >= F.lit(from_month))
-    (
-        days.withColumn("month", F.date_format("date", "yyyy-MM"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(tvl_path)
-    )
+    events = events.withColumn("month", month_key("day")).persist()
+    try:
+        first_day = events.agg(F.min("day").alias("d")).first()["d"]
+        if first_day is None:
+            return
+        events.write.mode("append").partitionBy("month").parquet(events_path)
+    finally:
+        events.unpersist()
+
+    from_month = first_day.year * 100 + first_day.month
+    rebuild_from = max(start_date, first_day.replace(day=1))
+    recent = spark.read.parquet(events_path).filter(F.col("month") >= from_month)
+    carry_in = _latest_before(spark, closes_path, from_month)
+    history = recent.select(*EVENT_COLUMNS).unionByName(carry_in)
+
+    closes = latest_per_key(recent, ["fund_address", "month"], ["block_number", "index"])
+    _overwrite_months(closes, closes_path)
+
+    days = tvl_daily_from_events(spark, history, rebuild_from, as_of)
+    _overwrite_months(days.withColumn("month", month_key("date")), tvl_path)
+
+
+def _latest_before(spark: SparkSession, closes_path: str, month: int) -> DataFrame:
+    """Each pool's last stored event before ``month``, from the month-close table."""
+    closes = _read_or_empty(spark, closes_path, EVENT_SCHEMA + ", month int")
+    earlier = closes.filter(F.col("month") < month)
+    return latest_per_key(earlier, ["fund_address"], ["block_number", "index"]).select(*EVENT_COLUMNS)
 
 
 def run_upsert_stream(
@@ -65,9 +109,7 @@ def run_upsert_stream(
     """Start the stream that maintains ``<output>/tvl_daily`` from raw logs."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(
-            spark, batch, batch_id, fund_creations, f"{output}/value_events", f"{output}/tvl_daily", start_date, as_of
-        )
+        upsert_batch(spark, batch, fund_creations, output, start_date, as_of)
 
     writer = logs_stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/_checkpoint")
     if available_now:
@@ -76,5 +118,5 @@ def run_upsert_stream(
 
 
 def read_tvl_table(spark: SparkSession, output: str) -> DataFrame:
-    """The maintained daily TVL table: ``date, tvl``."""
-    return spark.read.parquet(f"{output}/tvl_daily").select("date", "tvl")
+    """The maintained daily TVL table: ``date, tvl`` (empty before the first value event)."""
+    return _read_or_empty(spark, f"{output}/tvl_daily", TVL_SCHEMA + ", month int").select("date", "tvl")
