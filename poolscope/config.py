@@ -42,5 +42,9 @@ MONTH_DAYS = 30
 # Probabilities of the fund-value quantile report.
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
+# Lookup tables (asset list, price book) are broadcast to joins only up to
+# this many rows; larger ones are shuffle-joined.
+BROADCAST_MAX_ROWS = 1_000_000
+
 # Relative standard error of the approximate distinct counts.
 APPROX_RSD = 0.01

@@ -196,12 +196,15 @@ def approx_daily_active_investors(fund_creations: DataFrame, chain_txs: DataFram
 def monthly_investor_cohorts(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFrame:
     """Retention matrix: investors by first month (cohort), counted in each month they were active.
 
-    Activity is first reduced to distinct (account, month), at most one row
-    per account and month, before the cohort join on account.
+    One shuffle on account gathers each account's set of active months
+    (at most one entry per month of history, combined map-side first); its
+    smallest month is the cohort, and every month counts once per account.
     """
-    active = pool_txs(fund_creations, chain_txs).select("account", month_start("day").alias("active_month")).distinct()
-    cohorts = active.groupBy("account").agg(F.min("active_month").alias("cohort"))
-    return active.join(cohorts, "account").groupBy("cohort", "active_month").agg(F.count("*").alias("investors"))
+    months = pool_txs(fund_creations, chain_txs).groupBy("account").agg(
+        F.collect_set(month_start("day")).alias("months")
+    )
+    cells = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("active_month"))
+    return cells.groupBy("cohort", "active_month").agg(F.count("*").alias("investors"))
 
 
 def investor_pool_counts(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFrame:

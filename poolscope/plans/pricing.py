@@ -23,6 +23,7 @@ from poolscope.functions.binary import hex_text, scaled_raw
 from poolscope.functions.timecols import as_of_minute, utc_day
 from poolscope.operators.calendar import timestamp_lit
 from poolscope.operators.events import latest_per_key
+from poolscope.operators.lookup import small_side
 
 
 def pricing_minute(as_of: dt.datetime) -> dt.datetime:
@@ -48,7 +49,7 @@ def listed_symbols(token_assets: DataFrame) -> DataFrame:
 def listed_quotes(usd_quotes: DataFrame, token_assets: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Distinct ``(symbol, price)`` at the pricing minute for symbols in the asset list."""
     quotes = quotes_at_minute(usd_quotes, as_of)
-    return quotes.join(F.broadcast(listed_symbols(token_assets)), "symbol", "left_semi").select("symbol", "price").distinct()
+    return quotes.join(small_side(listed_symbols(token_assets)), "symbol", "left_semi").select("symbol", "price").distinct()
 
 
 def unquoted_assets(usd_quotes: DataFrame, token_assets: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -92,9 +93,10 @@ def asset_list(token_assets: DataFrame) -> DataFrame:
 def pair_tokens_binary(dex_pairs: DataFrame, token_assets: DataFrame) -> DataFrame:
     """Pairs with symbol and decimals of both tokens (binary addresses).
 
-    The asset list is small and fixed-size, so it is broadcast to both lookups.
+    The asset list is a curated list that does not grow with the chain; it
+    is broadcast to both lookups when its measured size allows.
     """
-    assets = F.broadcast(asset_list(token_assets))
+    assets = small_side(asset_list(token_assets))
     a0 = assets.select(F.col("token_address").alias("token0"), F.col("symbol").alias("symbol0"), F.col("decimals").alias("decimals0"))
     a1 = assets.select(F.col("token_address").alias("token1"), F.col("symbol").alias("symbol1"), F.col("decimals").alias("decimals1"))
     return (
@@ -121,7 +123,7 @@ def pair_tokens(dex_pairs: DataFrame, token_assets: DataFrame) -> DataFrame:
 
 
 def _with_prices(tokens: DataFrame, book: DataFrame) -> DataFrame:
-    book = F.broadcast(book.select("symbol", "exchange_rate_usd"))
+    book = small_side(book.select("symbol", "exchange_rate_usd"))
     b0 = book.select(F.col("symbol").alias("symbol0"), F.col("exchange_rate_usd").alias("price0"))
     b1 = book.select(F.col("symbol").alias("symbol1"), F.col("exchange_rate_usd").alias("price1"))
     return tokens.join(b0, "symbol0", "left").join(b1, "symbol1", "left")
@@ -152,9 +154,16 @@ def chain_head(event_logs: DataFrame) -> DataFrame:
 
 
 def recent_syncs_binary(reserve_syncs: DataFrame, event_logs: DataFrame, lookback: int = LOOKBACK_BLOCKS) -> DataFrame:
-    """Reserve syncs strictly after ``head - lookback``; the head is a scalar subquery run once."""
-    head = chain_head(event_logs).scalar()
-    return reserve_syncs.filter(F.col("evt_block_number") > head - F.lit(lookback))
+    """Reserve syncs strictly after ``head - lookback``; none if there are no logs.
+
+    The head is computed once, up front, so the cut is a literal that reaches
+    the Parquet scan: row groups of older blocks are skipped, not read and
+    filtered.
+    """
+    head = chain_head(event_logs).first()["block_number"]
+    if head is None:
+        return reserve_syncs.filter(F.lit(False))
+    return reserve_syncs.filter(F.col("evt_block_number") > F.lit(head - lookback))
 
 
 def recent_reserve_syncs(reserve_syncs: DataFrame, event_logs: DataFrame, lookback: int = LOOKBACK_BLOCKS) -> DataFrame:
@@ -340,7 +349,7 @@ def reserve_price_history(
         "pair", "date", "reserve0", "reserve1", F.col("_last_supply")["supply"].alias("supply")
     )
 
-    listed = F.broadcast(listed_symbols(token_assets))
+    listed = small_side(listed_symbols(token_assets))
     quotes = usd_quotes.filter(F.to_date("minute") <= F.lit(end)).join(listed, "symbol", "left_semi")
     quotes = quotes.withColumn("date", F.to_date("minute"))
     last_minute = quotes.groupBy("symbol", "date").agg(F.max("minute").alias("minute"))

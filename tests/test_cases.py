@@ -289,3 +289,23 @@ def test_farm_pool_lookup(spark):
     again = table(spark, "event_logs", regs + [_registration(FARM_ADDRESS, 13, 1, r)])
     assert (ids[0], "0x" + r.hex()) in rows_of(farms.farm_pool_lookup(again))
     assert farms.farm_registry(again).count() == 3
+
+
+def test_small_side_broadcasts_only_within_bound(spark, capsys):
+    from poolscope.operators.lookup import small_side
+
+    facts = spark.createDataFrame([(i % 4, i) for i in range(40)], "k int, v int")
+    lookup = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k int, name string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = {}
+        for bound in (3, 2):
+            joined = facts.join(small_side(lookup, bound), "k", "left")
+            joined.explain()
+            plans[bound] = capsys.readouterr().out
+            assert sorted(joined.collect()) == sorted(facts.join(lookup, "k", "left").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in plans[3]
+    assert "BroadcastHashJoin" not in plans[2]
