@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolscope.config import FARM_ADDRESS, FARM_TOPIC
@@ -43,6 +43,32 @@ def farm_registry(event_logs: DataFrame) -> DataFrame:
     )
 
 
+def farm_token_changes(event_logs: DataFrame) -> DataFrame:
+    """Registrations by the farm contract that change the LP token of an already registered id.
+
+    Columns: ``pool_id, block_number, index, block_time, previous_lp_token,
+    lp_token_address``. The window holds one farm id's registrations, a
+    handful per id; a repeat of the same token is not a change.
+    """
+    regs = farm_events(event_logs).select(
+        F.col("topic2").alias("pool_id"), "block_number", "index", "block_time",
+        address_tail("topic3").alias("lp_token"),
+    )
+    w = Window.partitionBy("pool_id").orderBy(*_ORDER)
+    with_previous = regs.withColumn("previous", F.lag("lp_token").over(w)).withColumn(
+        "is_first", F.row_number().over(w) == 1
+    )
+    changed = with_previous.filter(~F.col("is_first") & ~F.col("previous").eqNullSafe(F.col("lp_token")))
+    return changed.select(
+        hex_text("pool_id").alias("pool_id"),
+        "block_number",
+        "index",
+        "block_time",
+        hex_text("previous").alias("previous_lp_token"),
+        hex_text("lp_token").alias("lp_token_address"),
+    )
+
+
 def farm_lookup_binary(event_logs: DataFrame) -> DataFrame:
     """``pool_id`` (32-byte id) and ``lp_token`` (20 bytes or NULL) for every registered id.
 

@@ -93,6 +93,35 @@ def pool_value_intervals(fund_creations: DataFrame, event_logs: DataFrame) -> Da
     return intervals.select(hex_text("fund_address").alias("fund_address"), "date", "fund_value", "next_available_date")
 
 
+def pool_value_changes(fund_creations: DataFrame, event_logs: DataFrame) -> DataFrame:
+    """Each pool's daily close beside its previous close: the day-over-day move of its fund value.
+
+    Columns: ``fund_address, date, fund_value, previous_date, previous_value,
+    change`` (``change`` is NULL on a pool's first close or when either value
+    is NULL). The change is taken on the raw integers and then scaled, so it
+    is exact. The window holds one pool's closes, at most one per day.
+    """
+    closes = daily_closes(pool_value_events(fund_creations, event_logs))
+    w = Window.partitionBy("fund_address").orderBy("date")
+    moves = closes.select(
+        "fund_address",
+        "date",
+        "fund_value",
+        "raw_value",
+        F.lag("date").over(w).alias("previous_date"),
+        F.lag("fund_value").over(w).alias("previous_value"),
+        F.lag("raw_value").over(w).alias("previous_raw"),
+    )
+    return moves.select(
+        hex_text("fund_address").alias("fund_address"),
+        "date",
+        "fund_value",
+        "previous_date",
+        "previous_value",
+        scaled_raw((F.col("raw_value") - F.col("previous_raw")).cast("decimal(38,0)")).alias("change"),
+    )
+
+
 def pool_value_daily(
     fund_creations: DataFrame, event_logs: DataFrame, start_date: dt.date, as_of: dt.datetime
 ) -> DataFrame:

@@ -254,6 +254,12 @@ def pool_value_intervals(spark: SparkSession, location: str) -> DataFrame:
     return tvl.pool_value_intervals(t.fund_creations, t.event_logs)
 
 
+def pool_value_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Each pool's daily close with its previous close and the change."""
+    t = Tables(spark, location)
+    return tvl.pool_value_changes(t.fund_creations, t.event_logs)
+
+
 def pool_value_daily(
     spark: SparkSession, location: str, start_date: dt.date = START_DATE, as_of: dt.datetime | None = None
 ) -> DataFrame:
@@ -419,6 +425,11 @@ def farm_registry(spark: SparkSession, location: str) -> DataFrame:
     return farms.farm_registry(Tables(spark, location).event_logs)
 
 
+def farm_token_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Farm ids re-registered to a different LP token."""
+    return farms.farm_token_changes(Tables(spark, location).event_logs)
+
+
 def farm_pool_lookup(spark: SparkSession, location: str) -> DataFrame:
     """LP token registered under each farm id."""
     return farms.farm_pool_lookup(Tables(spark, location).event_logs)
