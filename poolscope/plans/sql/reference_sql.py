@@ -12,14 +12,18 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# Jobs whose result is by design another report's: the table the TVL upsert
+# maintains equals the batch daily TVL over the same events.
+_SAME_RESULT = {"tvl_daily_upsert": "tvl_daily"}
+
 
 def has_sql(name: str) -> bool:
-    return (_HERE / f"{name}.sql").is_file()
+    return (_HERE / f"{_SAME_RESULT.get(name, name)}.sql").is_file()
 
 
 def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    return (_HERE / f"{_SAME_RESULT.get(name, name)}.sql").read_text()
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted([p.stem for p in _HERE.glob("*.sql")] + list(_SAME_RESULT))

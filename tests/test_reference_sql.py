@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from poolscope import reports
+from poolscope.streaming import jobs
 from poolscope.plans.sql import reference_sql
 from poolscope.sources.tables import TABLE_NAMES
 from tests.helpers import records, rows_of
@@ -33,4 +34,5 @@ def snapshot(request, data_dir):
 def test_report_matches_reference_sql(spark, snapshot, name):
     location, con = snapshot
     expected = records(con.sql(reference_sql.load(name)).fetchall())
-    assert rows_of(getattr(reports, name)(spark, location)) == expected
+    job = getattr(reports, name, None) or getattr(jobs, name)
+    assert rows_of(job(spark, location)) == expected
