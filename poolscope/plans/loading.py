@@ -13,18 +13,34 @@ from poolscope.functions.binary import hex_text
 from poolscope.functions.jsontext import json_array
 
 
+# Order that picks one call among rows sharing a transaction hash.
+_CALL_ORDER = [
+    "call_block_number", "output_0", "_supportedAssets", "_manager", "_fundName", "_fundSymbol", "_managerName",
+    "call_success", "call_block_time",
+]
+
+
+def _is_asset_object(element):
+    """Whether a JSON array element is an object whose ``asset`` field is text."""
+    return F.schema_of_variant(F.try_variant_get(element, "$.asset", "variant")) == F.lit("STRING")
+
+
 def clean_fund_creations(fund_creations: DataFrame) -> DataFrame:
     """One row per pool-creation call (``call_tx_hash``), typed, with asset-list checks.
 
     ``asset_count`` is the number of elements of a valid JSON array (0 if
     empty), else NULL; ``assets_valid`` says whether every element is an object
     with a text ``asset`` field. Re-decoded repeats of a call differ only in
-    JSON spacing and collapse into one row.
+    JSON spacing and collapse into one row. If different calls share a hash,
+    the lowest by block number, pool address and then the remaining fields
+    keeps it, so the choice does not depend on file order; the ``min`` is
+    combined map-side, so a hash repeated many times never gathers in one task.
     """
     arr = json_array("_supportedAssets")
-    is_asset_object = lambda e: F.schema_of_variant(F.try_variant_get(e, "$.asset", "variant")) == F.lit("STRING")
     count = F.when(arr.isNotNull(), F.size(arr))
-    calls = fund_creations.dropDuplicates(["call_tx_hash"])
+    calls = fund_creations.groupBy("call_tx_hash").agg(F.min(F.struct(*_CALL_ORDER)).alias("call")).select(
+        "call_tx_hash", "call.*"
+    )
     return calls.select(
         hex_text("call_tx_hash").alias("call_tx_hash"),
         hex_text("output_0").alias("fund_address"),
@@ -36,7 +52,7 @@ def clean_fund_creations(fund_creations: DataFrame) -> DataFrame:
         "call_block_number",
         "call_block_time",
         count.cast("int").alias("asset_count"),
-        (count.isNotNull() & F.coalesce(F.forall(arr, is_asset_object), F.lit(False))).alias("assets_valid"),
+        (count.isNotNull() & F.coalesce(F.forall(arr, _is_asset_object), F.lit(False))).alias("assets_valid"),
         F.col("_supportedAssets").alias("supported_assets"),
     )
 
