@@ -9,6 +9,7 @@ from poolscope.config import DEPOSIT_TOPIC, DEPOSIT_VALUE_WORD, WITHDRAWAL_TOPIC
 from poolscope.functions.binary import payload_word, scaled_raw, uint256_raw
 from poolscope.functions.timecols import utc_day
 from poolscope.operators.events import select_events
+from poolscope.operators.lookup import small_side
 
 
 def successful_pools(fund_creations: DataFrame) -> DataFrame:
@@ -24,12 +25,13 @@ def pool_transactions(chain_txs: DataFrame, pools: DataFrame) -> DataFrame:
     """Successful transactions sent to a pool, with ``account`` = sender and ``day`` = UTC date.
 
     A semi join on ``to``: each transaction appears as often as in the input,
-    never multiplied by repeated pool rows. Spark broadcasts the pool set when
-    its measured size allows and otherwise shuffles both sides on the address,
-    splitting hot pools with adaptive skew handling.
+    never multiplied by repeated pool rows. The pool set (one address per
+    pool) is broadcast when its counted size allows, so the transactions are
+    filtered where they are read, with no shuffle; above the bound both sides
+    shuffle on the address and adaptive skew handling splits hot pools.
     """
     txs = chain_txs.filter(F.col("success") & F.col("to").isNotNull())
-    return txs.join(pools, txs["to"] == pools["fund_address"], "left_semi").select(
+    return txs.join(small_side(pools), txs["to"] == pools["fund_address"], "left_semi").select(
         "hash",
         F.col("from").alias("account"),
         F.col("to").alias("fund_address"),
@@ -44,12 +46,13 @@ def value_events(event_logs: DataFrame, pools: DataFrame) -> DataFrame:
     """Deposit and withdrawal events of pools with their decoded fund value.
 
     One scan of the logs serves both signatures; the payload word is chosen
-    per row. Columns: ``fund_address``, ``block_number``, ``index``,
+    per row; the pool set is broadcast under the same bound as in
+    ``pool_transactions``. Columns: ``fund_address``, ``block_number``, ``index``,
     ``block_time``, ``day``, ``kind``, ``fund_value`` (decimal(38,18), NULL
     when the payload is too short). Exact repeats are not removed here.
     """
     logs = select_events(event_logs, [DEPOSIT_TOPIC, WITHDRAWAL_TOPIC])
-    logs = logs.join(pools, logs["contract_address"] == pools["fund_address"], "left_semi")
+    logs = logs.join(small_side(pools), logs["contract_address"] == pools["fund_address"], "left_semi")
     is_deposit = F.col("topic1") == F.lit(DEPOSIT_TOPIC)
     word = F.when(is_deposit, payload_word("data", DEPOSIT_VALUE_WORD)).otherwise(
         payload_word("data", WITHDRAWAL_VALUE_WORD)

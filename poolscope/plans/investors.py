@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poolscope.config import APPROX_RSD, MONTH_DAYS, ONE_DAY_OFFSET, WEEK_DAYS
@@ -109,15 +109,33 @@ def investor_first_seen(
     return first.select(hex_text("account").alias("account"), "first_day")
 
 
-def _first_seen_groups(spark, fund_creations, chain_txs, start_date, end) -> DataFrame:
-    """First days of accounts, plus one NULL-account row on the earliest idle calendar day."""
-    txs = pool_txs(fund_creations, chain_txs)
-    first = first_seen_binary(txs, start_date, end)
-    earliest_idle = idle_days(spark, txs, start_date, end).agg(F.min("day").alias("first_day"))
-    idle_row = earliest_idle.filter(F.col("first_day").isNotNull()).select(
-        F.lit(None).cast("binary").alias("account"), "first_day"
+def daily_first_seen(spark: SparkSession, txs: DataFrame, start_date: dt.date, end: dt.date) -> DataFrame:
+    """Per calendar day: ``day``, ``new`` (accounts first seen that day), ``active``, ``first_idle``.
+
+    One grouping-sets aggregation over a single scan of the in-calendar pool
+    transactions gives each account's first day and the set of active days;
+    both fold into at most one row per day before the join to the calendar.
+    ``first_idle`` is the earliest calendar day without any pool transaction
+    (NULL if none), taken by a window over the calendar, whose size is its
+    number of days.
+    """
+    per_key = (
+        _in_calendar(txs, start_date, end)
+        .groupingSets([["account"], ["day"]], "account", "day")
+        .agg(F.min("day").alias("first_day"), F.grouping_id().alias("_set"))
+    )
+    is_account = F.col("_set") == 1
+    per_day = per_key.groupBy(F.when(is_account, F.col("first_day")).otherwise(F.col("day")).alias("day")).agg(
+        F.count(F.when(is_account, 1)).alias("new"), F.max((~is_account).cast("int")).alias("active")
+    )
+    calendar = day_calendar(spark, start_date, end).join(per_day, "day", "left")
+    idle = F.col("active").isNull()
+    return calendar.select(
+        "day",
+        F.coalesce("new", F.lit(0)).alias("new"),
+        (~idle).alias("active"),
+        F.min(F.when(idle, F.col("day"))).over(Window.partitionBy()).alias("first_idle"),
     )
-    return first.unionByName(idle_row)
 
 
 def new_investors_daily(
@@ -128,12 +146,9 @@ def new_investors_daily(
     Days without a new account are absent, except the earliest calendar day
     with no pool transaction at all, which reports 0.
     """
-    groups = _first_seen_groups(spark, fund_creations, chain_txs, start_date, as_of.date())
-    return (
-        groups.groupBy(F.col("first_day").alias("day"))
-        .agg(F.count("account").alias("count"))
-        .orderBy(F.col("day").desc())
-    )
+    days = daily_first_seen(spark, pool_txs(fund_creations, chain_txs), start_date, as_of.date())
+    reported = days.filter((F.col("new") > 0) | (F.col("day") == F.col("first_idle")))
+    return reported.select("day", F.col("new").alias("count")).orderBy(F.col("day").desc())
 
 
 def new_investor_windows(
@@ -145,14 +160,18 @@ def new_investor_windows(
     earliest idle calendar day (then the first count is 0); otherwise no row.
     """
     end = as_of.date()
-    groups = _first_seen_groups(spark, fund_creations, chain_txs, start_date, end)
-    day = F.col("first_day")
+    days = daily_first_seen(spark, pool_txs(fund_creations, chain_txs), start_date, end)
+    day, new = F.col("day"), F.col("new")
     one = F.lit(end - dt.timedelta(days=ONE_DAY_OFFSET))
-    counts = groups.agg(
-        F.count(F.when(day == one, F.col("account"))).alias("total_investors_1d"),
-        F.count(F.when(day > F.lit(end - dt.timedelta(days=WEEK_DAYS)), F.col("account"))).alias("total_investors_7d"),
-        F.count(F.when(day > F.lit(end - dt.timedelta(days=MONTH_DAYS)), F.col("account"))).alias("total_investors_30d"),
-        F.max((day == one).cast("int")).alias("_has_day"),
+    counts = days.agg(
+        F.sum(F.when(day == one, new).otherwise(0)).cast("long").alias("total_investors_1d"),
+        F.sum(F.when(day > F.lit(end - dt.timedelta(days=WEEK_DAYS)), new).otherwise(0)).cast("long").alias(
+            "total_investors_7d"
+        ),
+        F.sum(F.when(day > F.lit(end - dt.timedelta(days=MONTH_DAYS)), new).otherwise(0)).cast("long").alias(
+            "total_investors_30d"
+        ),
+        F.max(((day == one) & ((new > 0) | (day == F.col("first_idle")))).cast("int")).alias("_has_day"),
     )
     return counts.filter(F.col("_has_day") == 1).drop("_has_day")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from poolscope.config import DEPOSIT_TOPIC, WITHDRAWAL_TOPIC
 from poolscope.functions.binary import hex_text
 from poolscope.operators.events import select_events
+from poolscope.operators.lookup import small_side
 from poolscope.operators.pools import successful_pools, value_events
 
 
@@ -88,7 +89,7 @@ def pool_flow_aggregate(logs: DataFrame, fund_creations: DataFrame) -> DataFrame
     """
     pools = successful_pools(fund_creations)
     events = select_events(logs, [DEPOSIT_TOPIC, WITHDRAWAL_TOPIC])
-    events = events.join(pools, events["contract_address"] == pools["fund_address"], "left_semi")
+    events = events.join(small_side(pools), events["contract_address"] == pools["fund_address"], "left_semi")
     distinct_events = events.select("contract_address", "topic1", "block_number", "index", "block_time").dropDuplicates(
         ["block_number", "index"]
     )
