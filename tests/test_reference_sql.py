@@ -36,3 +36,13 @@ def test_report_matches_reference_sql(spark, snapshot, name):
     expected = records(con.sql(reference_sql.load(name)).fetchall())
     job = getattr(reports, name, None) or getattr(jobs, name)
     assert rows_of(job(spark, location)) == expected
+
+
+def test_reports_come_in_report_order(spark, data_dir):
+    location = os.path.join(data_dir, "sf0.01")
+    counts = [(r["investors_per_fund"], r["fund_address"]) for r in reports.investors_per_pool(spark, location).collect()]
+    assert counts == sorted(counts) and len(counts) > 1
+    days = [r["day"] for r in reports.new_investors_daily(spark, location).collect()]
+    assert days == sorted(days, reverse=True) and len(days) > 1
+    dates = [r["date"] for r in reports.tvl_daily(spark, location).collect()]
+    assert dates == sorted(dates) and len(dates) > 1
