@@ -17,6 +17,7 @@ from poolscope.config import QUANTILE_PROBABILITIES
 from poolscope.functions.binary import hex_text, scaled_raw
 from poolscope.operators.calendar import day_calendar, forward_fill_daily
 from poolscope.operators.events import latest_per_key
+from poolscope.operators.lookup import small_side
 from poolscope.operators.pools import successful_pools, value_events
 
 _ORDER = ["block_number", "index"]
@@ -254,7 +255,9 @@ def pool_event_logs(fund_creations: DataFrame, event_logs: DataFrame) -> DataFra
     """Every log emitted by a successfully created pool, with the pool's name.
 
     One row per distinct ``(block_number, index)``; if repeated creation rows
-    disagree on the name, the lowest non-null name is taken.
+    disagree on the name, the lowest non-null name is taken. The name lookup
+    (one row per pool) is broadcast under the measured bound, so the logs are
+    matched where they are read.
     """
     names = (
         fund_creations.filter(F.col("call_success") & F.col("output_0").isNotNull())
@@ -262,7 +265,7 @@ def pool_event_logs(fund_creations: DataFrame, event_logs: DataFrame) -> DataFra
         .agg(F.min("_fundName").alias("fund_name"))
     )
     logs = event_logs.select("contract_address", "topic1", "block_number", "index", "block_time")
-    joined = logs.join(names, logs["contract_address"] == names["pool"]).dropDuplicates(_ORDER)
+    joined = logs.join(small_side(names), logs["contract_address"] == names["pool"]).dropDuplicates(_ORDER)
     return joined.select(
         hex_text("contract_address").alias("fund_address"),
         hex_text("topic1").alias("topic1"),
