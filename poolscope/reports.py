@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.config import POOL_NAMESPACE, START_DATE, WEEK_DAYS
-from poolscope.plans import catalog, contracts, farms, investors, loading, pricing, tvl
+from poolscope.plans import catalog, contracts, farms, investors, loading, managers, pricing, tvl
 from poolscope.session import work_dir
 from poolscope.sources.tables import Tables, load_table
 
@@ -282,6 +282,12 @@ def tvl_by_manager(spark: SparkSession, location: str) -> DataFrame:
     return tvl.tvl_by_manager(t.fund_creations, t.event_logs)
 
 
+def manager_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Pools, valued pools, current TVL and distinct investors of each manager."""
+    t = Tables(spark, location)
+    return managers.manager_summary(t.fund_creations, t.chain_txs, t.event_logs)
+
+
 def top_pools_by_tvl(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
     """The ``k`` pools with the largest current fund value."""
     t = Tables(spark, location)
