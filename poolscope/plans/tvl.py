@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from poolscope.config import QUANTILE_PROBABILITIES
+from poolscope.config import BROADCAST_MAX_ROWS, QUANTILE_PROBABILITIES
 from poolscope.functions.binary import hex_text, scaled_raw
 from poolscope.operators.calendar import day_calendar, forward_fill_daily
 from poolscope.operators.events import latest_per_key
@@ -132,6 +132,31 @@ def pool_value_daily(
     return filled.select(hex_text("fund_address").alias("fund_address"), "date", "fund_value")
 
 
+def pool_tvl_share_daily(
+    spark: SparkSession, fund_creations: DataFrame, event_logs: DataFrame, start_date: dt.date, as_of: dt.datetime
+) -> DataFrame:
+    """Each pool's value and share of the day's TVL on every calendar day it holds a value.
+
+    Columns: ``fund_address, date, fund_value, tvl, share`` (``share`` is a
+    double, NULL when the pool's value or the day's TVL is NULL or zero). The
+    per-pool days come from the forward fill, the totals from the step-function
+    TVL; the totals have at most one row per calendar day, a bound known from
+    the dates alone, so they are broadcast when the calendar is within
+    ``BROADCAST_MAX_ROWS`` days.
+    """
+    end = as_of.date()
+    events = pool_value_events(fund_creations, event_logs)
+    filled = forward_fill_daily(value_intervals(daily_closes(events)), start_date, end)
+    totals = tvl_daily_from_events(spark, events, start_date, as_of)
+    if (end - start_date).days + 1 <= BROADCAST_MAX_ROWS:
+        totals = F.broadcast(totals)
+    joined = filled.join(totals, "date")
+    share = F.when(
+        F.col("tvl") != 0, F.col("fund_value").cast("double") / F.col("tvl").cast("double")
+    )
+    return joined.select(hex_text("fund_address").alias("fund_address"), "date", "fund_value", "tvl", share.alias("share"))
+
+
 def tvl_changes(events: DataFrame) -> DataFrame:
     """Per pool and close day, how the pool changes the running totals.
 

@@ -276,6 +276,14 @@ def tvl_daily(
     return tvl.tvl_daily(spark, t.fund_creations, t.event_logs, start_date, _as_of(spark, location, as_of)).orderBy("date")
 
 
+def pool_tvl_share_daily(
+    spark: SparkSession, location: str, start_date: dt.date = START_DATE, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Each pool's value and share of the day's TVL on every calendar day it holds a value."""
+    t = Tables(spark, location)
+    return tvl.pool_tvl_share_daily(spark, t.fund_creations, t.event_logs, start_date, _as_of(spark, location, as_of))
+
+
 def tvl_by_manager(spark: SparkSession, location: str) -> DataFrame:
     """Current value locked per manager."""
     t = Tables(spark, location)
