@@ -12,9 +12,10 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Jobs whose result is by design another report's: the table the TVL upsert
-# maintains equals the batch daily TVL over the same events.
-_SAME_RESULT = {"tvl_daily_upsert": "tvl_daily"}
+# Jobs whose result is by design another's: the table the TVL upsert
+# maintains equals the batch daily TVL over the same events, and the batch
+# flow counts equal the final table of the flow stream.
+_SAME_RESULT = {"tvl_daily_upsert": "tvl_daily", "pool_flows_daily": "stream_pool_flows_daily"}
 
 
 def has_sql(name: str) -> bool:

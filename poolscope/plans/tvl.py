@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from poolscope.config import BROADCAST_MAX_ROWS, QUANTILE_PROBABILITIES
+from poolscope.config import BROADCAST_MAX_ROWS, DEPOSIT_TOPIC, QUANTILE_PROBABILITIES, WITHDRAWAL_TOPIC
 from poolscope.functions.binary import hex_text, scaled_raw
+from poolscope.functions.timecols import utc_day
 from poolscope.operators.calendar import day_calendar, forward_fill_daily
-from poolscope.operators.events import latest_per_key
+from poolscope.operators.events import latest_per_key, select_events
 from poolscope.operators.lookup import small_side
 from poolscope.operators.pools import successful_pools, value_events
 
@@ -276,6 +277,34 @@ def fund_value_quantiles(
     return row.select(F.inline(pairs))
 
 
+def pool_flow_counts(fund_creations: DataFrame, event_logs: DataFrame) -> DataFrame:
+    """Per pool (binary address) and UTC day: ``deposits`` and ``withdrawals``, each event counted once.
+
+    Works on a batch or a streaming ``event_logs``: events are deduplicated
+    by ``(block_number, index)`` before counting. Payload validity does not
+    matter here.
+    """
+    events = select_events(event_logs, [DEPOSIT_TOPIC, WITHDRAWAL_TOPIC])
+    pools = successful_pools(fund_creations)
+    events = events.join(small_side(pools), events["contract_address"] == pools["fund_address"], "left_semi")
+    distinct_events = events.select("contract_address", "topic1", "block_number", "index", "block_time").dropDuplicates(
+        _ORDER
+    )
+    return distinct_events.groupBy(
+        F.col("contract_address").alias("fund_address"), utc_day("block_time").alias("day")
+    ).agg(
+        F.count(F.when(F.col("topic1") == F.lit(DEPOSIT_TOPIC), 1)).alias("deposits"),
+        F.count(F.when(F.col("topic1") == F.lit(WITHDRAWAL_TOPIC), 1)).alias("withdrawals"),
+    )
+
+
+def pool_flows_daily(fund_creations: DataFrame, event_logs: DataFrame) -> DataFrame:
+    """Deposits and withdrawals of each pool per UTC day over all event logs."""
+    return pool_flow_counts(fund_creations, event_logs).select(
+        hex_text("fund_address").alias("fund_address"), "day", "deposits", "withdrawals"
+    )
+
+
 def pool_event_logs(fund_creations: DataFrame, event_logs: DataFrame) -> DataFrame:
     """Every log emitted by a successfully created pool, with the pool's name.
 

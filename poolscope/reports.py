@@ -242,6 +242,12 @@ def tvl_total(spark: SparkSession, location: str) -> DataFrame:
     return tvl.tvl_total(t.fund_creations, t.event_logs)
 
 
+def pool_flows_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Deposits and withdrawals per pool and UTC day."""
+    t = Tables(spark, location)
+    return tvl.pool_flows_daily(t.fund_creations, t.event_logs)
+
+
 def pool_daily_close(spark: SparkSession, location: str) -> DataFrame:
     """Each pool's closing fund value per reporting day."""
     t = Tables(spark, location)

@@ -13,11 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.config import DEPOSIT_TOPIC, WITHDRAWAL_TOPIC
 from poolscope.functions.binary import hex_text
-from poolscope.operators.events import select_events
-from poolscope.operators.lookup import small_side
 from poolscope.operators.pools import successful_pools, value_events
+from poolscope.plans.tvl import pool_flow_counts
 
 
 def _changelog_writer(path: str):
@@ -84,21 +82,11 @@ def first_seen_from_changelog(changes: DataFrame) -> DataFrame:
 def pool_flow_aggregate(logs: DataFrame, fund_creations: DataFrame) -> DataFrame:
     """Per pool and UTC day, distinct deposit and withdrawal events so far.
 
-    Repeats are dropped by ``(block_number, index)`` in streaming state before
-    counting, so a copy arriving in a later batch is not counted again.
+    The same aggregation as the batch report; on a stream, repeats are
+    dropped by ``(block_number, index)`` in streaming state before counting,
+    so a copy arriving in a later batch is not counted again.
     """
-    pools = successful_pools(fund_creations)
-    events = select_events(logs, [DEPOSIT_TOPIC, WITHDRAWAL_TOPIC])
-    events = events.join(small_side(pools), events["contract_address"] == pools["fund_address"], "left_semi")
-    distinct_events = events.select("contract_address", "topic1", "block_number", "index", "block_time").dropDuplicates(
-        ["block_number", "index"]
-    )
-    return distinct_events.groupBy(
-        F.col("contract_address").alias("fund_address"), F.to_date("block_time").alias("day")
-    ).agg(
-        F.count(F.when(F.col("topic1") == F.lit(DEPOSIT_TOPIC), 1)).alias("deposits"),
-        F.count(F.when(F.col("topic1") == F.lit(WITHDRAWAL_TOPIC), 1)).alias("withdrawals"),
-    )
+    return pool_flow_counts(fund_creations, logs)
 
 
 def pool_flows_from_changelog(changes: DataFrame) -> DataFrame:
