@@ -304,6 +304,38 @@ def lp_price_gaps(
     return state.filter(price.isNull()).select(hex_text("pair").alias("pair"), reason.alias("reason"))
 
 
+def pair_price_freshness(
+    dex_pairs: DataFrame, supply_calls: DataFrame, reserve_syncs: DataFrame, event_logs: DataFrame,
+    lookback: int = LOOKBACK_BLOCKS,
+) -> DataFrame:
+    """How current the inputs of each pair's fair price are, in blocks behind the chain head.
+
+    Columns: ``pair, head_block, sync_block, sync_age_blocks, reserves_fresh,
+    supply_block, supply_age_blocks``. ``sync_block`` is the pair's latest
+    reserve sync of any age and ``reserves_fresh`` says whether it lies within
+    ``lookback`` blocks of the head (only then does the pair get a price);
+    ``supply_block`` is its latest supply call. A missing input gives NULLs.
+    """
+    head = chain_head(event_logs).first()["block_number"]
+    syncs = reserve_syncs.groupBy(F.col("contract_address").alias("pair")).agg(
+        F.max("evt_block_number").alias("sync_block")
+    )
+    supplies = supply_calls.groupBy(F.col("contract_address").alias("pair")).agg(
+        F.max("call_block_number").alias("supply_block")
+    )
+    state = distinct_pairs(dex_pairs).select("pair").join(syncs, "pair", "left").join(supplies, "pair", "left")
+    head_lit = F.lit(head).cast("long")
+    return state.select(
+        hex_text("pair").alias("pair"),
+        head_lit.alias("head_block"),
+        "sync_block",
+        (head_lit - F.col("sync_block")).alias("sync_age_blocks"),
+        (F.col("sync_block") > head_lit - F.lit(lookback)).alias("reserves_fresh"),
+        "supply_block",
+        (head_lit - F.col("supply_block")).alias("supply_age_blocks"),
+    )
+
+
 def reserve_price_history(
     dex_pairs: DataFrame,
     token_assets: DataFrame,

@@ -398,6 +398,12 @@ def lp_fair_price(spark: SparkSession, location: str, as_of: dt.datetime | None
     )
 
 
+def pair_price_freshness(spark: SparkSession, location: str) -> DataFrame:
+    """Block age of each pair's latest reserves and supply behind the chain head."""
+    t = Tables(spark, location)
+    return pricing.pair_price_freshness(t.dex_pairs, t.supply_calls, t.reserve_syncs, t.event_logs)
+
+
 def lp_price_gaps(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Why each unpriced pair has no fair LP price."""
     t = Tables(spark, location)
