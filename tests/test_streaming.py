@@ -74,7 +74,11 @@ def test_ingest_event_logs_exactly_once(spark, feed, tmp_path):
     assert by_block[20][4] == "0x" + B.hex()
     assert by_block[20][8] is None
     assert bytes(by_block[40][9]) == fourth["data"]
-    assert any(name.startswith("day=2024-01-02") for name in os.listdir(f"{output}/event_logs"))
+    table = f"{output}/event_logs"
+    day_folders = {
+        day for batch in os.listdir(table) if batch.startswith("batch=") for day in os.listdir(f"{table}/{batch}")
+    }
+    assert "day=2024-01-02" in day_folders
 
 
 def test_ingest_chain_txs_exactly_once(spark, feed, tmp_path):
