@@ -235,3 +235,51 @@ def investor_pool_counts(fund_creations: DataFrame, chain_txs: DataFrame) -> Dat
         F.count_distinct("hash").alias("transactions"),
     )
     return stats.select(hex_text("account").alias("account"), "pools", "first_time", "last_time", "transactions")
+
+
+def investor_concentration(fund_creations: DataFrame, chain_txs: DataFrame, top_percent: int = 1) -> DataFrame:
+    """Per pool, the share of its transactions sent by its busiest ``top_percent`` % of investors.
+
+    Columns: ``fund_address, investors, transactions, top_investors,
+    top_transactions, top_share``. ``top_investors`` is the busiest
+    ``ceil(investors * top_percent / 100)`` accounts (at least one), ranked
+    by their number of distinct transactions to the pool; accounts tied at
+    the cut are interchangeable, so the sum ``top_transactions`` is exact.
+    A share near 1 means a few accounts (often bots) drive the pool.
+
+    Transactions are deduplicated by hash first (a shuffle on the hash,
+    spread evenly), so the count per (pool, account) combines map-side and a
+    single account holding a large part of all rows is never gathered in one
+    task. Accounts then fold into a histogram per pool: how many accounts
+    sent exactly ``n`` transactions. A pool with ``T`` transactions has at
+    most ``sqrt(2T)`` distinct ``n``, so the ranking window per pool stays
+    small however busy the pool is.
+    """
+    txs = pool_txs(fund_creations, chain_txs).dropDuplicates(["hash"])
+    per_account = txs.groupBy("fund_address", "account").agg(F.count("*").alias("n"))
+    histogram = per_account.groupBy("fund_address", "n").agg(F.count("*").alias("accounts"))
+    pool = Window.partitionBy("fund_address")
+    busiest_first = pool.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = histogram.select(
+        "fund_address",
+        "n",
+        "accounts",
+        F.sum("accounts").over(pool).alias("investors"),
+        (F.sum("accounts").over(busiest_first) - F.col("accounts")).alias("busier"),
+    )
+    cut = F.ceil(F.col("investors") * F.lit(top_percent) / F.lit(100))
+    taken = F.greatest(F.lit(0), F.least(F.col("accounts"), cut - F.col("busier")))
+    per_pool = ranked.groupBy("fund_address").agg(
+        F.first("investors").alias("investors"),
+        F.sum(F.col("n") * F.col("accounts")).alias("transactions"),
+        F.first(cut).alias("top_investors"),
+        F.sum(taken * F.col("n")).alias("top_transactions"),
+    )
+    return per_pool.select(
+        hex_text("fund_address").alias("fund_address"),
+        "investors",
+        "transactions",
+        F.col("top_investors").cast("long").alias("top_investors"),
+        F.col("top_transactions").cast("long").alias("top_transactions"),
+        (F.col("top_transactions") / F.col("transactions")).cast("double").alias("top_share"),
+    )

@@ -129,6 +129,12 @@ def investors_per_pool(spark: SparkSession, location: str) -> DataFrame:
     return investors.investors_per_pool(t.fund_creations, t.chain_txs)
 
 
+def investor_concentration(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each pool's transactions sent by its busiest 1% of investors."""
+    t = Tables(spark, location)
+    return investors.investor_concentration(t.fund_creations, t.chain_txs)
+
+
 def investor_days(spark: SparkSession, location: str) -> DataFrame:
     """Distinct (account, day) pairs of pool activity."""
     t = Tables(spark, location)

@@ -133,6 +133,47 @@ def test_investor_counts(spark, investor_tables):
     assert [(r.fund_address, r.investors_per_fund) for r in per_pool] == [("0x" + B.hex(), 2), ("0x" + A.hex(), 3)]
 
 
+def _concentration_tables(spark):
+    """Pool A: 150 investors; one sends 5 transactions, three tie at 3, the rest send 1.
+
+    Pool B: one investor with 2 transactions. One transaction row is copied,
+    one failed and one goes to a pool that was never created.
+    """
+    rows = []
+
+    def send(sender, pool, count, success=True):
+        for _ in range(count):
+            row = tx(sender, pool, 1, success=success)
+            row["hash"] = len(rows).to_bytes(32, "big")
+            rows.append(row)
+
+    send(addr(4, 1), A, 5)
+    for i in (2, 3, 4):
+        send(addr(4, i), A, 3)
+    for i in range(5, 151):
+        send(addr(4, i), A, 1)
+    send(addr(4, 1), B, 2)
+    rows.append(dict(rows[0]))
+    send(addr(4, 2), A, 1, success=False)
+    send(addr(4, 3), C, 4)
+    creations = table(spark, "fund_creations", [creation(A), creation(B), creation(C, success=False)])
+    return creations, table(spark, "chain_txs", rows)
+
+
+@pytest.mark.parametrize(
+    "percent,expected_a",
+    [
+        (1, (150, 160, 2, 8, 0.05)),
+        (10, (150, 160, 15, 25, 0.15625)),
+        (100, (150, 160, 150, 160, 1.0)),
+    ],
+)
+def test_investor_concentration_splits_ties_at_the_cut(spark, percent, expected_a):
+    creations, txs = _concentration_tables(spark)
+    got = rows_of(investors.investor_concentration(creations, txs, top_percent=percent))
+    assert got == sorted([("0x" + A.hex(), *expected_a), ("0x" + B.hex(), 1, 2, 1, 2, 1.0)], key=repr)
+
+
 def test_new_investors_daily(spark, investor_tables):
     creations, txs = investor_tables
     got = investors.new_investors_daily(spark, creations, txs, START, dt.datetime(2024, 1, 6, 9)).collect()
