@@ -328,3 +328,53 @@ def pool_event_logs(fund_creations: DataFrame, event_logs: DataFrame) -> DataFra
         "block_time",
         "fund_name",
     )
+
+
+def pool_max_drawdown(fund_creations: DataFrame, event_logs: DataFrame) -> DataFrame:
+    """Each pool's largest fall of its daily closing value from an earlier peak.
+
+    Columns: ``fund_address, closes, peak_date, peak_value, trough_date,
+    trough_value, max_drawdown``. Over a pool's valued daily closes (a day
+    whose close carries no value is skipped), the running peak is the
+    highest close so far; the drawdown of a day is ``(peak - close) / peak``
+    (0 while the peak is 0). The trough is the day of the largest drawdown,
+    the earliest on ties, and ``peak_date`` the day its peak was first
+    reached. A pool whose value never fell reports 0 at its first close.
+    Pools without a valued close are absent.
+
+    Every window holds one pool's closes, at most one row per calendar day;
+    the closes share one shuffle on the pool, since a peak's run of days is
+    clustered by pool too.
+    """
+    closes = daily_closes(pool_value_events(fund_creations, event_logs)).filter(F.col("fund_value").isNotNull())
+    pool = Window.partitionBy("fund_address")
+    so_far = pool.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_peak = closes.select(
+        "fund_address", "date", "raw_value", "fund_value", F.max("raw_value").over(so_far).alias("peak_raw")
+    )
+    drawdown = F.when(
+        F.col("peak_raw") > 0,
+        (F.col("peak_raw") - F.col("raw_value")).cast("double") / F.col("peak_raw").cast("double"),
+    ).otherwise(F.lit(0.0))
+    # The running peak only changes on a close that sets it, so the days
+    # sharing one peak form a run whose first day is where it was reached.
+    scored = with_peak.select(
+        "fund_address",
+        "date",
+        "fund_value",
+        "peak_raw",
+        F.min("date").over(Window.partitionBy("fund_address", "peak_raw")).alias("peak_date"),
+        drawdown.alias("drawdown"),
+        F.count("*").over(pool).alias("closes"),
+    )
+    earliest_first = F.datediff(F.lit(dt.date(1970, 1, 1)), F.col("date"))
+    trough = latest_per_key(scored, ["fund_address"], [F.col("drawdown"), earliest_first])
+    return trough.select(
+        hex_text("fund_address").alias("fund_address"),
+        "closes",
+        "peak_date",
+        scaled_raw("peak_raw").alias("peak_value"),
+        F.col("date").alias("trough_date"),
+        F.col("fund_value").alias("trough_value"),
+        F.col("drawdown").alias("max_drawdown"),
+    )

@@ -266,6 +266,12 @@ def pool_value_intervals(spark: SparkSession, location: str) -> DataFrame:
     return tvl.pool_value_intervals(t.fund_creations, t.event_logs)
 
 
+def pool_max_drawdown(spark: SparkSession, location: str) -> DataFrame:
+    """Each pool's largest fall of its daily close from an earlier peak."""
+    t = Tables(spark, location)
+    return tvl.pool_max_drawdown(t.fund_creations, t.event_logs)
+
+
 def pool_value_changes(spark: SparkSession, location: str) -> DataFrame:
     """Each pool's daily close with its previous close and the change."""
     t = Tables(spark, location)

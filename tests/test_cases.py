@@ -103,6 +103,39 @@ def test_top_pools_and_managers(spark, tvl_tables):
     assert by_manager == [("0x" + (b"\x02" * 20).hex(), 2, D(120))]
 
 
+def test_pool_max_drawdown(spark):
+    logs = [
+        # Pool A closes 100, 80, 120, 90 (day 4 has an earlier 60 that the close replaces),
+        # then a day whose close has no value, then 120 again and 90 again (a tie, so the
+        # earlier trough wins; its peak was first reached on day 3).
+        value_log(A, 10, 0, 100 * E18, day=1),
+        value_log(A, 20, 0, 80 * E18, day=2),
+        value_log(A, 30, 0, 120 * E18, day=3),
+        value_log(A, 40, 0, 60 * E18, day=4),
+        value_log(A, 41, 0, 90 * E18, deposit=False, day=4),
+        value_log(A, 50, 0, 10 * E18, day=5),
+        value_log(A, 51, 0, 0, day=5, data=b"short"),
+        value_log(A, 60, 0, 120 * E18, day=6),
+        value_log(A, 70, 0, 90 * E18, day=7),
+        # Pool B only rises; pool C stays at zero.
+        value_log(B, 10, 1, 5 * E18, day=1),
+        value_log(B, 20, 1, 7 * E18, day=2),
+        value_log(C, 10, 2, 0, day=1),
+        value_log(C, 20, 2, 0, day=3),
+    ]
+    creations = table(spark, "fund_creations", [creation(A), creation(B), creation(C)])
+    got = rows_of(tvl.pool_max_drawdown(creations, table(spark, "event_logs", logs)))
+    day = lambda d: dt.date(2024, 1, d)
+    assert got == sorted(
+        [
+            ("0x" + A.hex(), 6, day(3), D(120), day(4), D(90), 0.25),
+            ("0x" + B.hex(), 2, day(1), D(5), day(1), D(5), 0.0),
+            ("0x" + C.hex(), 2, day(1), D(0), day(1), D(0), 0.0),
+        ],
+        key=repr,
+    )
+
+
 @pytest.fixture(scope="module")
 def investor_tables(spark):
     u = {i: addr(3, i) for i in range(1, 7)}
