@@ -8,8 +8,9 @@ UTC day of the transaction matter.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poolscope.config import APPROX_RSD, MONTH_DAYS, ONE_DAY_OFFSET, WEEK_DAYS
@@ -187,28 +188,41 @@ def recent_cohort(
     )
 
 
+def approx_distinct(col: str, rsd: float) -> Column:
+    """Estimated distinct count of ``col`` with relative standard error at most ``rsd``.
+
+    A DataSketches HLL sketch with ``2**lg_k`` buckets, the smallest with
+    ``1.04 / sqrt(2**lg_k) <= rsd``. Partial sketches merge map-side like
+    any aggregate. Unlike a dense HyperLogLog++ buffer, which takes all of
+    its registers (about 22 KB at 1%) for every group in every task, this
+    sketch starts as a short list of hashed values and grows with the
+    group's cardinality: a group of a few accounts ships a few bytes, and
+    small counts come out exact.
+    """
+    lg_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
 def approx_unique_investors(fund_creations: DataFrame, chain_txs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """One row: HyperLogLog++ estimate of the distinct investors of all time."""
-    return pool_txs(fund_creations, chain_txs).agg(
-        F.approx_count_distinct("account", rsd).alias("unique_investors_approx")
-    )
+    """One row: HyperLogLog estimate of the distinct investors of all time."""
+    return pool_txs(fund_creations, chain_txs).agg(approx_distinct("account", rsd).alias("unique_investors_approx"))
 
 
 def approx_investors_per_pool(fund_creations: DataFrame, chain_txs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of each pool's distinct investors; the set of pools is exact.
+    """HyperLogLog estimate of each pool's distinct investors; the set of pools is exact.
 
     Sketches merge map-side, so no (pool, account) shuffle is needed.
     """
     est = pool_txs(fund_creations, chain_txs).groupBy("fund_address").agg(
-        F.approx_count_distinct("account", rsd).alias("investors_approx")
+        approx_distinct("account", rsd).alias("investors_approx")
     )
     return est.select(hex_text("fund_address").alias("fund_address"), "investors_approx")
 
 
 def approx_daily_active_investors(fund_creations: DataFrame, chain_txs: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per day; the set of days is exact."""
+    """HyperLogLog estimate of distinct accounts per day; the set of days is exact."""
     return pool_txs(fund_creations, chain_txs).groupBy("day").agg(
-        F.approx_count_distinct("account", rsd).alias("active_investors_approx")
+        approx_distinct("account", rsd).alias("active_investors_approx")
     )
 
 

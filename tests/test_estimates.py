@@ -6,10 +6,13 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from poolscope import reports
+from poolscope.plans.investors import approx_distinct
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "sf0.1"])
 def location(request, data_dir):
     return os.path.join(data_dir, request.param)
 
@@ -51,3 +54,17 @@ def test_fund_value_quantiles_rank_error(spark, location):
         assert value in values
         ranks = [i + 1 for i, v in enumerate(values) if v == value]
         assert min(abs(rank - q * n) for rank in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("rsd", [0.01, 0.02])
+def test_approx_distinct_holds_its_bound_from_few_to_many(spark, rsd):
+    sizes = [1, 7, 19, 150, 3_000, 60_000, 200_000]
+    # Group g holds sizes[g] distinct 8-byte values, each repeated three times.
+    size_of = F.element_at(F.array(*[F.lit(n) for n in sizes]), F.col("g").cast("int") + 1)
+    groups = spark.range(len(sizes)).withColumnRenamed("id", "g")
+    rows = groups.select("g", F.explode(F.sequence(F.lit(1), size_of)).alias("v"))
+    values = rows.select("g", F.unhex(F.lpad(F.hex(F.col("g") * 1_000_000 + F.col("v")), 16, "0")).alias("value"))
+    repeated = values.unionAll(values).unionAll(values).repartition(16)
+    got = dict(repeated.groupBy("g").agg(approx_distinct("value", rsd).alias("n")).collect())
+    for g, size in enumerate(sizes):
+        assert _within(got[g], size), (size, got[g])
