@@ -382,11 +382,13 @@ def reserve_price_history(
     )
 
     listed = small_side(listed_symbols(token_assets))
-    quotes = usd_quotes.filter(F.to_date("minute") <= F.lit(end)).join(listed, "symbol", "left_semi")
+    day_after_end = timestamp_lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+    quotes = usd_quotes.filter(F.col("minute") < day_after_end).join(listed, "symbol", "left_semi")
+    # The day's close is its last quoted minute, the lowest price on a tie:
+    # a top-1 per symbol and day, kept per task before the shuffle.
     quotes = quotes.withColumn("date", F.to_date("minute"))
-    last_minute = quotes.groupBy("symbol", "date").agg(F.max("minute").alias("minute"))
-    quote_close = quotes.join(last_minute, ["symbol", "date", "minute"]).groupBy("symbol", "date").agg(
-        F.min("price").alias("price")
+    quote_close = latest_per_key(quotes, ["symbol", "date"], ["minute", -F.col("price")]).select(
+        "symbol", "date", "price"
     )
     wq = Window.partitionBy("symbol").orderBy("date")
     quote_days = quote_close.withColumn("next_date", F.lead("date").over(wq))
