@@ -297,3 +297,43 @@ def investor_concentration(fund_creations: DataFrame, chain_txs: DataFrame, top_
         F.col("top_transactions").cast("long").alias("top_transactions"),
         (F.col("top_transactions") / F.col("transactions")).cast("double").alias("top_share"),
     )
+
+
+def pool_new_investors_daily(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFrame:
+    """Per pool and UTC day, the accounts whose first transaction with that pool fell on that day.
+
+    Columns: ``fund_address, day, new_investors``; days without a new
+    investor are absent. The first day per (pool, account) is a minimum
+    that combines map-side, and the count per (pool, day) combines map-side
+    again, so a busy pool or account never gathers its rows in one task.
+    """
+    firsts = pool_txs(fund_creations, chain_txs).groupBy("fund_address", "account").agg(F.min("day").alias("day"))
+    counts = firsts.groupBy("fund_address", "day").agg(F.count("*").alias("new_investors"))
+    return counts.select(hex_text("fund_address").alias("fund_address"), "day", "new_investors")
+
+
+def pool_monthly_retention(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFrame:
+    """Per pool and month: active investors, how many are new and how many stayed from the month before.
+
+    Columns: ``fund_address, month`` (first day of the month), ``active``
+    (distinct accounts transacting with the pool that month), ``new`` (those
+    whose first month with the pool it is) and ``retained`` (those also
+    active the calendar month before). One shuffle on (pool, account)
+    gathers each account's set of active months with the pool, at most one
+    entry per month of history and combined map-side first.
+    """
+    months = pool_txs(fund_creations, chain_txs).groupBy("fund_address", "account").agg(
+        F.collect_set(month_start("day")).alias("months")
+    )
+    cells = months.select(
+        "fund_address",
+        F.array_min("months").alias("first_month"),
+        "months",
+        F.explode("months").alias("month"),
+    )
+    counts = cells.groupBy("fund_address", "month").agg(
+        F.count("*").alias("active"),
+        F.count(F.when(F.col("month") == F.col("first_month"), 1)).alias("new"),
+        F.count(F.when(F.array_contains("months", F.add_months("month", -1)), 1)).alias("retained"),
+    )
+    return counts.select(hex_text("fund_address").alias("fund_address"), "month", "active", "new", "retained")

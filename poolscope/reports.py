@@ -135,6 +135,18 @@ def investor_concentration(spark: SparkSession, location: str) -> DataFrame:
     return investors.investor_concentration(t.fund_creations, t.chain_txs)
 
 
+def pool_new_investors_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts first seen by each pool on each day."""
+    t = Tables(spark, location)
+    return investors.pool_new_investors_daily(t.fund_creations, t.chain_txs)
+
+
+def pool_monthly_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Active, new and retained investors of each pool per month."""
+    t = Tables(spark, location)
+    return investors.pool_monthly_retention(t.fund_creations, t.chain_txs)
+
+
 def investor_days(spark: SparkSession, location: str) -> DataFrame:
     """Distinct (account, day) pairs of pool activity."""
     t = Tables(spark, location)

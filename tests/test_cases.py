@@ -207,6 +207,57 @@ def test_investor_concentration_splits_ties_at_the_cut(spark, percent, expected_
     assert got == sorted([("0x" + A.hex(), *expected_a), ("0x" + B.hex(), 1, 2, 1, 2, 1.0)], key=repr)
 
 
+def _retention_tables(spark):
+    """Account u1 uses pool A in Dec 2023, Jan 2024 and Mar 2024; u2 in Jan 2024 twice (one row
+    copied) and in Feb 2024; u3 only sends a failed transaction; u1 also uses pool B in Jan 2024."""
+    u1, u2, u3 = addr(5, 1), addr(5, 2), addr(5, 3)
+    rows = []
+
+    def send(sender, pool, day, month, year=2024, success=True):
+        row = tx(sender, pool, day, success=success, month=month)
+        row["block_time"] = ts(day, month=month, year=year)
+        row["hash"] = len(rows).to_bytes(32, "big")
+        rows.append(row)
+
+    send(u1, A, 31, 12, year=2023)
+    send(u1, A, 5, 1)
+    send(u1, A, 2, 3)
+    send(u2, A, 5, 1)
+    send(u2, A, 9, 1)
+    rows.append(dict(rows[-1]))
+    send(u2, A, 1, 2)
+    send(u3, A, 1, 2, success=False)
+    send(u1, B, 20, 1)
+    creations = table(spark, "fund_creations", [creation(A), creation(B)])
+    return creations, table(spark, "chain_txs", rows)
+
+
+def test_pool_monthly_retention(spark):
+    creations, txs = _retention_tables(spark)
+    got = rows_of(investors.pool_monthly_retention(creations, txs))
+    month = lambda y, m: dt.date(y, m, 1)
+    a, b = "0x" + A.hex(), "0x" + B.hex()
+    assert got == sorted(
+        [
+            (a, month(2023, 12), 1, 1, 0),
+            (a, month(2024, 1), 2, 1, 1),
+            (a, month(2024, 2), 1, 0, 1),
+            (a, month(2024, 3), 1, 0, 0),
+            (b, month(2024, 1), 1, 1, 0),
+        ],
+        key=repr,
+    )
+
+
+def test_pool_new_investors_daily(spark):
+    creations, txs = _retention_tables(spark)
+    got = rows_of(investors.pool_new_investors_daily(creations, txs))
+    a, b = "0x" + A.hex(), "0x" + B.hex()
+    assert got == sorted(
+        [(a, dt.date(2023, 12, 31), 1), (a, dt.date(2024, 1, 5), 1), (b, dt.date(2024, 1, 20), 1)], key=repr
+    )
+
+
 def test_new_investors_daily(spark, investor_tables):
     creations, txs = investor_tables
     got = investors.new_investors_daily(spark, creations, txs, START, dt.datetime(2024, 1, 6, 9)).collect()
