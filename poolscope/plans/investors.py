@@ -241,12 +241,19 @@ def monthly_investor_cohorts(fund_creations: DataFrame, chain_txs: DataFrame) ->
 
 
 def investor_pool_counts(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFrame:
-    """Per investor: distinct pools used, first and last transaction time, distinct transactions."""
-    stats = pool_txs(fund_creations, chain_txs).groupBy("account").agg(
+    """Per investor: distinct pools used, first and last transaction time, distinct transactions.
+
+    Rows equal in hash are copies, so the transactions are deduplicated by
+    hash first (a shuffle spread evenly over hashes) and then counted plainly.
+    That leaves one distinct count, which Spark plans as a map-side distinct
+    on (account, pool) instead of expanding every row once per distinct count.
+    """
+    txs = pool_txs(fund_creations, chain_txs).dropDuplicates(["hash"])
+    stats = txs.groupBy("account").agg(
         F.count_distinct("fund_address").alias("pools"),
         F.min("block_time").alias("first_time"),
         F.max("block_time").alias("last_time"),
-        F.count_distinct("hash").alias("transactions"),
+        F.count("*").alias("transactions"),
     )
     return stats.select(hex_text("account").alias("account"), "pools", "first_time", "last_time", "transactions")
 
