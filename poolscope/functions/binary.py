@@ -27,6 +27,16 @@ def hex_text(c: Column | str) -> Column:
     return F.concat(F.lit("0x"), F.lower(F.hex(_col(c))))
 
 
+def hex_bytes(text: str) -> bytes:
+    """The bytes of ``0x``-prefixed (or bare) hex text, as the reports print addresses and ids."""
+    return bytes.fromhex(text[2:] if text[:2].lower() == "0x" else text)
+
+
+def among(c: Column | str, keys: list[bytes]) -> Column:
+    """``c`` is one of ``keys``: a binary ``IN`` list that reaches the Parquet scan as a pushed filter."""
+    return _col(c).isin(*[F.lit(k) for k in keys])
+
+
 def address_tail(c: Column | str) -> Column:
     """The address held in the last 20 bytes of a 32-byte topic word."""
     return F.substring(_col(c), 13, 20)

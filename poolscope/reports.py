@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.config import POOL_NAMESPACE, START_DATE, WEEK_DAYS
+from poolscope.functions.binary import among, hex_bytes, hex_text
 from poolscope.plans import catalog, contracts, farms, investors, loading, managers, pricing, tvl
 from poolscope.session import work_dir
 from poolscope.sources.tables import Tables, load_table
@@ -54,7 +55,6 @@ def unique_managers(spark: SparkSession, location: str) -> DataFrame:
 
 def successful_pools(spark: SparkSession, location: str) -> DataFrame:
     """Distinct addresses of successfully created pools."""
-    from poolscope.functions.binary import hex_text
     from poolscope.operators.pools import successful_pools as pools
 
     return pools(Tables(spark, location).fund_creations).select(hex_text("fund_address").alias("fund_address"))
@@ -413,11 +413,23 @@ def pair_state(spark: SparkSession, location: str, as_of: dt.datetime | None = N
     )
 
 
-def lp_fair_price(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Fair USD price of one LP token of every pair."""
+def lp_fair_price(
+    spark: SparkSession, location: str, as_of: dt.datetime | None = None, pairs: list[str] | None = None
+) -> DataFrame:
+    """Fair USD price of one LP token of every pair, or of the ``pairs`` given as ``0x`` hex.
+
+    With ``pairs``, the pair, supply and reserve tables are cut to those
+    pairs where they are read, so pricing a few pairs reads only their rows.
+    """
     t = Tables(spark, location)
+    dex_pairs, supply_calls, reserve_syncs = t.dex_pairs, t.supply_calls, t.reserve_syncs
+    if pairs is not None:
+        keys = [hex_bytes(p) for p in pairs]
+        dex_pairs = dex_pairs.filter(among("pair", keys))
+        supply_calls = supply_calls.filter(among("contract_address", keys))
+        reserve_syncs = reserve_syncs.filter(among("contract_address", keys))
     return pricing.lp_fair_price(
-        t.dex_pairs, t.token_assets, t.usd_quotes, t.supply_calls, t.reserve_syncs, t.event_logs,
+        dex_pairs, t.token_assets, t.usd_quotes, supply_calls, reserve_syncs, t.event_logs,
         _as_of(spark, location, as_of),
     )
 
@@ -480,9 +492,21 @@ def farm_token_changes(spark: SparkSession, location: str) -> DataFrame:
     return farms.farm_token_changes(Tables(spark, location).event_logs)
 
 
-def farm_pool_lookup(spark: SparkSession, location: str) -> DataFrame:
-    """LP token registered under each farm id."""
-    return farms.farm_pool_lookup(Tables(spark, location).event_logs)
+def farm_pool_lookup(spark: SparkSession, location: str, pool_ids: list[str] | None = None) -> DataFrame:
+    """LP token registered under each farm id, or under each of ``pool_ids`` (``0x`` hex).
+
+    With ``pool_ids``, every requested id gets one row, with a NULL token if
+    the farm never registered it, and only the logs of those ids are read.
+    """
+    logs = Tables(spark, location).event_logs
+    if pool_ids is None:
+        return farms.farm_pool_lookup(logs)
+    keys = sorted(set(hex_bytes(i) for i in pool_ids))
+    found = farms.farm_pool_lookup(logs.filter(among("topic2", keys)))
+    requested = spark.createDataFrame([(k,) for k in keys], "pool_id binary").select(
+        hex_text("pool_id").alias("pool_id")
+    )
+    return requested.join(found, "pool_id", "left")
 
 
 def farm_lp_prices(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
