@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from poolscope.config import POOL_NAMESPACE, START_DATE, WEEK_DAYS
 from poolscope.functions.binary import among, hex_bytes, hex_text
-from poolscope.plans import catalog, contracts, farms, investors, loading, managers, pricing, tvl
+from poolscope.plans import activity, catalog, contracts, farms, investors, loading, managers, pricing, tvl
 from poolscope.session import work_dir
 from poolscope.sources.tables import Tables, load_table
 
@@ -191,6 +191,18 @@ def new_investor_windows(
     return investors.new_investor_windows(spark, t.fund_creations, t.chain_txs, start_date, _as_of(spark, location, as_of))
 
 
+def pool_activity_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct transactions and active investors of each pool per day."""
+    t = Tables(spark, location)
+    return activity.pool_activity_daily(t.fund_creations, t.chain_txs)
+
+
+def dormant_pools(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Pools without a successful transaction in the 30 days before ``as_of``."""
+    t = Tables(spark, location)
+    return activity.dormant_pools(t.fund_creations, t.chain_txs, t.event_logs, _as_of(spark, location, as_of))
+
+
 def recent_cohort(
     spark: SparkSession,
     location: str,
