@@ -6,8 +6,10 @@ import datetime as dt
 import decimal
 import math
 
+import duckdb
+
 from poolscope.config import DEPOSIT_TOPIC, WITHDRAWAL_TOPIC
-from poolscope.sources.tables import SCHEMAS
+from poolscope.sources.tables import SCHEMAS, TABLE_NAMES
 
 UTC = dt.timezone.utc
 
@@ -99,3 +101,12 @@ def rows_of(df) -> list[tuple]:
 
 def records(rows) -> list[tuple]:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def duck_views(location: str):
+    """A DuckDB connection (UTC) with every chain table of ``location`` as a view under its own name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
+    return con

@@ -4,30 +4,20 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from poolscope import reports
 from poolscope.streaming import jobs
 from poolscope.plans.sql import reference_sql
-from poolscope.sources.tables import TABLE_NAMES
-from tests.helpers import records, rows_of
+from tests.helpers import duck_views, records, rows_of
 
 NAMES = reference_sql.names()
 
 
-def _duck(location: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
-    return con
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def snapshot(request, data_dir):
     location = os.path.join(data_dir, request.param)
-    return location, _duck(location)
+    return location, duck_views(location)
 
 
 @pytest.mark.parametrize("name", NAMES)
