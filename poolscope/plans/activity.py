@@ -63,3 +63,51 @@ def dormant_pools(
         F.datediff(F.lit(as_of.date()), F.to_date("last_transaction_at")).alias("days_idle"),
         "fund_value",
     )
+
+
+def pool_overview(fund_creations: DataFrame, chain_txs: DataFrame, event_logs: DataFrame) -> DataFrame:
+    """One row per successfully created pool, for a dashboard's pool table.
+
+    Columns: ``fund_address, fund_name, fund_symbol, manager, created_at,
+    investors, transactions, last_transaction_at, fund_value, valued_at``.
+    Name, symbol and manager are the lowest non-null values over the pool's
+    successful creation rows and ``created_at`` the earliest of their block
+    times. ``investors`` and ``transactions`` count distinct senders and
+    hashes of successful transactions to the pool (0 if none);
+    ``fund_value`` and ``valued_at`` come from the pool's latest value event
+    (NULL if none). Every input is reduced to one row per pool before the
+    joins, so the joins move only per-pool rows.
+    """
+    created = (
+        fund_creations.filter(F.col("call_success") & F.col("output_0").isNotNull())
+        .groupBy(F.col("output_0").alias("fund_address"))
+        .agg(
+            F.min("_fundName").alias("fund_name"),
+            F.min("_fundSymbol").alias("fund_symbol"),
+            F.min("_manager").alias("manager"),
+            F.min("call_block_time").alias("created_at"),
+        )
+    )
+    pools = successful_pools(fund_creations)
+    txs = pool_transactions(chain_txs, pools).dropDuplicates(["hash"])
+    activity = txs.groupBy("fund_address").agg(
+        F.count_distinct("account").alias("investors"),
+        F.count("*").alias("transactions"),
+        F.max("block_time").alias("last_transaction_at"),
+    )
+    latest = latest_values(value_events(event_logs, pools)).select(
+        "fund_address", "fund_value", F.col("block_time").alias("valued_at")
+    )
+    overview = created.join(activity, "fund_address", "left").join(latest, "fund_address", "left")
+    return overview.select(
+        hex_text("fund_address").alias("fund_address"),
+        "fund_name",
+        "fund_symbol",
+        hex_text("manager").alias("manager"),
+        "created_at",
+        F.coalesce("investors", F.lit(0)).cast("long").alias("investors"),
+        F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
+        "last_transaction_at",
+        "fund_value",
+        "valued_at",
+    )

@@ -197,6 +197,12 @@ def pool_activity_daily(spark: SparkSession, location: str) -> DataFrame:
     return activity.pool_activity_daily(t.fund_creations, t.chain_txs)
 
 
+def pool_overview(spark: SparkSession, location: str) -> DataFrame:
+    """One row per pool: catalog facts, investors, transactions and current value."""
+    t = Tables(spark, location)
+    return activity.pool_overview(t.fund_creations, t.chain_txs, t.event_logs)
+
+
 def dormant_pools(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Pools without a successful transaction in the 30 days before ``as_of``."""
     t = Tables(spark, location)

@@ -68,3 +68,24 @@ def test_dormant_pools_matches_reference_sql(spark, data_dir, snapshot, idle_day
     assert rows_of(got) == expected
     if idle_days == 10:
         assert expected
+
+
+def test_pool_overview(spark):
+    first = creation(A, name="Beta", manager=addr(2, 9))
+    again = creation(A, name="Alpha", manager=addr(2, 1), tx=b"\x05" * 32)
+    again["call_block_time"] = ts(3)
+    failed = creation(C, success=False)
+    creations = table(spark, "fund_creations", [first, again, creation(B), failed])
+    rows = [tx(addr(3, 1), A, 2), tx(addr(3, 1), A, 4, n=1), tx(addr(3, 2), A, 4, n=2), tx(addr(3, 3), C, 4)]
+    rows.append(dict(rows[0]))
+    logs = [value_log(A, 10, 0, 3 * E18, day=2), value_log(A, 20, 0, 4 * E18, day=4, deposit=False)]
+    got = rows_of(
+        activity.pool_overview(creations, table(spark, "chain_txs", rows), table(spark, "event_logs", logs))
+    )
+    manager_b = "0x" + (b"\x02" * 20).hex()
+    assert got == records(
+        [
+            ("0x" + A.hex(), "Alpha", "P", "0x" + addr(2, 1).hex(), ts(1, 0), 2, 3, ts(4), decimal.Decimal(4), ts(4)),
+            ("0x" + B.hex(), "Pool", "P", manager_b, ts(1, 0), 0, 0, None, None, None),
+        ]
+    )
