@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from poolscope.config import BROADCAST_MAX_ROWS, DEPOSIT_TOPIC, QUANTILE_PROBABILITIES, WITHDRAWAL_TOPIC
+from poolscope.config import DEPOSIT_TOPIC, QUANTILE_PROBABILITIES, WITHDRAWAL_TOPIC
 from poolscope.functions.binary import hex_text, scaled_raw
 from poolscope.functions.timecols import utc_day
 from poolscope.operators.calendar import day_calendar, forward_fill_daily
@@ -140,22 +140,20 @@ def pool_tvl_share_daily(
 
     Columns: ``fund_address, date, fund_value, tvl, share`` (``share`` is a
     double, NULL when the pool's value or the day's TVL is NULL or zero). The
-    per-pool days come from the forward fill, the totals from the step-function
-    TVL; the totals have at most one row per calendar day, a bound known from
-    the dates alone, so they are broadcast when the calendar is within
-    ``BROADCAST_MAX_ROWS`` days.
+    per-pool days come from the forward fill, which is this report's own
+    output; each day's TVL is the sum of that day's rows (raw integers,
+    scaled once, so it is exact), a window partitioned by date that holds at
+    most one row per pool. The value events are read once.
     """
-    end = as_of.date()
     events = pool_value_events(fund_creations, event_logs)
-    filled = forward_fill_daily(value_intervals(daily_closes(events)), start_date, end)
-    totals = tvl_daily_from_events(spark, events, start_date, as_of)
-    if (end - start_date).days + 1 <= BROADCAST_MAX_ROWS:
-        totals = F.broadcast(totals)
-    joined = filled.join(totals, "date")
+    filled = forward_fill_daily(value_intervals(daily_closes(events)), start_date, as_of.date())
+    with_total = filled.withColumn("tvl", scaled_raw(F.sum("raw_value").over(Window.partitionBy("date"))))
     share = F.when(
         F.col("tvl") != 0, F.col("fund_value").cast("double") / F.col("tvl").cast("double")
     )
-    return joined.select(hex_text("fund_address").alias("fund_address"), "date", "fund_value", "tvl", share.alias("share"))
+    return with_total.select(
+        hex_text("fund_address").alias("fund_address"), "date", "fund_value", "tvl", share.alias("share")
+    )
 
 
 def tvl_changes(events: DataFrame) -> DataFrame:
