@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from poolscope.config import FARM_ADDRESS, FARM_TOPIC
 from poolscope.functions.binary import address_tail, hex_text
-from poolscope.operators.events import latest_per_key, select_events
+from poolscope.operators.events import select_events
 from poolscope.plans.pricing import lp_prices_binary, pair_state_binary
 
 _ORDER = ["block_number", "index"]
@@ -73,13 +73,18 @@ def farm_lookup_binary(event_logs: DataFrame) -> DataFrame:
     """``pool_id`` (32-byte id) and ``lp_token`` (20 bytes or NULL) for every registered id.
 
     Requested ids are the ids of registrations by any emitter; the token comes
-    from the farm's latest registration of the id.
+    from the farm's latest registration of the id. Both come from one read of
+    the logs: grouping the registrations by id gives the ids, and the largest
+    ``(block_number, index, token)`` among the farm's own rows of a group
+    gives its latest token (copies of a row change nothing). The groups hold
+    registration events only, a handful per id.
     """
-    ids = select_events(event_logs, [FARM_TOPIC]).select(F.col("topic2").alias("pool_id")).distinct()
-    latest = latest_per_key(farm_events(event_logs), ["topic2"], _ORDER).select(
-        F.col("topic2").alias("reg_id"), address_tail("topic3").alias("lp_token")
+    regs = select_events(event_logs, [FARM_TOPIC])
+    by_farm = F.col("contract_address") == F.lit(FARM_ADDRESS)
+    latest = F.max(F.when(by_farm, F.struct(*_ORDER, address_tail("topic3").alias("lp_token"))))
+    return regs.groupBy(F.col("topic2").alias("pool_id")).agg(latest.alias("_latest")).select(
+        "pool_id", F.col("_latest.lp_token").alias("lp_token")
     )
-    return ids.join(latest, ids["pool_id"].eqNullSafe(latest["reg_id"]), "left").select("pool_id", "lp_token")
 
 
 def farm_pool_lookup(event_logs: DataFrame) -> DataFrame:
