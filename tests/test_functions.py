@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
-from poolscope.functions.binary import address_tail, hex_text, payload_word, scaled_raw, uint256_scaled
+from poolscope.functions.binary import address_tail, hex_bytes, hex_text, payload_word, scaled_raw, uint256_scaled
 from poolscope.functions.jsontext import asset_elements, canonical_json
 
 _WIDE = decimal.Context(prec=80)
@@ -79,3 +79,12 @@ def test_asset_elements(spark):
     df = spark.createDataFrame([(t,) for t in texts], "j string")
     got = [r[0] for r in df.select(asset_elements("j")).collect()]
     assert got == [["0xAb", None], None, [], None, None]
+
+
+def test_hex_bytes_reads_report_text():
+    assert hex_bytes("0xAB01") == b"\xab\x01"
+    assert hex_bytes("0Xab01") == b"\xab\x01"
+    assert hex_bytes("ab01") == b"\xab\x01"
+    assert hex_bytes("0x") == b""
+    with pytest.raises(ValueError):
+        hex_bytes("0xabc")
