@@ -9,8 +9,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pyspark.sql import functions as F
-
 from poolscope.functions.binary import address_tail, hex_bytes, hex_text, payload_word, scaled_raw, uint256_scaled
 from poolscope.functions.jsontext import asset_elements, canonical_json
 
