@@ -7,19 +7,10 @@ from pyspark.sql import functions as F
 
 from poolscope.functions.binary import hex_text, scaled_raw
 from poolscope.operators.lookup import small_side
-from poolscope.operators.pools import pool_transactions, successful_pools
+from poolscope.operators.pools import pool_managers, pool_transactions, successful_pools
 from poolscope.plans.tvl import latest_values, pool_value_events
 
 
-def pool_managers(fund_creations: DataFrame) -> DataFrame:
-    """``fund_address, manager`` (binary): each pool's manager, the lowest if repeated creations disagree."""
-    return (
-        fund_creations.filter(F.col("call_success") & F.col("output_0").isNotNull())
-        .groupBy(F.col("output_0").alias("fund_address"))
-        .agg(F.min("_manager").alias("manager"))
-    )
-
-
 def manager_summary(fund_creations: DataFrame, chain_txs: DataFrame, event_logs: DataFrame) -> DataFrame:
     """Per manager: ``pools``, ``pools_valued``, ``tvl`` and ``investors``.
 

@@ -19,7 +19,7 @@ from poolscope.functions.timecols import utc_day
 from poolscope.operators.calendar import day_calendar, forward_fill_daily
 from poolscope.operators.events import latest_per_key, select_events
 from poolscope.operators.lookup import small_side
-from poolscope.operators.pools import successful_pools, value_events
+from poolscope.operators.pools import pool_managers, successful_pools, value_events
 
 _ORDER = ["block_number", "index"]
 
@@ -224,11 +224,7 @@ def tvl_by_manager(fund_creations: DataFrame, event_logs: DataFrame) -> DataFram
     A pool's manager is the ``_manager`` of its successful creation (the lowest
     address if repeated creations disagree).
     """
-    managers = (
-        fund_creations.filter(F.col("call_success") & F.col("output_0").isNotNull())
-        .groupBy(F.col("output_0").alias("fund_address"))
-        .agg(F.min("_manager").alias("manager"))
-    )
+    managers = pool_managers(fund_creations)
     latest = latest_values(pool_value_events(fund_creations, event_logs))
     return (
         latest.join(managers, "fund_address")
