@@ -27,7 +27,7 @@ SEED = 42
 # Shingles hashed at once, fingerprints that the tree is grown from, and members that a shard compares at once.
 STEP_SHINGLES = 50_000
 TREE_SAMPLE = 20_000
-SHARD_MEMBERS = 4_000
+SHARD_MEMBERS = 32_000
 
 
 def fingerprint(text: str, size: int = SHINGLE_WORDS) -> int:
@@ -84,7 +84,7 @@ class VantageTree:
         yield from self.outer.shards(prints, rows[outer], 2 * path + 1)
 
 
-def linked(prints: np.ndarray, max_bits: int = MAX_BITS, rows: int = 256) -> np.ndarray:
+def linked(prints: np.ndarray, max_bits: int = MAX_BITS, rows: int = 128) -> np.ndarray:
     """For each fingerprint the first position in its group of those linked through at most ``max_bits`` differing bits."""
     group = np.arange(len(prints))
     for start in range(0, len(prints), rows):
