@@ -120,12 +120,20 @@ def gram_keys(letters: np.ndarray, size: int) -> np.ndarray:
 
 
 def log_frequencies(counts: DataFrame, totals: dict[str, int], keep: int) -> tuple[list[str], np.ndarray]:
-    """The most frequent items of ``counts``, ``keep`` per language at most, with a smoothed log frequency in each.
+    """The most frequent items of ``counts`` with a smoothed log frequency in each language.
 
-    Only those items reach the driver. An item scores 0 in the language where it is most frequent, below 0 elsewhere.
+    Of each language at most ``keep`` items reach the driver: those above a count taken from the histogram of its
+    counts. An item scores 0 in the language where it is most frequent, below 0 elsewhere.
     """
+    least: dict[str, int] = {}
+    items = dict.fromkeys(totals, 0)
+    for r in sorted(counts.groupBy("lang", "n").agg(F.count("*").alias("items")).collect(), key=lambda r: -r["n"]):
+        items[r["lang"]] += r["items"]
+        if items[r["lang"]] <= keep:
+            least[r["lang"]] = r["n"]
+    frequent = F.col("n") >= F.create_map(*[F.lit(x) for k in totals for x in (k, least.get(k, 1 << 62))])[F.col("lang")]
     each = [F.sum(F.when(F.col("lang") == k, F.col("n") / n).otherwise(0.0)).alias(f"l{i}") for i, (k, n) in enumerate(totals.items())]
-    rows = counts.groupBy("item").agg(*each).orderBy(F.desc(sum(F.col(f"l{i}") for i in range(len(totals)))), "item").limit(keep * len(totals)).toPandas()
+    rows = counts.groupBy("item").agg(F.max(frequent).alias("frequent"), *each).where("frequent").drop("frequent").toPandas().sort_values("item")
     shares = rows[[f"l{i}" for i in range(len(totals))]].to_numpy(float)
     scores = np.log(shares + 0.5 / np.array([max(n, 2) for n in totals.values()]))
     return rows["item"].tolist(), scores - scores.max(axis=1, keepdims=True)
@@ -146,7 +154,9 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
     words, word_scores = log_frequencies(counts, totals, WORDS_PER_LANGUAGE)
     grams = [f"transform(sequence(1, greatest(1, length(item) + 3 - {n})), i -> substring(concat('^', item, '$'), i, {n}))" for n in range(1, LONGEST_GRAM + 1)]
     spelled = counts.where(F.length("item") <= LONGEST_WORD).select("lang", "n", F.explode(F.expr(f"concat({', '.join(grams)})")).alias("item"))
-    known, gram_scores = log_frequencies(spelled.groupBy("lang", "item").agg(F.sum("n").alias("n")), totals, GRAMS_PER_LANGUAGE)
+    spelled = spelled.groupBy("lang", "item").agg(F.sum("n").alias("n")).persist()
+    known, gram_scores = log_frequencies(spelled, totals, GRAMS_PER_LANGUAGE)
+    spelled.unpersist()
     counts.unpersist()
     keys = np.array([gram_keys(code_points(gram), len(gram))[0] for gram in known], np.uint64)
     order = np.argsort(keys)
