@@ -19,6 +19,9 @@ STEP_BYTES = 4 << 20
 # The white space that separates words, as a character class for regular expressions.
 BLANKS = r"\x20\x09-\x0D"
 
+# What may stand around a word without being part of it.
+PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»„“”‘’…–—¿¡"
+
 
 def load(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
@@ -61,6 +64,14 @@ def hashes(strings: pa.StringArray) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(s) for s in strings.to_pylist()), np.uint64, len(strings))
 
 
+def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, hash) of every word in order, without case and outer punctuation."""
+    rows, codes, found = words(texts)
+    bare = pc.utf8_trim(pc.utf8_lower(found), PUNCTUATION)
+    full = pc.greater(pc.binary_length(bare), 0).to_numpy(zero_copy_only=False)[codes] if len(codes) else np.zeros(0, bool)
+    return rows[full], hashes(bare)[codes[full]]
+
+
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A 64-bit hash of pairs of 64-bit hashes; the order within a pair counts."""
     x = (a * np.uint64(0x9E3779B97F4A7C15)) ^ (b + np.uint64(0xC2B2AE3D27D4EB4F) + (a >> np.uint64(29)))
