@@ -126,34 +126,35 @@ def repeats(docs: DataFrame) -> DataFrame:
         return docs.mapInArrow(run, schema)
 
     def anchors(_: np.ndarray, found: Segments) -> pa.RecordBatch:
-        name, n = np.unique(found.anchor, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n)], ["anchor", "n"])
+        name, n = np.unique((found.anchor >> np.uint64(32)).astype(np.uint32), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(name.view(np.int32)), pa.array(n > 1)], ["anchor", "twice"])
 
     spark = docs.sparkSession
-    twice = each(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    shared = spark.sparkContext.broadcast(bit_filter(twice.select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("at"))))
+    twice = each(anchors, "anchor int, twice boolean").groupBy("anchor").agg(F.max("twice").alias("twice"), F.count("*").alias("n")).where("twice or n > 1")
+    shared = spark.sparkContext.broadcast(bit_filter(twice.select(F.pmod(F.col("anchor").cast("long"), F.lit(FILTER_BITS)).alias("at"))))
 
     def candidates(ids: np.ndarray, found: Segments) -> pa.RecordBatch:
-        keep = held(shared.value, found.anchor)
+        keep = held(shared.value, found.anchor >> np.uint64(32))
         columns = found.anchor.view(np.int64), found.kind.view(np.int64), ids[found.row], found.start, found.last
         return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["anchor", "kind", "doc_id", "start", "last"])
 
     segments = written(each(candidates, "anchor long, kind long, doc_id long, start long, last long"), "segments")
     kinds = written(segments.groupBy("anchor", "kind").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")), "segment-kinds")
-    again = segments.join(kinds.where("n > 1"), ["anchor", "kind"]).where(F.struct("doc_id", "start") > F.col("first"))
+    again = segments.drop("anchor").join(kinds.where("n > 1").select("kind", "first"), "kind").where(F.struct("doc_id", "start") > F.col("first"))
 
     # The first segment of a kind may still share some of its strings with other kinds around the same anchor.
-    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    firsts = kinds.join(differing, "anchor", "left_semi").select(F.pmod(place_of(F.col("first.doc_id"), F.col("first.start")), F.lit(FILTER_BITS)).alias("at"))
-    open_ = spark.sparkContext.broadcast(bit_filter(firsts))
+    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("at"))
+    firsts = kinds.select(F.pmod(place_of(F.col("first.doc_id"), F.col("first.start")), F.lit(FILTER_BITS)).alias("at"))
+    open_ = spark.sparkContext.broadcast((bit_filter(differing), bit_filter(firsts)))
 
     def strings(ids: np.ndarray, found: Segments) -> pa.RecordBatch:
-        chosen = held(open_.value, place_of(ids[found.row], found.start)) & held(shared.value, found.anchor)
-        row, at, name = found.strings(chosen)
+        around, first = open_.value
+        row, at, name = found.strings(held(around, found.anchor) & held(first, place_of(ids[found.row], found.start)))
         return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(ids[row]), pa.array(at)], ["name", "doc_id", "start"])
 
-    single = written(each(strings, "name long, doc_id long, start long"), "strings")
-    earliest = single.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Named anew for the join rather than stored: there are many strings, and naming them is cheap.
+    single = each(strings, "name long, doc_id long, start long")
+    earliest = single.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = single.join(earliest, "name").where(F.struct("doc_id", "start") > F.col("first"))
     return again.select("doc_id", "start", (F.col("last") + LENGTH).alias("end")).union(later.select("doc_id", "start", F.col("start") + LENGTH))
 
