@@ -32,7 +32,7 @@ DOCUMENTS_PER_PART = 4_000
 COMMON_WORDS = 200_000
 
 # Text bytes counted or scored together.
-COUNTED_BYTES = 12 << 20
+COUNTED_BYTES = 6 << 20
 
 # How much a pair's share counts against the word's own: n / (n + PRIOR), n being how often the first word was seen.
 PRIOR = 8.0
@@ -57,6 +57,11 @@ def counted(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n, first) if len(first) else n
 
 
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the filter that a key belongs to; parts are ranges of keys."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
 def levels(n: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(n)).astype(np.int64) + 1
 
@@ -84,7 +89,7 @@ def filter_part(keys: np.ndarray, n: np.ndarray, most_bytes: int) -> bytes:
 
 @dataclass
 class CountFilter:
-    """All parts of the filter; a key belongs to the part given by its remainder."""
+    """All parts of the filter, one after the other."""
 
     bits: np.ndarray
     start: np.ndarray
@@ -98,7 +103,7 @@ class CountFilter:
     def count(self, keys: np.ndarray) -> np.ndarray:
         """About how often each key was seen: probed level by level until one is missing."""
         level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        part = (keys % np.uint64(len(self.size))).astype(np.int64)
+        part = part_of(keys, len(self.size))
         while len(open_):
             held = np.ones(len(open_), bool)
             for at in positions(keys[open_], level[open_] + 1, self.size[part[open_]]):
@@ -138,22 +143,24 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, max_bytes=COUNTED_BYTES):
             _, here, before = tokens(batch["text"])
-            for pair, keys in ((False, here), (True, mix(before, here))):
+            columns = [pa.array(np.arange(parts, dtype=np.int32))]
+            for keys in (here, mix(before, here)):
                 keys, n = np.unique(keys, return_counts=True)
-                part = (keys % np.uint64(parts)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.full(len(keys), pair)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int32))], ["part", "pair", "key", "n"])
+                ends = pa.array(np.searchsorted(part_of(keys, parts), np.arange(parts + 1)).astype(np.int32))
+                columns += [pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "word", "word_n", "pair", "pair_n"])
 
     def build(table: pa.Table) -> pa.Table:
-        pair, key, n = (table[name].to_numpy() for name in ("pair", "key", "n"))
-        single, pairs = (counted(key[pair == kind].view(np.uint64), n[pair == kind].astype(np.int64)) for kind in (False, True))
-        bits = filter_part(np.concatenate([single[0], pairs[0]]), np.concatenate([single[1], pairs[1]]), most_bytes)
-        words = pa.array([[{"key": k, "n": c} for k, c in zip(single[0].view(np.int64).tolist(), single[1].tolist(), strict=True)]], pa.list_(pa.struct([("key", pa.int64()), ("n", pa.int64())])))
-        return pa.table({"part": table["part"][:1], "bits": pa.array([bits], pa.binary()), "words": words})
-
-    counts = docs.select("text").mapInArrow(count, "part int, pair boolean, key long, n int")
-    built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, words array<struct<key:long,n:long>>"), "ngram-filter")
+        flat = lambda name: np.concatenate([chunk.flatten().to_numpy() for chunk in table[name].chunks])
+        word, pair = (counted(flat(kind).view(np.uint64), flat(f"{kind}_n").astype(np.int64)) for kind in ("word", "pair"))
+        bits = filter_part(np.concatenate([word[0], pair[0]]), np.concatenate([word[1], pair[1]]), most_bytes)
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(word[0])], pa.int32()), pa.array(values)) for values in (word[0].view(np.int64), word[1])]
+        return pa.table([table["part"].slice(0, 1).combine_chunks(), pa.array([bits], pa.binary()), *lists], names=["part", "bits", "keys", "counts"])
+
+    counts = docs.select("text").mapInArrow(count, "part int, word array<long>, word_n array<int>, pair array<long>, pair_n array<int>")
+    built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, keys array<long>, counts array<long>"), "ngram-filter")
     bits = dict.fromkeys(range(parts), b"\0") | {r["part"]: bytes(r["bits"]) for r in built.select("part", "bits").toLocalIterator()}
-    seen = built.select(F.inline("words"))
+    seen = built.select(F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("counts").alias("n"))).alias("key", "n"))
     total, distinct, least = 0, 0, None
     for r in sorted(seen.groupBy("n").agg(F.count("*").alias("words")).collect(), key=lambda r: -r["n"]):
         total, distinct = total + r["n"] * r["words"], distinct + r["words"]
