@@ -51,21 +51,10 @@ def pool_transactions(chain_txs: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def value_events(event_logs: DataFrame, pools: DataFrame) -> DataFrame:
-    """Deposit and withdrawal events of pools with their decoded fund value.
-
-    One scan of the logs serves both signatures; the payload word is chosen
-    per row; the pool set is broadcast under the same bound as in
-    ``pool_transactions``. Columns: ``fund_address``, ``block_number``, ``index``,
-    ``block_time``, ``day``, ``kind``, ``fund_value`` (decimal(38,18), NULL
-    when the payload is too short). Exact repeats are not removed here.
-    """
+def value_words(event_logs: DataFrame) -> DataFrame:
+    """Deposit and withdrawal events of any contract, with the payload word that holds the fund value."""
     logs = select_events(event_logs, [DEPOSIT_TOPIC, WITHDRAWAL_TOPIC])
-    logs = logs.join(small_side(pools), logs["contract_address"] == pools["fund_address"], "left_semi")
     is_deposit = F.col("topic1") == F.lit(DEPOSIT_TOPIC)
-    word = F.when(is_deposit, payload_word("data", DEPOSIT_VALUE_WORD)).otherwise(
-        payload_word("data", WITHDRAWAL_VALUE_WORD)
-    )
     return logs.select(
         F.col("contract_address").alias("fund_address"),
         "block_number",
@@ -73,5 +62,29 @@ def value_events(event_logs: DataFrame, pools: DataFrame) -> DataFrame:
         "block_time",
         utc_day("block_time").alias("day"),
         F.when(is_deposit, F.lit("deposit")).otherwise(F.lit("withdrawal")).alias("kind"),
-        uint256_raw(word).alias("raw_value"),
-    ).withColumn("fund_value", scaled_raw("raw_value"))
+        F.when(is_deposit, payload_word("data", DEPOSIT_VALUE_WORD))
+        .otherwise(payload_word("data", WITHDRAWAL_VALUE_WORD))
+        .alias("word"),
+    )
+
+
+def of_pools(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    """The rows whose ``fund_address`` is a pool."""
+    return rows.join(small_side(pools), "fund_address", "left_semi")
+
+
+def decode_words(words: DataFrame) -> DataFrame:
+    """``words`` with ``raw_value`` and ``fund_value`` in place of the payload word."""
+    return words.withColumn("raw_value", uint256_raw(F.col("word"))).withColumn("fund_value", scaled_raw("raw_value")).drop("word")
+
+
+def value_events(event_logs: DataFrame, pools: DataFrame) -> DataFrame:
+    """Deposit and withdrawal events of pools with their decoded fund value.
+
+    One scan of the logs serves both signatures; the payload word is chosen
+    per row; the pool set is broadcast under the same bound as in
+    ``pool_transactions``. Columns: ``fund_address``, ``block_number``, ``index``,
+    ``block_time``, ``day``, ``kind``, ``fund_value`` (decimal(38,18), NULL
+    when the payload is too short). Exact repeats are not removed here.
+    """
+    return decode_words(of_pools(value_words(event_logs), pools))

@@ -19,7 +19,7 @@ from poolscope.functions.timecols import utc_day
 from poolscope.operators.calendar import day_calendar, forward_fill_daily
 from poolscope.operators.events import latest_per_key, select_events
 from poolscope.operators.lookup import small_side
-from poolscope.operators.pools import pool_managers, successful_pools, value_events
+from poolscope.operators.pools import of_pools, pool_managers, successful_pools, value_events
 
 _ORDER = ["block_number", "index"]
 
@@ -271,16 +271,14 @@ def fund_value_quantiles(
     return row.select(F.inline(pairs))
 
 
-def pool_flow_counts(fund_creations: DataFrame, event_logs: DataFrame) -> DataFrame:
-    """Per pool (binary address) and UTC day: ``deposits`` and ``withdrawals``, each event counted once.
+def flow_counts(event_logs: DataFrame) -> DataFrame:
+    """Per contract (binary address) and UTC day: ``deposits`` and ``withdrawals``, each event counted once.
 
     Works on a batch or a streaming ``event_logs``: events are deduplicated
     by ``(block_number, index)`` before counting. Payload validity does not
     matter here.
     """
     events = select_events(event_logs, [DEPOSIT_TOPIC, WITHDRAWAL_TOPIC])
-    pools = successful_pools(fund_creations)
-    events = events.join(small_side(pools), events["contract_address"] == pools["fund_address"], "left_semi")
     distinct_events = events.select("contract_address", "topic1", "block_number", "index", "block_time").dropDuplicates(
         _ORDER
     )
@@ -294,7 +292,7 @@ def pool_flow_counts(fund_creations: DataFrame, event_logs: DataFrame) -> DataFr
 
 def pool_flows_daily(fund_creations: DataFrame, event_logs: DataFrame) -> DataFrame:
     """Deposits and withdrawals of each pool per UTC day over all event logs."""
-    return pool_flow_counts(fund_creations, event_logs).select(
+    return of_pools(flow_counts(event_logs), successful_pools(fund_creations)).select(
         hex_text("fund_address").alias("fund_address"), "day", "deposits", "withdrawals"
     )
 

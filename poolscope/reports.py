@@ -3,9 +3,8 @@
 Each function takes a session and the folder holding the tables
 (``<location>/<table>.parquet``) and returns the report as a DataFrame.
 Reports that depend on time take ``as_of`` (a UTC ``datetime``) and
-``start_date``. Without ``as_of``, a report is taken at the snapshot's close:
-the first UTC midnight after the newest block in ``event_logs``, so rerunning
-a report on the same snapshot always gives the same answer.
+``start_date``. Without ``as_of``, a report is taken at the current time; pass
+it to get the same answer again later, or a report on an older snapshot.
 """
 
 from __future__ import annotations
@@ -21,23 +20,10 @@ from poolscope.plans import activity, catalog, contracts, farms, investors, load
 from poolscope.session import work_dir
 from poolscope.sources.tables import Tables, load_table
 
-_CLOSE_CACHE: dict[str, dt.datetime] = {}
 
-
-def snapshot_close(spark: SparkSession, location: str) -> dt.datetime:
-    """First UTC midnight after the newest ``event_logs`` block of the snapshot."""
-    if location not in _CLOSE_CACHE:
-        newest = load_table(spark, "event_logs", location).agg(
-            F.date_format(F.max("block_time"), "yyyy-MM-dd").alias("d")
-        ).first()["d"]
-        if newest is None:
-            raise ValueError(f"no event logs under {location}; pass as_of")
-        _CLOSE_CACHE[location] = dt.datetime.combine(dt.date.fromisoformat(newest) + dt.timedelta(days=1), dt.time())
-    return _CLOSE_CACHE[location]
-
-
-def _as_of(spark: SparkSession, location: str, as_of: dt.datetime | None) -> dt.datetime:
-    return as_of if as_of is not None else snapshot_close(spark, location)
+def utc_now() -> dt.datetime:
+    """The current time in UTC, without a time zone, as ``as_of`` takes it."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 # Catalog
@@ -164,7 +150,7 @@ def calendar_activity(
 ) -> DataFrame:
     """Calendar days with their active accounts, idle days kept."""
     t = Tables(spark, location)
-    return investors.calendar_activity(spark, t.fund_creations, t.chain_txs, start_date, _as_of(spark, location, as_of))
+    return investors.calendar_activity(spark, t.fund_creations, t.chain_txs, start_date, as_of or utc_now())
 
 
 def investor_first_seen(
@@ -172,7 +158,7 @@ def investor_first_seen(
 ) -> DataFrame:
     """Earliest calendar day each account used a pool."""
     t = Tables(spark, location)
-    return investors.investor_first_seen(t.fund_creations, t.chain_txs, start_date, _as_of(spark, location, as_of))
+    return investors.investor_first_seen(t.fund_creations, t.chain_txs, start_date, as_of or utc_now())
 
 
 def new_investors_daily(
@@ -180,7 +166,7 @@ def new_investors_daily(
 ) -> DataFrame:
     """Accounts first seen on each calendar day."""
     t = Tables(spark, location)
-    return investors.new_investors_daily(spark, t.fund_creations, t.chain_txs, start_date, _as_of(spark, location, as_of))
+    return investors.new_investors_daily(spark, t.fund_creations, t.chain_txs, start_date, as_of or utc_now())
 
 
 def new_investor_windows(
@@ -188,7 +174,7 @@ def new_investor_windows(
 ) -> DataFrame:
     """Accounts first seen two days ago, in the last 7 and in the last 30 days."""
     t = Tables(spark, location)
-    return investors.new_investor_windows(spark, t.fund_creations, t.chain_txs, start_date, _as_of(spark, location, as_of))
+    return investors.new_investor_windows(spark, t.fund_creations, t.chain_txs, start_date, as_of or utc_now())
 
 
 def pool_activity_daily(spark: SparkSession, location: str) -> DataFrame:
@@ -206,7 +192,7 @@ def pool_overview(spark: SparkSession, location: str) -> DataFrame:
 def dormant_pools(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Pools without a successful transaction in the 30 days before ``as_of``."""
     t = Tables(spark, location)
-    return activity.dormant_pools(t.fund_creations, t.chain_txs, t.event_logs, _as_of(spark, location, as_of))
+    return activity.dormant_pools(t.fund_creations, t.chain_txs, t.event_logs, as_of or utc_now())
 
 
 def recent_cohort(
@@ -218,7 +204,7 @@ def recent_cohort(
 ) -> DataFrame:
     """Accounts first seen within the last ``n_days`` days."""
     t = Tables(spark, location)
-    return investors.recent_cohort(t.fund_creations, t.chain_txs, start_date, _as_of(spark, location, as_of), n_days)
+    return investors.recent_cohort(t.fund_creations, t.chain_txs, start_date, as_of or utc_now(), n_days)
 
 
 def approx_unique_investors(spark: SparkSession, location: str) -> DataFrame:
@@ -254,10 +240,18 @@ def investor_pool_counts(spark: SparkSession, location: str) -> DataFrame:
 # TVL
 
 
-def decode_value_events(spark: SparkSession, location: str) -> DataFrame:
-    """Every pool deposit and withdrawal with its decoded fund value."""
+def decode_value_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Every pool deposit and withdrawal with its decoded fund value, written with its quarantine.
+
+    Writes ``<output>/value_events`` and ``<output>/value_events_quarantine`` (payload too short to hold the value),
+    and returns the written table. ``output`` defaults to a new folder under the session's checkpoint root.
+    """
+    output = output or work_dir(spark, "decode_value_events")
     t = Tables(spark, location)
-    return tvl.decode_value_events(t.fund_creations, t.event_logs)
+    loading.write_table(tvl.decode_value_events(t.fund_creations, t.event_logs), f"{output}/value_events")
+    decoded = spark.read.parquet(f"{output}/value_events")
+    loading.write_table(tvl.short_payload_events(decoded), f"{output}/value_events_quarantine")
+    return decoded
 
 
 def pool_event_logs(spark: SparkSession, location: str) -> DataFrame:
@@ -313,7 +307,7 @@ def pool_value_daily(
 ) -> DataFrame:
     """Each pool's value on every calendar day, carried forward."""
     t = Tables(spark, location)
-    return tvl.pool_value_daily(t.fund_creations, t.event_logs, start_date, _as_of(spark, location, as_of))
+    return tvl.pool_value_daily(t.fund_creations, t.event_logs, start_date, as_of or utc_now())
 
 
 def tvl_daily(
@@ -321,7 +315,7 @@ def tvl_daily(
 ) -> DataFrame:
     """TVL at the close of each calendar day, oldest first."""
     t = Tables(spark, location)
-    return tvl.tvl_daily(spark, t.fund_creations, t.event_logs, start_date, _as_of(spark, location, as_of)).orderBy("date")
+    return tvl.tvl_daily(spark, t.fund_creations, t.event_logs, start_date, as_of or utc_now()).orderBy("date")
 
 
 def pool_tvl_share_daily(
@@ -329,7 +323,7 @@ def pool_tvl_share_daily(
 ) -> DataFrame:
     """Each pool's value and share of the day's TVL on every calendar day it holds a value."""
     t = Tables(spark, location)
-    return tvl.pool_tvl_share_daily(spark, t.fund_creations, t.event_logs, start_date, _as_of(spark, location, as_of))
+    return tvl.pool_tvl_share_daily(spark, t.fund_creations, t.event_logs, start_date, as_of or utc_now())
 
 
 def tvl_by_manager(spark: SparkSession, location: str) -> DataFrame:
@@ -361,25 +355,25 @@ def fund_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 def quotes_at_minute(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Quotes stamped exactly at the pricing minute."""
-    return pricing.quotes_at_minute(Tables(spark, location).usd_quotes, _as_of(spark, location, as_of))
+    return pricing.quotes_at_minute(Tables(spark, location).usd_quotes, as_of or utc_now())
 
 
 def listed_quotes(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Quotes at the pricing minute of listed symbols."""
     t = Tables(spark, location)
-    return pricing.listed_quotes(t.usd_quotes, t.token_assets, _as_of(spark, location, as_of))
+    return pricing.listed_quotes(t.usd_quotes, t.token_assets, as_of or utc_now())
 
 
 def unquoted_assets(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Listed symbols without a quote at the pricing minute."""
     t = Tables(spark, location)
-    return pricing.unquoted_assets(t.usd_quotes, t.token_assets, _as_of(spark, location, as_of))
+    return pricing.unquoted_assets(t.usd_quotes, t.token_assets, as_of or utc_now())
 
 
 def price_book(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """USD price per listed symbol with the stable-coin peg."""
     t = Tables(spark, location)
-    return pricing.price_book(t.usd_quotes, t.token_assets, _as_of(spark, location, as_of))
+    return pricing.price_book(t.usd_quotes, t.token_assets, as_of or utc_now())
 
 
 def pair_tokens(spark: SparkSession, location: str) -> DataFrame:
@@ -391,7 +385,7 @@ def pair_tokens(spark: SparkSession, location: str) -> DataFrame:
 def pair_token_prices(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
     """USD price of both tokens of every pair."""
     t = Tables(spark, location)
-    return pricing.pair_token_prices(t.dex_pairs, t.token_assets, t.usd_quotes, _as_of(spark, location, as_of))
+    return pricing.pair_token_prices(t.dex_pairs, t.token_assets, t.usd_quotes, as_of or utc_now())
 
 
 def latest_supply(spark: SparkSession, location: str) -> DataFrame:
@@ -427,7 +421,7 @@ def pair_state(spark: SparkSession, location: str, as_of: dt.datetime | None = N
     t = Tables(spark, location)
     return pricing.pair_state(
         t.dex_pairs, t.token_assets, t.usd_quotes, t.supply_calls, t.reserve_syncs, t.event_logs,
-        _as_of(spark, location, as_of),
+        as_of or utc_now(),
     )
 
 
@@ -448,7 +442,7 @@ def lp_fair_price(
         reserve_syncs = reserve_syncs.filter(among("contract_address", keys))
     return pricing.lp_fair_price(
         dex_pairs, t.token_assets, t.usd_quotes, supply_calls, reserve_syncs, t.event_logs,
-        _as_of(spark, location, as_of),
+        as_of or utc_now(),
     )
 
 
@@ -463,7 +457,7 @@ def lp_price_gaps(spark: SparkSession, location: str, as_of: dt.datetime | None
     t = Tables(spark, location)
     return pricing.lp_price_gaps(
         t.dex_pairs, t.token_assets, t.usd_quotes, t.supply_calls, t.reserve_syncs, t.event_logs,
-        _as_of(spark, location, as_of),
+        as_of or utc_now(),
     )
 
 
@@ -474,7 +468,7 @@ def reserve_price_history(
     t = Tables(spark, location)
     return pricing.reserve_price_history(
         t.dex_pairs, t.token_assets, t.usd_quotes, t.supply_calls, t.reserve_syncs, start_date,
-        _as_of(spark, location, as_of),
+        as_of or utc_now(),
     )
 
 
@@ -532,5 +526,5 @@ def farm_lp_prices(spark: SparkSession, location: str, as_of: dt.datetime | None
     t = Tables(spark, location)
     return farms.farm_lp_prices(
         t.event_logs, t.dex_pairs, t.token_assets, t.usd_quotes, t.supply_calls, t.reserve_syncs,
-        _as_of(spark, location, as_of),
+        as_of or utc_now(),
     )

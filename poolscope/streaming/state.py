@@ -3,7 +3,9 @@
 Each job is a streaming aggregation whose state lives in the checkpoint.
 Every micro-batch appends the keys it changed, with their new aggregate, to
 a changelog table; the current table is the changelog reduced by the same
-aggregate. Because the aggregates are maxima or minima of monotone values,
+aggregate. Events are kept for every contract that emits them and cut to the
+pools when the result is read, so a pool counts in full from its registration
+on, however late that is known. Because the aggregates are maxima or minima of monotone values,
 rereading a batch after a restart cannot change the result, and late or
 out-of-order rows can never replace a newer value with an older one.
 """
@@ -14,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.functions.binary import hex_text
-from poolscope.operators.pools import successful_pools, value_events
-from poolscope.plans.tvl import pool_flow_counts
+from poolscope.operators.pools import decode_words, of_pools, pool_transactions, successful_pools, value_words
+from poolscope.plans.tvl import flow_counts
 
 
 def _changelog_writer(path: str):
@@ -37,30 +39,23 @@ def run_update_stream(aggregated: DataFrame, changelog: str, checkpoint: str, av
     return writer.start()
 
 
-def latest_value_aggregate(logs: DataFrame, fund_creations: DataFrame) -> DataFrame:
-    """Per pool, the latest value event as a struct ordered by ``(block_number, index)``."""
-    events = value_events(logs, successful_pools(fund_creations))
-    return events.groupBy("fund_address").agg(
-        F.max(F.struct("block_number", "index", "block_time", "fund_value")).alias("latest")
+def latest_value_aggregate(logs: DataFrame) -> DataFrame:
+    """Per contract, the latest value event as a struct ordered by ``(block_number, index)``, its value not yet decoded."""
+    return value_words(logs).groupBy("fund_address").agg(
+        F.max(F.struct("block_number", "index", "block_time", "word")).alias("latest")
     )
 
 
-def latest_values_from_changelog(changes: DataFrame) -> DataFrame:
+def latest_values_from_changelog(changes: DataFrame, fund_creations: DataFrame) -> DataFrame:
     """Current latest value per pool from its changelog."""
-    current = changes.groupBy("fund_address").agg(F.max("latest").alias("latest"))
-    return current.select(
-        hex_text("fund_address").alias("fund_address"),
-        F.col("latest.block_number").alias("block_number"),
-        F.col("latest.index").alias("index"),
-        F.col("latest.block_time").alias("block_time"),
-        F.col("latest.fund_value").alias("fund_value"),
+    current = of_pools(changes, successful_pools(fund_creations)).groupBy("fund_address").agg(F.max("latest").alias("latest"))
+    return decode_words(current.select("fund_address", "latest.*")).select(
+        hex_text("fund_address").alias("fund_address"), "block_number", "index", "block_time", "fund_value"
     )
 
 
 def first_seen_aggregate(txs: DataFrame, fund_creations: DataFrame) -> DataFrame:
     """Per account, its earliest pool transaction time and earliest ``(block_number, index)`` with the pool."""
-    from poolscope.operators.pools import pool_transactions
-
     pool_txs = pool_transactions(txs, successful_pools(fund_creations))
     return pool_txs.groupBy("account").agg(
         F.min("block_time").alias("first_time"),
@@ -68,7 +63,7 @@ def first_seen_aggregate(txs: DataFrame, fund_creations: DataFrame) -> DataFrame
     )
 
 
-def first_seen_from_changelog(changes: DataFrame) -> DataFrame:
+def first_seen_from_changelog(changes: DataFrame, fund_creations: DataFrame) -> DataFrame:
     """Current first-seen row per account from its changelog."""
     current = changes.groupBy("account").agg(F.min("first_time").alias("first_time"), F.min("first_tx").alias("first_tx"))
     return current.select(
@@ -79,19 +74,19 @@ def first_seen_from_changelog(changes: DataFrame) -> DataFrame:
     )
 
 
-def pool_flow_aggregate(logs: DataFrame, fund_creations: DataFrame) -> DataFrame:
-    """Per pool and UTC day, distinct deposit and withdrawal events so far.
+def pool_flow_aggregate(logs: DataFrame) -> DataFrame:
+    """Per contract and UTC day, distinct deposit and withdrawal events so far.
 
     The same aggregation as the batch report; on a stream, repeats are
     dropped by ``(block_number, index)`` in streaming state before counting,
     so a copy arriving in a later batch is not counted again.
     """
-    return pool_flow_counts(fund_creations, logs)
+    return flow_counts(logs)
 
 
-def pool_flows_from_changelog(changes: DataFrame) -> DataFrame:
+def pool_flows_from_changelog(changes: DataFrame, fund_creations: DataFrame) -> DataFrame:
     """Current counts per pool and day: the counts only grow, so the largest is the latest."""
-    current = changes.groupBy("fund_address", "day").agg(
+    current = of_pools(changes, successful_pools(fund_creations)).groupBy("fund_address", "day").agg(
         F.max("deposits").alias("deposits"), F.max("withdrawals").alias("withdrawals")
     )
     return current.select(hex_text("fund_address").alias("fund_address"), "day", "deposits", "withdrawals")

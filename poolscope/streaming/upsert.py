@@ -15,6 +15,10 @@ overwritten as whole partitions (dynamic partition overwrite); older months
 stay untouched. A batch replayed after a restart appends copies of events
 already stored, which leave every latest value, and so every result,
 unchanged; each step is therefore idempotent and nothing is double counted.
+
+The store holds the events of every contract, and pools are picked when days
+are rebuilt. After the stream, the table is carried on from its last day to the
+as-of day, and rebuilt from the first event of any pool registered since.
 """
 
 from __future__ import annotations
@@ -26,13 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolscope.operators.events import latest_per_key
-from poolscope.operators.pools import successful_pools, value_events
+from poolscope.operators.pools import decode_words, of_pools, successful_pools, value_words
 from poolscope.plans.tvl import tvl_daily_from_events
 
-EVENT_COLUMNS = ["fund_address", "block_number", "index", "block_time", "day", "kind", "raw_value", "fund_value"]
+EVENT_COLUMNS = ["fund_address", "block_number", "index", "block_time", "day", "kind", "word"]
 EVENT_SCHEMA = (
-    "fund_address binary, block_number bigint, index bigint, block_time timestamp, day date, kind string, "
-    "raw_value decimal(38,0), fund_value decimal(38,18)"
+    "fund_address binary, block_number bigint, index bigint, block_time timestamp, day date, "
+    "kind string, word binary"
 )
 TVL_SCHEMA = "date date, tvl decimal(38,18)"
 
@@ -66,28 +70,58 @@ def upsert_batch(
     as_of: dt.datetime,
 ) -> None:
     """Store one batch's value events and rebuild the TVL months it touches."""
-    events_path, closes_path, tvl_path = f"{output}/value_events", f"{output}/month_closes", f"{output}/tvl_daily"
-    events = value_events(logs, successful_pools(fund_creations)).select(*EVENT_COLUMNS)
-    events = events.withColumn("month", month_key("day")).persist()
+    events = value_words(logs).select(*EVENT_COLUMNS).withColumn("month", month_key("day")).persist()
     try:
         first_day = events.agg(F.min("day").alias("d")).first()["d"]
         if first_day is None:
             return
-        events.write.mode("append").partitionBy("month").parquet(events_path)
+        events.write.mode("append").partitionBy("month").parquet(f"{output}/value_events")
     finally:
         events.unpersist()
+    rebuild(spark, fund_creations, output, first_day, start_date, as_of)
+
 
-    from_month = first_day.year * 100 + first_day.month
-    rebuild_from = max(start_date, first_day.replace(day=1))
-    recent = spark.read.parquet(events_path).filter(F.col("month") >= from_month)
-    carry_in = _latest_before(spark, closes_path, from_month)
-    history = recent.select(*EVENT_COLUMNS).unionByName(carry_in)
+def rebuild(
+    spark: SparkSession, fund_creations: DataFrame, output: str, from_day: dt.date, start_date: dt.date, as_of: dt.datetime
+) -> None:
+    """Rebuild the TVL table from the month of ``from_day``, or of its last day if that is earlier, to ``as_of``."""
+    last_day = read_tvl_table(spark, output).agg(F.max("date").alias("d")).first()["d"]
+    from_day = min(from_day, last_day or from_day)
+    from_month = from_day.year * 100 + from_day.month
+    events = _read_or_empty(spark, f"{output}/value_events", EVENT_SCHEMA + ", month int")
+    recent = events.filter(F.col("month") >= from_month)
+    carry_in = _latest_before(spark, f"{output}/month_closes", from_month)
+    history = of_pools(recent.select(*EVENT_COLUMNS).unionByName(carry_in), successful_pools(fund_creations))
 
     closes = latest_per_key(recent, ["fund_address", "month"], ["block_number", "index"])
-    _overwrite_months(closes, closes_path)
+    _overwrite_months(closes, f"{output}/month_closes")
+
+    days = tvl_daily_from_events(spark, decode_words(history), max(start_date, from_day.replace(day=1)), as_of)
+    _overwrite_months(days.withColumn("month", month_key("date")), f"{output}/tvl_daily")
+
+
+def catch_up(spark: SparkSession, fund_creations: DataFrame, output: str, start_date: dt.date, as_of: dt.datetime) -> None:
+    """Carry the table on to ``as_of``, and add the past of pools registered since the last run."""
+    events = _read_or_empty(spark, f"{output}/value_events", EVENT_SCHEMA + ", month int")
+    new = new_pools(spark, fund_creations, output)
+    late = None if new is None else of_pools(events, successful_pools(new)).agg(F.min("day").alias("d")).first()["d"]
+    last_day = read_tvl_table(spark, output).agg(F.max("date").alias("d")).first()["d"]
+    if late or (last_day and last_day < as_of.date()):
+        rebuild(spark, fund_creations, output, late or last_day, start_date, as_of)
+    remember_pools(fund_creations, output)
+
+
+def new_pools(spark: SparkSession, fund_creations: DataFrame, output: str) -> DataFrame | None:
+    """Creation rows of pools that the last run into ``output`` didn't know; None before the first run."""
+    known = _read_or_empty(spark, f"{output}/pools", "fund_address binary")
+    if known.isEmpty():
+        return None
+    return fund_creations.join(known, fund_creations["output_0"] == known["fund_address"], "left_anti")
+
 
-    days = tvl_daily_from_events(spark, history, rebuild_from, as_of)
-    _overwrite_months(days.withColumn("month", month_key("date")), tvl_path)
+def remember_pools(fund_creations: DataFrame, output: str) -> None:
+    """Note the pools of this run for :func:`new_pools`; earlier notes stay."""
+    successful_pools(fund_creations).select("fund_address").write.mode("append").parquet(f"{output}/pools")
 
 
 def _latest_before(spark: SparkSession, closes_path: str, month: int) -> DataFrame:

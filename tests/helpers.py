@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import inspect
 import math
 
 import duckdb
@@ -13,6 +14,15 @@ from poolscope.sources.tables import SCHEMAS, TABLE_NAMES
 
 UTC = dt.timezone.utc
 
+# The UTC time at which the snapshots end.
+CLOSE = dt.datetime(2024, 7, 1)
+
+
+def run_at_close(job, spark, location):
+    """``job`` over a snapshot, as of its end if the job has a date."""
+    dated = {"as_of": CLOSE} if "as_of" in inspect.signature(job).parameters else {}
+    return job(spark, location, **dated)
+
 
 def addr(tag: int, n: int) -> bytes:
     """A 20-byte test address: a tag byte, then ``n`` big-endian."""

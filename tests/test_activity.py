@@ -10,9 +10,8 @@ import pytest
 
 from poolscope.plans import activity
 from poolscope.plans.sql import reference_sql
-from poolscope.reports import snapshot_close
 from poolscope.sources.tables import Tables
-from tests.helpers import addr, creation, duck_views, records, rows_of, table, ts, tx, value_log
+from tests.helpers import CLOSE, addr, creation, duck_views, records, rows_of, table, ts, tx, value_log
 
 A, B, C, D = addr(1, 1), addr(1, 2), addr(1, 3), addr(1, 4)
 E18 = 10**18
@@ -64,7 +63,7 @@ def test_dormant_pools_matches_reference_sql(spark, data_dir, snapshot, idle_day
     sql = reference_sql.load("dormant_pools").replace("INTERVAL 30 DAY", f"INTERVAL {idle_days} DAY")
     expected = records(duck_views(location).sql(sql).fetchall())
     t = Tables(spark, location)
-    got = activity.dormant_pools(t.fund_creations, t.chain_txs, t.event_logs, snapshot_close(spark, location), idle_days)
+    got = activity.dormant_pools(t.fund_creations, t.chain_txs, t.event_logs, CLOSE, idle_days)
     assert rows_of(got) == expected
     if idle_days == 10:
         assert expected

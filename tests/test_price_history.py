@@ -10,6 +10,7 @@ import pytest
 
 from poolscope import reports
 from poolscope.config import PEGGED_SYMBOLS, START_DATE
+from tests.helpers import CLOSE
 
 
 def _read(location: str, name: str) -> pd.DataFrame:
@@ -80,8 +81,8 @@ def _brute_force(location: str, end) -> dict:
 @pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
 def test_reserve_price_history_matches_pandas(spark, data_dir, snapshot):
     location = os.path.join(data_dir, snapshot)
-    end = reports.snapshot_close(spark, location).date()
-    got = {(r["pair"], r["date"]): r["lp_token_price"] for r in reports.reserve_price_history(spark, location).collect()}
+    end = CLOSE.date()
+    got = {(r["pair"], r["date"]): r["lp_token_price"] for r in reports.reserve_price_history(spark, location, as_of=CLOSE).collect()}
     expected = _brute_force(location, end)
     assert set(got) == set(expected)
     priced = [k for k, v in expected.items() if v is not None]

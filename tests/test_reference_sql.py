@@ -9,7 +9,7 @@ import pytest
 from poolscope import reports
 from poolscope.streaming import jobs
 from poolscope.plans.sql import reference_sql
-from tests.helpers import duck_views, records, rows_of
+from tests.helpers import CLOSE, duck_views, records, rows_of, run_at_close
 
 NAMES = reference_sql.names()
 
@@ -25,14 +25,14 @@ def test_report_matches_reference_sql(spark, snapshot, name):
     location, con = snapshot
     expected = records(con.sql(reference_sql.load(name)).fetchall())
     job = getattr(reports, name, None) or getattr(jobs, name)
-    assert rows_of(job(spark, location)) == expected
+    assert rows_of(run_at_close(job, spark, location)) == expected
 
 
 def test_reports_come_in_report_order(spark, data_dir):
     location = os.path.join(data_dir, "sf0.01")
     counts = [(r["investors_per_fund"], r["fund_address"]) for r in reports.investors_per_pool(spark, location).collect()]
     assert counts == sorted(counts) and len(counts) > 1
-    days = [r["day"] for r in reports.new_investors_daily(spark, location).collect()]
+    days = [r["day"] for r in reports.new_investors_daily(spark, location, as_of=CLOSE).collect()]
     assert days == sorted(days, reverse=True) and len(days) > 1
-    dates = [r["date"] for r in reports.tvl_daily(spark, location).collect()]
+    dates = [r["date"] for r in reports.tvl_daily(spark, location, as_of=CLOSE).collect()]
     assert dates == sorted(dates) and len(dates) > 1

@@ -174,3 +174,67 @@ def test_tvl_daily_upsert_matches_batch_after_late_events(spark, feed, tmp_path)
     assert by_day[dt.date(2024, 2, 20)] == D(10)
     assert min(by_day) == dt.date(2024, 1, 5)
     assert max(by_day) == dt.date(2024, 3, 1)
+
+
+def test_tvl_daily_upsert_leaves_no_holes_and_counts_late_pools(spark, feed, tmp_path):
+    location, add = feed
+    new = addr(1, 77)  # registered only after its event was read
+    output = str(tmp_path / "tvl")
+
+    def both(as_of):
+        got = jobs.tvl_daily_upsert(spark, location, output=output, start_date=START, as_of=as_of)
+        return rows_of(got), rows_of(reports.tvl_daily(spark, location, START, as_of))
+
+    add("event_logs", [value_log(A, 10, 0, 1 * E18, day=5), value_log(new, 11, 0, 5 * E18, day=6)])
+    got, expected = both(dt.datetime(2024, 1, 20))
+    assert got == expected
+    add("event_logs", [in_month(value_log(A, 100, 0, 3 * E18), 3, 3)])
+    got, expected = both(dt.datetime(2024, 3, 4))
+    assert got == expected and len(got) > 50
+    got, expected = both(dt.datetime(2024, 4, 2))  # no new event
+    assert got == expected
+    add("fund_creations", [creation(new)])
+    got, expected = both(dt.datetime(2024, 4, 3))
+    assert got == expected and dict(got)[dt.date(2024, 1, 6)] == D(6)
+
+
+def test_streams_count_events_from_before_a_pool_was_known(spark, feed, tmp_path):
+    location, add = feed
+    new = addr(1, 78)
+    add("event_logs", [value_log(A, 10, 0, 1 * E18), value_log(new, 11, 0, 2 * E18)])
+    add("chain_txs", [tx(U, A, 5), tx(U, new, 2), tx(V, new, 3)])
+    runs = [
+        (jobs.stream_latest_fund_values, lambda: reports.latest_fund_values(spark, location).drop("kind")),
+        (jobs.stream_pool_flows_daily, lambda: reports.pool_flows_daily(spark, location)),
+    ]
+    for k, (job, _) in enumerate(runs):
+        job(spark, location, output=str(tmp_path / str(k)))
+    jobs.stream_investor_first_seen(spark, location, output=str(tmp_path / "first"))
+    add("fund_creations", [creation(new)])
+    for k, (job, batch) in enumerate(runs):
+        assert rows_of(job(spark, location, output=str(tmp_path / str(k)))) == rows_of(batch())
+    first = jobs.stream_investor_first_seen(spark, location, output=str(tmp_path / "first"))
+    assert {r["account"]: r["first_day"].day for r in first.collect()} == {"0x" + U.hex(): 2, "0x" + V.hex(): 3}
+
+
+def test_ingest_of_an_empty_table_gives_no_rows(spark, feed, tmp_path):
+    location, add = feed
+    add("event_logs", [])
+    assert jobs.ingest_event_logs(spark, location, output=str(tmp_path / "logs")).count() == 0
+
+
+def test_a_grown_table_gets_its_new_days_and_quotes_need_no_logs(spark, feed):
+    location, add = feed
+    add("event_logs", [value_log(A, 10, 0, 1 * E18, day=5)])
+    before = reports.tvl_daily(spark, location, as_of=dt.datetime(2024, 1, 6)).count()
+    add("event_logs", [in_month(value_log(A, 100, 0, 3 * E18), 3, 3)])
+    assert reports.tvl_daily(spark, location, as_of=dt.datetime(2024, 3, 4)).count() > before + 50
+    assert reports.tvl_daily(spark, location).agg({"date": "max"}).first()[0] >= dt.date(2024, 3, 4)
+
+
+def test_decoding_writes_short_payloads_to_a_quarantine(spark, feed, tmp_path):
+    location, add = feed
+    add("event_logs", [value_log(A, 10, 0, 1 * E18), value_log(A, 11, 0, 0, data=b"\x01")])
+    got = reports.decode_value_events(spark, location, output=str(tmp_path / "values"))
+    short = spark.read.parquet(str(tmp_path / "values/value_events_quarantine"))
+    assert got.count() == 2 and [r["block_number"] for r in short.collect()] == [11]
