@@ -119,5 +119,8 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_first_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated lines; their other columns stay, and ``n_chars``, where given, follows the text."""
-    new = {"text": F.col("lines.text"), "n_chars": F.length("lines.text").cast(dict(docs.dtypes).get("n_chars", "long"))}
-    return drop_repeated_lines(docs).select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    rows = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    row = F.col("row").withField("text", F.col("lines.text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("lines.text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(row.alias("row")).select("row.*")
