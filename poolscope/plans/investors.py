@@ -17,7 +17,9 @@ from poolscope.config import APPROX_RSD, MONTH_DAYS, ONE_DAY_OFFSET, WEEK_DAYS
 from poolscope.functions.binary import hex_text
 from poolscope.functions.timecols import month_start
 from poolscope.operators.calendar import day_calendar
+from poolscope.operators.components import connected_components
 from poolscope.operators.pools import pool_transactions, successful_pools
+from poolscope.session import written
 
 
 def pool_txs(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFrame:
@@ -344,3 +346,19 @@ def pool_monthly_retention(fund_creations: DataFrame, chain_txs: DataFrame) -> D
         F.count(F.when(F.array_contains("months", F.add_months("month", -1)), 1)).alias("retained"),
     )
     return counts.select(hex_text("fund_address").alias("fund_address"), "month", "active", "new", "retained")
+
+
+def linked_investors(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFrame:
+    """Pool investors grouped by owner: those whose accounts sent native coins to one another, over any number of steps.
+
+    Columns: ``account, group_id`` (the group's lowest address) and ``group_size``.
+    """
+    investors = written(pool_transactions(chain_txs, successful_pools(fund_creations)).select("account").distinct(), "investors")
+    sent = chain_txs.filter(F.col("success") & (F.col("value") > 0)).select(F.col("from").alias("a"), F.col("to").alias("b"))
+    links = sent.filter("a <> b").distinct()
+    for end in ("a", "b"):
+        links = links.join(investors.withColumnRenamed("account", end), end, "left_semi")
+    named = connected_components(links).withColumnRenamed("node", "account")
+    groups = investors.join(named, "account", "left").select("account", F.coalesce("component", "account").alias("group"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
+    return groups.join(sizes, "group").select(hex_text("account").alias("account"), hex_text("group").alias("group_id"), "group_size")

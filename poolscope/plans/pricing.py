@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from poolscope.config import LOOKBACK_BLOCKS, PEGGED_SYMBOLS, PRICE_LAG_MINUTES, VALUE_DECIMALS
 from poolscope.functions.binary import hex_text, scaled_raw
 from poolscope.functions.timecols import as_of_minute, utc_day
-from poolscope.operators.calendar import timestamp_lit
+from poolscope.operators.calendar import forward_fill_daily, timestamp_lit
 from poolscope.operators.events import latest_per_key
 from poolscope.operators.lookup import small_side
+from poolscope.session import written
 
 
 def pricing_minute(as_of: dt.datetime) -> dt.datetime:
@@ -336,6 +337,35 @@ def pair_price_freshness(
     )
 
 
+def daily_pair_inputs(reserve_syncs: DataFrame, supply_calls: DataFrame, start_date: dt.date, end: dt.date) -> DataFrame:
+    """Reserves and supply of every pair on each day from its first sync on: the latest dated up to that day.
+
+    Columns: ``pair, date, reserves_date, reserve0, reserve1, supply``. One aggregation leaves a row per pair and
+    day with news; the latest of each input carries over these rows, and each holds until the next.
+    """
+    syncs = reserve_syncs.select(
+        F.col("contract_address").alias("pair"),
+        utc_day("evt_block_time").alias("date"),
+        F.struct("evt_block_number", "evt_index", utc_day("evt_block_time").alias("reserves_date"), "reserve0", "reserve1").alias("sync"),
+    )
+    calls = supply_calls.select(
+        F.col("contract_address").alias("pair"),
+        utc_day("call_block_time").alias("date"),
+        F.struct("call_block_number", "call_index", "output_0").alias("call"),
+    )
+    news = syncs.unionByName(calls, allowMissingColumns=True).filter(F.col("date") <= F.lit(end))
+    closes = news.groupBy("pair", "date").agg(F.max("sync").alias("sync"), F.max("call").alias("call"))
+    days = Window.partitionBy("pair").orderBy("date")
+    held = closes.select(
+        "pair", "date", F.max("sync").over(days).alias("sync"), F.max("call").over(days).alias("call"),
+        F.lead("date").over(days).alias("next_available_date"),
+    )
+    daily = forward_fill_daily(held.filter(F.col("sync").isNotNull()), start_date, end)
+    return daily.select(
+        "pair", "date", "sync.reserves_date", "sync.reserve0", "sync.reserve1", scaled_raw("call.output_0").cast("double").alias("supply")
+    )
+
+
 def reserve_price_history(
     dex_pairs: DataFrame,
     token_assets: DataFrame,
@@ -345,62 +375,84 @@ def reserve_price_history(
     start_date: dt.date,
     as_of: dt.datetime,
 ) -> DataFrame:
-    """Fair LP price of every pair at the close of each day it synced: ``pair, date, lp_token_price``.
-
-    Each input is first reduced to one close per key and day (the day's last
-    sync per pair, last supply call per pair, lowest quote of the last quoted
-    minute per symbol). Supplies and quotes then carry forward as step
-    functions: supplies by a last-non-null window per pair over its own
-    closes, quotes by exploding each symbol's closes over the calendar, at
-    most one row per listed symbol and day. An unquoted stable coin takes its
-    peg.
+    """Fair LP price of every pair at the close of each day from its first sync on.
+
+    Columns: ``pair, date, lp_token_price, reserves_date``. Reserves and supply hold until they change, and
+    ``reserves_date`` tells how old the reserves are. Quotes don't carry over: a token takes the last quote of the
+    day itself (the lowest, if several share the minute), a stable coin without one its peg, and any other has no price.
     """
     end = as_of.date()
-    tokens = pair_tokens_binary(dex_pairs, token_assets)
+    listed = small_side(listed_symbols(token_assets))
+    day_after_end = timestamp_lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
+    quotes = usd_quotes.filter(F.col("minute") < day_after_end).join(listed, "symbol", "left_semi").withColumn("date", utc_day("minute"))
+    # A top-1 per symbol and day, kept per task before the shuffle.
+    closes = latest_per_key(quotes, ["symbol", "date"], ["minute", -F.col("price")])
+    state = daily_pair_inputs(reserve_syncs, supply_calls, start_date, end).join(pair_tokens_binary(dex_pairs, token_assets), "pair")
+    for k in "01":
+        quote = closes.select(F.col("symbol").alias(f"symbol{k}"), "date", F.col("price").alias(f"quote{k}"))
+        state = state.join(quote, [f"symbol{k}", "date"], "left")
+    p0, p1 = (F.coalesce(F.col(f"quote{k}"), _peg(F.col(f"symbol{k}"))) for k in "01")
+    price = fair_price(_scaled("reserve0", "decimals0"), _scaled("reserve1", "decimals1"), p0, p1, F.col("supply"))
+    return state.select(hex_text("pair").alias("pair"), "date", price.alias("lp_token_price"), "reserves_date")
 
-    syncs = reserve_syncs.withColumn("date", utc_day("evt_block_time")).filter(F.col("date") <= F.lit(end))
-    sync_close = latest_per_key(syncs, ["contract_address", "date"], ["evt_block_number", "evt_index"]).select(
-        F.col("contract_address").alias("pair"), "date", "reserve0", "reserve1"
-    )
-    calls = supply_calls.withColumn("date", utc_day("call_block_time")).filter(F.col("date") <= F.lit(end))
-    supply_close = latest_per_key(calls, ["contract_address", "date"], ["call_block_number", "call_index"]).select(
-        F.col("contract_address").alias("pair"), "date", F.lit(None).cast("decimal(38,0)").alias("reserve0"),
-        F.lit(None).cast("decimal(38,0)").alias("reserve1"), scaled_raw("output_0").cast("double").alias("supply"),
-        F.lit(True).alias("is_supply"),
+
+def _real_price(price: Column) -> Column:
+    """Whether a price is finite and above 0."""
+    return (price > 0) & (price < F.lit(float("inf")))  # NaN counts as larger than infinity
+
+
+def lp_price_returns(history: DataFrame) -> DataFrame:
+    """Relative change of each pair's LP price since the last day on which it had one, from the price history."""
+    days = Window.partitionBy("pair").orderBy("date")
+    priced = history.filter(_real_price(F.col("lp_token_price"))).select(
+        "pair", "date", F.col("lp_token_price").alias("price"),
+        F.lag("date").over(days).alias("previous_date"), F.lag("lp_token_price").over(days).alias("previous"),
     )
-    # On each pair's timeline a day's supply close sorts before that day's
-    # reserves, and every reserves row takes the last supply close so far.
-    timeline = sync_close.select(
-        "*", F.lit(None).cast("double").alias("supply"), F.lit(False).alias("is_supply")
-    ).unionByName(supply_close)
-    w = Window.partitionBy("pair").orderBy("date", F.col("is_supply").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    with_supply = timeline.withColumn(
-        "_supply_row", F.when(F.col("is_supply"), F.struct(F.col("date"), F.col("supply")))
-    ).withColumn("_last_supply", F.last("_supply_row", ignorenulls=True).over(w))
-    reserves_daily = with_supply.filter(~F.col("is_supply")).select(
-        "pair", "date", "reserve0", "reserve1", F.col("_last_supply")["supply"].alias("supply")
+    return priced.filter(F.col("previous_date").isNotNull()).select(
+        "pair", "date", "price", "previous_date", (F.col("price") / F.col("previous") - 1).alias("change")
     )
 
-    listed = small_side(listed_symbols(token_assets))
-    day_after_end = timestamp_lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time()))
-    quotes = usd_quotes.filter(F.col("minute") < day_after_end).join(listed, "symbol", "left_semi")
-    # The day's close is its last quoted minute, the lowest price on a tie:
-    # a top-1 per symbol and day, kept per task before the shuffle.
-    quotes = quotes.withColumn("date", F.to_date("minute"))
-    quote_close = latest_per_key(quotes, ["symbol", "date"], ["minute", -F.col("price")]).select(
-        "symbol", "date", "price"
+
+def derived_token_prices(
+    token_assets: DataFrame, usd_quotes: DataFrame, dex_pairs: DataFrame, reserve_syncs: DataFrame, event_logs: DataFrame,
+    as_of: dt.datetime,
+) -> DataFrame:
+    """USD price of every listed token; one without a quote is priced by the AMM pairs it trades in.
+
+    Columns: ``token_address, symbol, price_usd, hops, via_pair``. Starting from the quoted tokens, each round prices
+    the tokens that trade against those of the round before, by the pair with the most money on the priced side.
+    There are as many rounds as the longest chain of pairs from a quoted token.
+    """
+    tokens = pair_tokens_binary(dex_pairs, token_assets).filter("token0 <> token1")
+    usable = scaled_reserves_binary(tokens, latest_reserves_binary(reserve_syncs, event_logs).filter("reserve0 > 0 and reserve1 > 0"))
+    sides = usable.filter("r0 is not null and r1 is not null").join(tokens.select("pair", "token0", "token1"), "pair")
+    trades = written(
+        sides.selectExpr("pair", "token0 as token", "r0 as amount", "token1 as other", "r1 as other_amount").union(
+            sides.selectExpr("pair", "token1", "r1", "token0", "r0")
+        ),
+        "token-trades",
+    )
+    assets = asset_list(token_assets)
+    book = price_book(usd_quotes, token_assets, as_of).filter(_real_price(F.col("exchange_rate_usd")))
+    latest = written(
+        assets.join(book, "symbol").select(
+            "token_address", F.col("exchange_rate_usd").alias("price_usd"), F.lit(0).alias("hops"), F.lit(None).cast("binary").alias("via_pair")
+        ),
+        "token-prices",
+    )
+    priced, hops = latest, 0
+    while not latest.isEmpty():
+        hops += 1
+        money = F.col("other_amount") * F.col("price_usd")
+        offers = trades.join(latest.select(F.col("token_address").alias("other"), "price_usd"), "other").join(
+            priced.select(F.col("token_address").alias("token")), "token", "left_anti"
+        )
+        best = offers.groupBy("token").agg(F.min(F.struct((-money).alias("rank"), "pair", (money / F.col("amount")).alias("price"))).alias("best"))
+        latest = written(
+            best.select(F.col("token").alias("token_address"), F.col("best.price").alias("price_usd"), F.lit(hops).alias("hops"), F.col("best.pair").alias("via_pair")),
+            "token-prices",
+        )
+        priced = priced.union(latest)
+    return assets.join(priced, "token_address", "left").select(
+        hex_text("token_address").alias("token_address"), "symbol", "price_usd", "hops", hex_text("via_pair").alias("via_pair")
     )
-    wq = Window.partitionBy("symbol").orderBy("date")
-    quote_days = quote_close.withColumn("next_date", F.lead("date").over(wq))
-    lo = F.greatest(F.col("date"), F.lit(start_date))
-    hi = F.least(F.coalesce(F.date_sub("next_date", 1), F.lit(end)), F.lit(end))
-    quote_daily = quote_days.select("symbol", "price", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("date"))
-
-    state = reserves_daily.filter(F.col("date") >= F.lit(start_date)).join(tokens, "pair")
-    q0 = quote_daily.select(F.col("symbol").alias("symbol0"), "date", F.col("price").alias("q0"))
-    q1 = quote_daily.select(F.col("symbol").alias("symbol1"), "date", F.col("price").alias("q1"))
-    state = state.join(q0, ["symbol0", "date"], "left").join(q1, ["symbol1", "date"], "left")
-    p0 = F.coalesce(F.col("q0"), _peg(F.col("symbol0")))
-    p1 = F.coalesce(F.col("q1"), _peg(F.col("symbol1")))
-    price = fair_price(_scaled("reserve0", "decimals0"), _scaled("reserve1", "decimals1"), p0, p1, F.col("supply"))
-    return state.select(hex_text("pair").alias("pair"), "date", price.alias("lp_token_price"))

@@ -179,8 +179,8 @@ def tvl_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def tvl_daily_from_events(spark: SparkSession, events: DataFrame, start_date: dt.date, as_of: dt.datetime) -> DataFrame:
-    """``date, tvl`` over the calendar from value events (binary pool address, raw values).
+def daily_totals(spark: SparkSession, events: DataFrame, start_date: dt.date, as_of: dt.datetime) -> DataFrame:
+    """``date, raw`` over the calendar from value events: the day's total in raw units, NULL if no pool has a value.
 
     Changes before ``start_date`` fold into its first day, so earlier values
     carry in. The running total is a window over calendar days only, whose
@@ -203,10 +203,15 @@ def tvl_daily_from_events(spark: SparkSession, events: DataFrame, start_date: dt
         F.sum(F.coalesce("d_pools", F.lit(0))).over(running).alias("pools"),
     )
     return totals.filter(F.col("pools") > 0).select(
-        "date", F.when(F.col("valued") > 0, scaled_raw(F.col("raw").cast("decimal(38,0)"))).alias("tvl")
+        "date", F.when(F.col("valued") > 0, F.col("raw").cast("decimal(38,0)")).alias("raw")
     )
 
 
+def tvl_daily_from_events(spark: SparkSession, events: DataFrame, start_date: dt.date, as_of: dt.datetime) -> DataFrame:
+    """``date, tvl`` over the calendar from value events (binary pool address, raw values)."""
+    return daily_totals(spark, events, start_date, as_of).select("date", scaled_raw("raw").alias("tvl"))
+
+
 def tvl_daily(
     spark: SparkSession, fund_creations: DataFrame, event_logs: DataFrame, start_date: dt.date, as_of: dt.datetime
 ) -> DataFrame:

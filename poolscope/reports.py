@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from poolscope.config import POOL_NAMESPACE, START_DATE, WEEK_DAYS
 from poolscope.functions.binary import among, hex_bytes, hex_text
-from poolscope.plans import activity, catalog, contracts, farms, investors, loading, managers, pricing, tvl
+from poolscope.plans import activity, catalog, contracts, farms, flows, investors, loading, managers, pricing, tvl
 from poolscope.session import work_dir
 from poolscope.sources.tables import Tables, load_table
 
@@ -115,6 +115,12 @@ def investors_per_pool(spark: SparkSession, location: str) -> DataFrame:
     return investors.investors_per_pool(t.fund_creations, t.chain_txs)
 
 
+def linked_investors(spark: SparkSession, location: str) -> DataFrame:
+    """Investors grouped by transfers between their accounts, to count owners rather than accounts."""
+    t = Tables(spark, location)
+    return investors.linked_investors(t.fund_creations, t.chain_txs)
+
+
 def investor_concentration(spark: SparkSession, location: str) -> DataFrame:
     """Share of each pool's transactions sent by its busiest 1% of investors."""
     t = Tables(spark, location)
@@ -464,7 +470,7 @@ def lp_price_gaps(spark: SparkSession, location: str, as_of: dt.datetime | None
 def reserve_price_history(
     spark: SparkSession, location: str, start_date: dt.date = START_DATE, as_of: dt.datetime | None = None
 ) -> DataFrame:
-    """Fair LP price of every pair at the close of each day it synced."""
+    """Fair LP price of every pair at the close of each day from its first sync on."""
     t = Tables(spark, location)
     return pricing.reserve_price_history(
         t.dex_pairs, t.token_assets, t.usd_quotes, t.supply_calls, t.reserve_syncs, start_date,
@@ -472,6 +478,21 @@ def reserve_price_history(
     )
 
 
+def lp_price_returns(
+    spark: SparkSession, location: str, start_date: dt.date = START_DATE, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Change of each pair's LP price since the last day on which it had one."""
+    return pricing.lp_price_returns(reserve_price_history(spark, location, start_date, as_of).drop("reserves_date"))
+
+
+def derived_token_prices(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """USD price of every listed token, through AMM pairs where it has no quote."""
+    t = Tables(spark, location)
+    return pricing.derived_token_prices(
+        t.token_assets, t.usd_quotes, t.dex_pairs, t.reserve_syncs, t.event_logs, as_of or utc_now()
+    )
+
+
 def load_usd_quotes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Clean minute quotes, one price per symbol and minute, written with a conflict report.
 
@@ -486,6 +507,32 @@ def load_usd_quotes(spark: SparkSession, location: str, output: str | None = Non
     return written
 
 
+# Deposits and withdrawals
+
+
+def investor_returns(spark: SparkSession, location: str) -> DataFrame:
+    """What each investor paid into a pool, took out and still holds, and the multiple earned."""
+    return flows.investor_returns(Tables(spark, location).fund_flows)
+
+
+def pool_investor_balances(spark: SparkSession, location: str) -> DataFrame:
+    """Shares an investor holds in a pool after each of their deposits and withdrawals."""
+    return flows.pool_investor_balances(Tables(spark, location).fund_flows)
+
+
+def pool_performance(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Growth of one share of each pool over a week, a month, a year and since its start."""
+    return flows.pool_performance(Tables(spark, location).fund_flows, as_of or utc_now())
+
+
+def tvl_change_sources(
+    spark: SparkSession, location: str, start_date: dt.date = START_DATE, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Each day's change of TVL, split into net deposits and the pools' own gains."""
+    t = Tables(spark, location)
+    return flows.tvl_change_sources(spark, t.fund_creations, t.event_logs, t.fund_flows, start_date, as_of or utc_now())
+
+
 # Farms
 
 

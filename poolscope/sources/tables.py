@@ -42,6 +42,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("topic4", _B), ("data", _B), ("block_number", _L), ("block_time", _TS), ("index", _L),
         ("tx_index", _L), ("ingested_at", _TS),
     ),
+    # Decoded deposits and withdrawals of pools.
+    "fund_flows": _schema(
+        ("contract_address", _B), ("investor", _B), ("is_deposit", _BOOL), ("value", _RAW), ("shares", _RAW),
+        ("evt_tx_hash", _B), ("evt_index", _L), ("evt_block_number", _L), ("evt_block_time", _TS),
+    ),
     # Decoded-contract registry.
     "contract_catalog": _schema(
         ("namespace", _S), ("name", _S), ("address", _B), ("base", _BOOL), ("dynamic", _BOOL),

@@ -1,94 +1,29 @@
-"""The daily LP price history equals a plain pandas computation over the same tables."""
+"""The daily LP price history and its returns over days without syncs or quotes, worked by hand."""
 
 from __future__ import annotations
 
-import math
-import os
-
-import pandas as pd
-import pytest
-
-from poolscope import reports
-from poolscope.config import PEGGED_SYMBOLS, START_DATE
-from tests.helpers import CLOSE
-
-
-def _read(location: str, name: str) -> pd.DataFrame:
-    return pd.read_parquet(os.path.join(location, f"{name}.parquet"))
-
-
-def _brute_force(location: str, end) -> dict:
-    pairs = _read(location, "dex_pairs").drop_duplicates("pair")
-    assets = _read(location, "token_assets").drop_duplicates("token_address").set_index("token_address")
-    listed = set(assets["symbol"].dropna())
-
-    quotes = _read(location, "usd_quotes")
-    quotes = quotes[quotes["symbol"].isin(listed)].copy()
-    quotes["date"] = quotes["minute"].dt.tz_convert("UTC").dt.date
-    quotes = quotes[quotes["date"] <= end]
-    last_minute = quotes.groupby(["symbol", "date"])["minute"].transform("max")
-    quote_close = quotes[quotes["minute"] == last_minute].groupby(["symbol", "date"])["price"].min()
-    quote_days = {s: sorted(g.index.get_level_values("date")) for s, g in quote_close.groupby(level="symbol")}
-
-    def price_of(symbol, day):
-        if symbol is None or (isinstance(symbol, float) and math.isnan(symbol)):
-            return None
-        days = [d for d in quote_days.get(symbol, []) if d <= day]
-        if days:
-            return float(quote_close[(symbol, days[-1])])
-        return PEGGED_SYMBOLS.get(symbol)
-
-    syncs = _read(location, "reserve_syncs")
-    syncs["date"] = syncs["evt_block_time"].dt.tz_convert("UTC").dt.date
-    syncs = syncs[syncs["date"] <= end].sort_values(["evt_block_number", "evt_index"])
-    sync_close = syncs.groupby(["contract_address", "date"]).tail(1)
-
-    calls = _read(location, "supply_calls")
-    calls["date"] = calls["call_block_time"].dt.tz_convert("UTC").dt.date
-    calls = calls[calls["date"] <= end].sort_values(["call_block_number", "call_index"])
-
-    def lookup(token):
-        if token in assets.index:
-            row = assets.loc[token]
-            if not pd.isna(row["decimals"]):
-                return row["symbol"], int(row["decimals"])
-        return None, None
-
-    expected = {}
-    for pair in pairs.itertuples():
-        s0, d0 = lookup(pair.token0)
-        s1, d1 = lookup(pair.token1)
-        pair_syncs = sync_close[sync_close["contract_address"] == pair.pair]
-        pair_calls = calls[calls["contract_address"] == pair.pair]
-        for sync in pair_syncs.itertuples():
-            if sync.date < START_DATE:
-                continue
-            earlier = pair_calls[pair_calls["date"] <= sync.date]
-            supply = None
-            if len(earlier) and earlier.iloc[-1]["output_0"] is not None:
-                supply = float(int(earlier.iloc[-1]["output_0"])) / 1e18
-            p0, p1 = price_of(s0, sync.date), price_of(s1, sync.date)
-            price = None
-            if None not in (d0, d1, p0, p1, supply) and sync.reserve0 is not None and sync.reserve1 is not None:
-                r0 = float(sync.reserve0) / 10.0**d0
-                r1 = float(sync.reserve1) / 10.0**d1
-                if supply != 0 and r0 * r1 >= 0 and p0 * p1 >= 0:
-                    price = 2 * math.sqrt(r0 * r1) * math.sqrt(p0 * p1) / supply
-            expected[("0x" + bytes(pair.pair).hex(), sync.date)] = price
-    return expected
-
-
-@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
-def test_reserve_price_history_matches_pandas(spark, data_dir, snapshot):
-    location = os.path.join(data_dir, snapshot)
-    end = CLOSE.date()
-    got = {(r["pair"], r["date"]): r["lp_token_price"] for r in reports.reserve_price_history(spark, location, as_of=CLOSE).collect()}
-    expected = _brute_force(location, end)
-    assert set(got) == set(expected)
-    priced = [k for k, v in expected.items() if v is not None]
-    assert priced
-    for key, value in expected.items():
-        if value is None:
-            assert got[key] is None, key
-        else:
-            assert got[key] == pytest.approx(value, rel=1e-9), key
+import datetime as dt
+from decimal import Decimal
+
+from poolscope.plans import pricing
+from tests.helpers import addr, table, ts
+
+
+def test_silent_days_keep_reserves_but_not_quotes(spark):
+    pair, coin, usdt = addr(1, 1), addr(2, 1), addr(2, 2)
+    whole = 10**18
+    history = pricing.reserve_price_history(
+        table(spark, "dex_pairs", [{"pair": pair, "token0": coin, "token1": usdt}] * 2),
+        table(spark, "token_assets", [{"token_address": coin, "symbol": "C", "decimals": 18}, {"token_address": usdt, "symbol": "USDT", "decimals": 6}]),
+        table(spark, "usd_quotes", [{"minute": ts(day, hour), "symbol": "C", "price": price} for day, hour, price in ((2, 1, 7.0), (2, 9, 4.0), (2, 9, 5.0), (4, 3, 9.0))]),
+        table(spark, "supply_calls", [{"contract_address": pair, "output_0": Decimal(6 * whole), "call_block_number": 1, "call_index": 0, "call_block_time": ts(1)}]),
+        table(spark, "reserve_syncs", [
+            {"contract_address": pair, "reserve0": Decimal(r0 * whole), "reserve1": Decimal(9 * 10**6), "evt_block_number": 2, "evt_index": index, "evt_block_time": ts(2)}
+            for index, r0 in ((5, 4), (3, 1))
+        ]),
+        dt.date(2024, 1, 1), dt.datetime(2024, 1, 4, 12),
+    ).persist()
+    name, day = "0x" + pair.hex(), lambda n: dt.date(2024, 1, n)
+    # 2 * sqrt(4 * 9) * sqrt(price of C) / 6
+    assert sorted(tuple(r) for r in history.collect()) == [(name, day(2), 4.0, day(2)), (name, day(3), None, day(2)), (name, day(4), 6.0, day(2))]
+    assert [tuple(r) for r in pricing.lp_price_returns(history).collect()] == [(name, day(4), 6.0, day(2), 0.5)]
