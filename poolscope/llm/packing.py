@@ -23,7 +23,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from poolscope.llm.text import flatten, load, steps, written
+from poolscope.llm.text import flatten, load, steps
+from poolscope.session import written
 
 SEQUENCE = 1024
 END_OF_TEXT = 2

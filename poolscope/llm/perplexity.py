@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.llm.text import fold, hashes, load, mix, steps, words, written
+from poolscope.llm.text import fold, hashes, load, mix, steps, words
+from poolscope.session import written
 
 # Probes for each level, and filter bits for each stored level; half of the bits end up set.
 PROBES = 3

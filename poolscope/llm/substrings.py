@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from poolscope.llm.text import load, mix, steps, written
+from poolscope.llm.text import load, mix, steps
+from poolscope.session import written
 
 # Length in bytes from which a repeated string is removed, and half of it.
 LENGTH = 100

@@ -11,8 +11,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.session import work_dir
-
 # Text bytes that one vectorised step works on; a longer text is a step of its own.
 STEP_BYTES = 4 << 20
 
@@ -77,10 +75,3 @@ def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = (a * np.uint64(0x9E3779B97F4A7C15)) ^ (b + np.uint64(0xC2B2AE3D27D4EB4F) + (a >> np.uint64(29)))
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder in the cluster's shared checkpoint folder and read back, which cuts its lineage."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

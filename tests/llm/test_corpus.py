@@ -16,7 +16,8 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from poolscope.llm import benchmarks, components, language, lines, packing, perplexity, quality, secrets, simhash, substrings, toxicity
+from poolscope.llm import benchmarks, language, lines, packing, perplexity, quality, secrets, simhash, substrings, toxicity
+from poolscope.operators.components import connected_components
 
 RNG = random.Random(7)
 VOCABULARY = ["".join(RNG.choice("abcdefghij") for _ in range(RNG.randint(2, 7))) for _ in range(300)]
@@ -95,7 +96,7 @@ def test_vantage_tree_brings_every_close_pair_together():
 
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3)]
-    got = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 0 for k in range(1, 31)} | {k: 100 for k in range(101, 140)}
 
 
