@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.llm import benchmarks, language, lines, packing, simhash
-from poolscope.llm.text import load, written
+from poolscope.llm.text import load
+from poolscope.session import written
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
