@@ -6,7 +6,8 @@ a document need no shuffle. Spark groups positions by name at half the wanted le
 
 At half the length only anchors are grouped: every string of the full length has one, the half string in it with the
 smallest name, which is the same in each copy. The strings with a common anchor are one segment. Equal segments are
-settled as a whole; only the first of each kind, where its surroundings differ from those of another, is looked at string by string.
+settled as a whole; only the first of each kind, where its surroundings differ from those of another, is split into
+blocks of a few strings. Those are settled in the same way, and what is still open is looked at string by string.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from poolscope.llm.text import load, mix, steps
-from poolscope.session import written
+from poolscope.session import release_shuffles, written
 
 # Length in bytes from which a repeated string is removed, and half of it.
 LENGTH = 100
 HALF = LENGTH // 2
 
+# Strings in a block of a segment.
+BLOCK = 8
+
 # Text bytes named together, and bits of the broadcast filters. A fuller filter lets more rows pass, never fewer.
 NAMED_BYTES = 2 << 20
 FILTER_BITS = 1 << 27
@@ -52,6 +56,12 @@ def smallest(values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
+def covered(names: np.ndarray, start: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """The name of all that the strings from ``start`` to ``last`` cover, and of where the anchor is in it."""
+    shape = ((last - start) * LENGTH + anchor - start).astype(np.uint64)
+    return mix(mix(names[start], names[start + HALF]), mix(names[last + HALF], shape))
+
+
 @dataclass
 class Segments:
     """Runs of neighbouring strings with the same anchor: row and position of the first, position of the last."""
@@ -63,13 +73,14 @@ class Segments:
     kind: np.ndarray  # name of all that the strings cover
     names: np.ndarray  # names of half strings in all texts, one after the other
     offset: np.ndarray  # where the text of each segment begins among them
+    centre: np.ndarray  # position of the anchor
 
     @classmethod
     def of(cls, texts: list[bytes]) -> Segments:
         data = np.frombuffer(b"".join(texts), np.uint8)
         if len(data) < LENGTH:
             none = np.zeros(0, np.int64)
-            return cls(none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(np.uint64), none)
+            return cls(none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(np.uint64), none, none)
         size = np.fromiter(map(len, texts), np.int64, len(texts))
         ends = np.cumsum(size)
         names = half_names(data)
@@ -83,11 +94,25 @@ class Segments:
         first = np.flatnonzero(np.diff(at[strings], prepend=~at[:1]) != 0)
         start, last = strings[first], strings[np.append(first[1:], len(strings)) - 1] if len(first) else strings
         anchor = at[start].astype(np.int64)
-        shape = ((last - start) * LENGTH + anchor - start).astype(np.uint64)
-        kind = mix(mix(names[start], names[start + HALF]), mix(names[last + HALF], shape))
+        kind = covered(names, start, last, anchor)
         row = np.searchsorted(ends, start, side="right")
         offset = (ends - size)[row]
-        return cls(row, start - offset, last - offset, names[anchor], kind, names, offset)
+        return cls(row, start - offset, last - offset, names[anchor], kind, names, offset, anchor - offset)
+
+    def blocks(self, chosen: np.ndarray) -> Segments:
+        """The chosen segments in blocks of ``BLOCK`` strings, cut at fixed distances from the anchor.
+
+        The anchor of a block is what all of its strings have in common, so blocks with different ones share no string.
+        """
+        near, far = ((self.centre - x)[chosen] // BLOCK for x in (self.last, self.start))
+        n = far - near + 1
+        step = np.repeat(near - np.cumsum(n) + n, n) + np.arange(n.sum())
+        row, offset, centre = (np.repeat(x[chosen], n) for x in (self.row, self.offset, self.centre))
+        end = centre - step * BLOCK  # the block's last string, unless the segment ends before
+        start, last = np.maximum(end - BLOCK + 1, np.repeat(self.start[chosen], n)), np.minimum(end, np.repeat(self.last[chosen], n))
+        at = end + offset
+        common = mix(mix(self.names[at], self.names[at + HALF - BLOCK + 1]), step.astype(np.uint64))
+        return Segments(row, start, last, common, covered(self.names, start + offset, last + offset, centre + offset), self.names, offset, centre)
 
     def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(row, position, name) of every string of the chosen segments."""
@@ -116,8 +141,35 @@ def place_of(doc_id: np.ndarray | Column, start: np.ndarray | Column) -> np.ndar
     return doc_id % (1 << 31) * 1_000_003 + start
 
 
+def settle(parts: DataFrame) -> tuple[DataFrame, tuple[np.ndarray, np.ndarray]]:
+    """Ranges of ``parts`` (anchor, kind, doc_id, start, last) that repeat an earlier part as a whole, and filters for the open ones.
+
+    A part is open if it is the first of its kind and its anchor has other kinds, with which it may share some strings.
+    The filters hold such anchors and the places of first parts.
+    """
+    kinds = written(parts.groupBy("anchor", "kind").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")), "part-kinds")
+    again = parts.drop("anchor").join(kinds.where("n > 1").select("kind", "first"), "kind").where(F.struct("doc_id", "start") > F.col("first"))
+    ranges = written(again.select("doc_id", "start", (F.col("last") + LENGTH).alias("end")), "repeated-parts")
+    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("at"))
+    firsts = kinds.select(F.pmod(place_of(F.col("first.doc_id"), F.col("first.start")), F.lit(FILTER_BITS)).alias("at"))
+    return ranges, (bit_filter(differing), bit_filter(firsts))
+
+
+def still_open(parts: Segments, ids: np.ndarray, filters: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    return held(filters[0], parts.anchor) & held(filters[1], place_of(ids[parts.row], parts.start))
+
+
+def part_rows(parts: Segments, ids: np.ndarray, keep: np.ndarray | slice = slice(None)) -> pa.RecordBatch:
+    columns = parts.anchor.view(np.int64), parts.kind.view(np.int64), ids[parts.row], parts.start, parts.last
+    return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["anchor", "kind", "doc_id", "start", "last"])
+
+
 def repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of byte ranges that are made of strings of ``LENGTH`` bytes which also start earlier."""
+    """(doc_id, start, end) of byte ranges that are made of strings of ``LENGTH`` bytes which also start earlier.
+
+    Each step names the texts anew rather than store names, of which there are many; naming is cheap.
+    """
+    spark, part = docs.sparkSession, "anchor long, kind long, doc_id long, start long, last long"
 
     def each(rows_of: Callable[[np.ndarray, Segments], pa.RecordBatch], schema: str) -> DataFrame:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,34 +182,38 @@ def repeats(docs: DataFrame) -> DataFrame:
         name, n = np.unique((found.anchor >> np.uint64(32)).astype(np.uint32), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(name.view(np.int32)), pa.array(n > 1)], ["anchor", "twice"])
 
-    spark = docs.sparkSession
-    twice = each(anchors, "anchor int, twice boolean").groupBy("anchor").agg(F.max("twice").alias("twice"), F.count("*").alias("n")).where("twice or n > 1")
-    shared = spark.sparkContext.broadcast(bit_filter(twice.select(F.pmod(F.col("anchor").cast("long"), F.lit(FILTER_BITS)).alias("at"))))
+    def shared_anchors() -> np.ndarray:
+        twice = each(anchors, "anchor int, twice boolean").groupBy("anchor").agg(F.max("twice").alias("twice"), F.count("*").alias("n")).where("twice or n > 1")
+        return bit_filter(twice.select(F.pmod(F.col("anchor").cast("long"), F.lit(FILTER_BITS)).alias("at")))
 
-    def candidates(ids: np.ndarray, found: Segments) -> pa.RecordBatch:
-        keep = held(shared.value, found.anchor >> np.uint64(32))
-        columns = found.anchor.view(np.int64), found.kind.view(np.int64), ids[found.row], found.start, found.last
-        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["anchor", "kind", "doc_id", "start", "last"])
+    shared = spark.sparkContext.broadcast(shared_anchors())
+    release_shuffles(spark)
+    segments = written(each(lambda ids, found: part_rows(found, ids, held(shared.value, found.anchor >> np.uint64(32))), part), "segments")
+    whole, filters = settle(segments)
+    open_segments = spark.sparkContext.broadcast(filters)
+    release_shuffles(spark)
 
-    segments = written(each(candidates, "anchor long, kind long, doc_id long, start long, last long"), "segments")
-    kinds = written(segments.groupBy("anchor", "kind").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")), "segment-kinds")
-    again = segments.drop("anchor").join(kinds.where("n > 1").select("kind", "first"), "kind").where(F.struct("doc_id", "start") > F.col("first"))
+    def split(ids: np.ndarray, found: Segments) -> Segments:
+        return found.blocks(still_open(found, ids, open_segments.value))
 
-    # The first segment of a kind may still share some of its strings with other kinds around the same anchor.
-    differing = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select(F.pmod("anchor", F.lit(FILTER_BITS)).alias("at"))
-    firsts = kinds.select(F.pmod(place_of(F.col("first.doc_id"), F.col("first.start")), F.lit(FILTER_BITS)).alias("at"))
-    open_ = spark.sparkContext.broadcast((bit_filter(differing), bit_filter(firsts)))
+    blocks, filters = settle(written(each(lambda ids, found: part_rows(split(ids, found), ids), part), "segment-blocks"))
+    open_blocks = spark.sparkContext.broadcast(filters)
+    release_shuffles(spark)
 
     def strings(ids: np.ndarray, found: Segments) -> pa.RecordBatch:
-        around, first = open_.value
-        row, at, name = found.strings(held(around, found.anchor) & held(first, place_of(ids[found.row], found.start)))
+        parts = split(ids, found)
+        row, at, name = parts.strings(still_open(parts, ids, open_blocks.value))
         return pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(ids[row]), pa.array(at)], ["name", "doc_id", "start"])
 
-    # Named anew for the join rather than stored: there are many strings, and naming them is cheap.
-    single = each(strings, "name long, doc_id long, start long")
-    earliest = single.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = single.join(earliest, "name").where(F.struct("doc_id", "start") > F.col("first"))
-    return again.select("doc_id", "start", (F.col("last") + LENGTH).alias("end")).union(later.select("doc_id", "start", F.col("start") + LENGTH))
+    def later() -> DataFrame:
+        single = each(strings, "name long, doc_id long, start long")
+        earliest = single.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        found = single.join(earliest, "name").where(F.struct("doc_id", "start") > F.col("first"))
+        return written(found.select("doc_id", "start", (F.col("start") + LENGTH).alias("end")), "repeated-strings")
+
+    found = whole.union(blocks).union(later())
+    release_shuffles(spark)
+    return found
 
 
 def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
