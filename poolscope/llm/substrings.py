@@ -31,8 +31,8 @@ HALF = LENGTH // 2
 # Strings in a block of a segment.
 BLOCK = 8
 
-# Text bytes named together, and bits of the broadcast filters. A fuller filter lets more rows pass, never fewer.
-NAMED_BYTES = 2 << 20
+# Text bytes named together, few enough that the names stay in the processor's cache, and bits of the broadcast filters. A fuller filter lets more rows pass, never fewer.
+NAMED_BYTES = 256 << 10
 FILTER_BITS = 1 << 27
 
 
