@@ -74,25 +74,26 @@ def _in_calendar(txs: DataFrame, start_date: dt.date, end: dt.date) -> DataFrame
     return txs.filter((F.col("day") >= F.lit(start_date)) & (F.col("day") <= F.lit(end)))
 
 
-def idle_days(spark: SparkSession, txs: DataFrame, start_date: dt.date, end: dt.date) -> DataFrame:
-    """Calendar days without any pool transaction. Both sides have at most one row per day."""
-    active = _in_calendar(txs, start_date, end).select("day").distinct()
-    return day_calendar(spark, start_date, end).join(active, "day", "left_anti")
-
-
 def calendar_activity(
     spark: SparkSession, fund_creations: DataFrame, chain_txs: DataFrame, start_date: dt.date, as_of: dt.datetime
 ) -> DataFrame:
     """Each calendar day with its active accounts; an idle day appears once with a NULL account.
 
-    Built as the in-calendar activity plus the anti-joined idle days, rather
-    than an outer join from the calendar, so busy days do not skew one task.
+    Every transaction counts for its account and, in a second row, for its
+    day; the calendar adds a row without activity for each day. One
+    aggregation, which combines before its shuffle, then gives the distinct
+    accounts and the days that nobody used.
     """
     end = as_of.date()
-    txs = pool_txs(fund_creations, chain_txs)
-    active = _in_calendar(txs, start_date, end).select("day", hex_text("account").alias("account")).distinct()
-    idle = idle_days(spark, txs, start_date, end).select("day", F.lit(None).cast("string").alias("account"))
-    return active.unionByName(idle)
+    txs = _in_calendar(pool_txs(fund_creations, chain_txs), start_date, end)
+    for_account = F.struct("account", F.lit(False).alias("whole_day"), F.lit(True).alias("active"))
+    for_day = F.struct(F.lit(None).cast("binary").alias("account"), F.lit(True).alias("whole_day"), F.lit(True).alias("active"))
+    used = txs.select("day", F.inline(F.array(for_account, for_day)))
+    calendar = day_calendar(spark, start_date, end).select(
+        "day", F.lit(None).cast("binary").alias("account"), F.lit(True).alias("whole_day"), F.lit(False).alias("active")
+    )
+    found = used.unionByName(calendar).groupBy("day", "account", "whole_day").agg(F.max("active").alias("active"))
+    return found.filter(~F.col("whole_day") | ~F.col("active")).select("day", hex_text("account").alias("account"))
 
 
 def first_seen_binary(txs: DataFrame, start_date: dt.date, end: dt.date) -> DataFrame:

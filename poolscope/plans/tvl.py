@@ -20,6 +20,7 @@ from poolscope.operators.calendar import day_calendar, forward_fill_daily
 from poolscope.operators.events import latest_per_key, select_events
 from poolscope.operators.lookup import small_side
 from poolscope.operators.pools import of_pools, pool_managers, successful_pools, value_events
+from poolscope.session import written
 
 _ORDER = ["block_number", "index"]
 
@@ -262,9 +263,11 @@ def fund_value_quantiles(
     finds each quantile as a double in one pass; only those few doubles reach
     the driver. The answer is then the smallest exact fund value at or above
     each, found in a second pass, so every result is a member of the set.
+    Both passes read the written latest values, one row per pool, so the logs
+    are decoded once.
     """
     latest = latest_values(pool_value_events(fund_creations, event_logs)).filter(F.col("fund_value").isNotNull())
-    values = latest.select("fund_value", F.col("fund_value").cast("double").alias("x"))
+    values = written(latest.select("fund_value", F.col("fund_value").cast("double").alias("x")), "latest-values")
     cuts = values.agg(F.percentile_approx("x", list(probabilities), accuracy).alias("p")).first()["p"] or []
     picks = [
         F.min(F.when(F.col("x") >= F.lit(cut), F.col("fund_value"))).alias(f"v{i}") for i, cut in enumerate(cuts)

@@ -13,6 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from poolscope.session import apply_settings
+
 _B, _S, _L, _I = T.BinaryType(), T.StringType(), T.LongType(), T.IntegerType()
 _BOOL, _TS, _D = T.BooleanType(), T.TimestampType(), T.DoubleType()
 _RAW = T.DecimalType(38, 0)
@@ -79,6 +81,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Bytes of new files that one micro-batch reads, so a backfill is cut into several.
+MAX_BATCH_BYTES = 1 << 40
+
 
 def table_path(location: str, name: str) -> str:
     """Path of table ``name`` under ``location``: ``<location>/<name>.parquet``."""
@@ -86,7 +91,8 @@ def table_path(location: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Typed batch scan of one chain table."""
+    """Typed batch scan of one chain table, after applying the settings that every job relies on."""
+    apply_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(location, name))
 
 
@@ -95,11 +101,17 @@ def stream_table(spark: SparkSession, name: str, location: str, max_files_per_tr
 
     ``location`` may hold the table as a single ``<name>.parquet`` file or as a
     folder ``<name>.parquet/`` of files that arrive over time; each new file is
-    picked up once and progress is kept in the stream's checkpoint.
+    picked up once and progress is kept in the stream's checkpoint. A batch
+    takes at most ``max_files_per_trigger`` files, or ``MAX_BATCH_BYTES`` of
+    them, and the next one goes on from there. The settings that every job
+    relies on are applied first.
     """
+    apply_settings(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
     path = table_path(location, name)
     if _is_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)

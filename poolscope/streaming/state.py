@@ -1,9 +1,8 @@
 """Streaming state over pools: latest fund values, first-seen investors and daily flows.
 
-Each job is a streaming aggregation whose state lives in the checkpoint.
-Every micro-batch appends the keys it changed, with their new aggregate, to
-a changelog table; the current table is the changelog reduced by the same
-aggregate. Events are kept for every contract that emits them and cut to the
+Each job is a streaming aggregation whose state lives in the checkpoint. The
+current table is read from that state, so its cost follows the number of keys
+and not the stream's age. Events are kept for every contract that emits them and cut to the
 pools when the result is read, so a pool counts in full from its registration
 on, however late that is known. Because the aggregates are maxima or minima of monotone values,
 rereading a batch after a restart cannot change the result, and late or
@@ -14,31 +13,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from poolscope.functions.binary import hex_text
 from poolscope.operators.pools import decode_words, of_pools, pool_transactions, successful_pools, value_words
 from poolscope.plans.tvl import flow_counts
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
-
-    return write
-
-
-def run_update_stream(aggregated: DataFrame, changelog: str, checkpoint: str, available_now: bool = True):
-    """Start an update-mode stream that appends changed aggregates to ``changelog``."""
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(_changelog_writer(changelog))
-        .option("checkpointLocation", checkpoint)
-    )
+def run_update_stream(aggregated: DataFrame, checkpoint: str, available_now: bool = True):
+    """Start a stream that keeps ``aggregated`` current in its state; :func:`current` reads it."""
+    writer = aggregated.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def current(spark: SparkSession, aggregated: DataFrame, checkpoint: str) -> DataFrame:
+    """The aggregates after the last finished batch, one row per key; none before the first batch.
+
+    ``aggregated`` is the streaming aggregation: its keys first, then maxima,
+    minima or counts, which the state holds as they are.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint).filter("operatorName = 'stateStoreSave'").collect()
+    if not operators:
+        return spark.createDataFrame([], aggregated.schema)
+    state = spark.read.format("statestore").option("operatorId", operators[0]["operatorId"]).load(checkpoint)
+    n_keys = len(state.schema["key"].dataType)
+    keys, values = (StructType(fields) for fields in (aggregated.schema.fields[:n_keys], aggregated.schema.fields[n_keys:]))
+    return state.select(F.col("key").cast(keys).alias("key"), F.col("value").cast(values).alias("value")).select("key.*", "value.*")
+
+
 def latest_value_aggregate(logs: DataFrame) -> DataFrame:
     """Per contract, the latest value event as a struct ordered by ``(block_number, index)``, its value not yet decoded."""
     return value_words(logs).groupBy("fund_address").agg(
@@ -46,10 +50,10 @@ def latest_value_aggregate(logs: DataFrame) -> DataFrame:
     )
 
 
-def latest_values_from_changelog(changes: DataFrame, fund_creations: DataFrame) -> DataFrame:
-    """Current latest value per pool from its changelog."""
-    current = of_pools(changes, successful_pools(fund_creations)).groupBy("fund_address").agg(F.max("latest").alias("latest"))
-    return decode_words(current.select("fund_address", "latest.*")).select(
+def pools_latest_values(latest: DataFrame, fund_creations: DataFrame) -> DataFrame:
+    """Decoded latest value of each pool."""
+    of_each_pool = of_pools(latest, successful_pools(fund_creations))
+    return decode_words(of_each_pool.select("fund_address", "latest.*")).select(
         hex_text("fund_address").alias("fund_address"), "block_number", "index", "block_time", "fund_value"
     )
 
@@ -63,10 +67,10 @@ def first_seen_aggregate(txs: DataFrame, fund_creations: DataFrame) -> DataFrame
     )
 
 
-def first_seen_from_changelog(changes: DataFrame, fund_creations: DataFrame) -> DataFrame:
-    """Current first-seen row per account from its changelog."""
-    current = changes.groupBy("account").agg(F.min("first_time").alias("first_time"), F.min("first_tx").alias("first_tx"))
-    return current.select(
+def earliest_of(found: DataFrame) -> DataFrame:
+    """First-seen row per account from partial aggregates, of which an account may have several."""
+    earliest = found.groupBy("account").agg(F.min("first_time").alias("first_time"), F.min("first_tx").alias("first_tx"))
+    return earliest.select(
         hex_text("account").alias("account"),
         "first_time",
         F.to_date("first_time").alias("first_day"),
@@ -84,15 +88,8 @@ def pool_flow_aggregate(logs: DataFrame) -> DataFrame:
     return flow_counts(logs)
 
 
-def pool_flows_from_changelog(changes: DataFrame, fund_creations: DataFrame) -> DataFrame:
-    """Current counts per pool and day: the counts only grow, so the largest is the latest."""
-    current = of_pools(changes, successful_pools(fund_creations)).groupBy("fund_address", "day").agg(
-        F.max("deposits").alias("deposits"), F.max("withdrawals").alias("withdrawals")
+def pools_flows(flows: DataFrame, fund_creations: DataFrame) -> DataFrame:
+    """Counts per pool and day."""
+    return of_pools(flows, successful_pools(fund_creations)).select(
+        hex_text("fund_address").alias("fund_address"), "day", "deposits", "withdrawals"
     )
-    return current.select(hex_text("fund_address").alias("fund_address"), "day", "deposits", "withdrawals")
-
-
-def init_changelog(spark: SparkSession, aggregated: DataFrame, path: str) -> None:
-    """Create the changelog table (empty, with the aggregate's schema plus ``batch_id``) if it is new."""
-    schema = aggregated.schema.add("batch_id", "long")
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)

@@ -28,6 +28,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from poolscope.operators.events import latest_per_key
 from poolscope.operators.pools import decode_words, of_pools, successful_pools, value_words
@@ -41,7 +42,7 @@ EVENT_SCHEMA = (
 TVL_SCHEMA = "date date, tvl decimal(38,18)"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with ``schema`` if nothing is written yet."""
     try:
         return spark.read.parquet(path)
@@ -88,7 +89,7 @@ def rebuild(
     last_day = read_tvl_table(spark, output).agg(F.max("date").alias("d")).first()["d"]
     from_day = min(from_day, last_day or from_day)
     from_month = from_day.year * 100 + from_day.month
-    events = _read_or_empty(spark, f"{output}/value_events", EVENT_SCHEMA + ", month int")
+    events = read_or_empty(spark, f"{output}/value_events", EVENT_SCHEMA + ", month int")
     recent = events.filter(F.col("month") >= from_month)
     carry_in = _latest_before(spark, f"{output}/month_closes", from_month)
     history = of_pools(recent.select(*EVENT_COLUMNS).unionByName(carry_in), successful_pools(fund_creations))
@@ -102,7 +103,7 @@ def rebuild(
 
 def catch_up(spark: SparkSession, fund_creations: DataFrame, output: str, start_date: dt.date, as_of: dt.datetime) -> None:
     """Carry the table on to ``as_of``, and add the past of pools registered since the last run."""
-    events = _read_or_empty(spark, f"{output}/value_events", EVENT_SCHEMA + ", month int")
+    events = read_or_empty(spark, f"{output}/value_events", EVENT_SCHEMA + ", month int")
     new = new_pools(spark, fund_creations, output)
     late = None if new is None else of_pools(events, successful_pools(new)).agg(F.min("day").alias("d")).first()["d"]
     last_day = read_tvl_table(spark, output).agg(F.max("date").alias("d")).first()["d"]
@@ -113,7 +114,7 @@ def catch_up(spark: SparkSession, fund_creations: DataFrame, output: str, start_
 
 def new_pools(spark: SparkSession, fund_creations: DataFrame, output: str) -> DataFrame | None:
     """Creation rows of pools that the last run into ``output`` didn't know; None before the first run."""
-    known = _read_or_empty(spark, f"{output}/pools", "fund_address binary")
+    known = read_or_empty(spark, f"{output}/pools", "fund_address binary")
     if known.isEmpty():
         return None
     return fund_creations.join(known, fund_creations["output_0"] == known["fund_address"], "left_anti")
@@ -126,7 +127,7 @@ def remember_pools(fund_creations: DataFrame, output: str) -> None:
 
 def _latest_before(spark: SparkSession, closes_path: str, month: int) -> DataFrame:
     """Each pool's last stored event before ``month``, from the month-close table."""
-    closes = _read_or_empty(spark, closes_path, EVENT_SCHEMA + ", month int")
+    closes = read_or_empty(spark, closes_path, EVENT_SCHEMA + ", month int")
     earlier = closes.filter(F.col("month") < month)
     return latest_per_key(earlier, ["fund_address"], ["block_number", "index"]).select(*EVENT_COLUMNS)
 
@@ -153,4 +154,4 @@ def run_upsert_stream(
 
 def read_tvl_table(spark: SparkSession, output: str) -> DataFrame:
     """The maintained daily TVL table: ``date, tvl`` (empty before the first value event)."""
-    return _read_or_empty(spark, f"{output}/tvl_daily", TVL_SCHEMA + ", month int").select("date", "tvl")
+    return read_or_empty(spark, f"{output}/tvl_daily", TVL_SCHEMA + ", month int").select("date", "tvl")

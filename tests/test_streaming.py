@@ -223,6 +223,36 @@ def test_ingest_of_an_empty_table_gives_no_rows(spark, feed, tmp_path):
     assert jobs.ingest_event_logs(spark, location, output=str(tmp_path / "logs")).count() == 0
 
 
+def test_ingest_keeps_no_state_and_accepts_batches_of_copies(spark, feed, tmp_path):
+    location, add = feed
+    row = value_log(A, 10, 0, 1 * E18)
+    output = tmp_path / "logs"
+    for rows in ([], [row], [row, row], [late(row), in_month(value_log(A, 90, 0, 1 * E18), 2, 1)]):
+        add("event_logs", rows)
+        got = jobs.ingest_event_logs(spark, location, output=str(output))
+    assert sorted(r["block_number"] for r in got.collect()) == [10, 90]
+    assert not (output / "_checkpoint/state").exists()
+
+
+def test_streams_over_an_empty_folder_give_no_rows(spark, feed, tmp_path):
+    location, _ = feed
+    for name in ("event_logs", "chain_txs"):
+        os.mkdir(f"{location}/{name}.parquet")
+    for job in (jobs.stream_latest_fund_values, jobs.stream_investor_first_seen, jobs.stream_pool_flows_daily):
+        assert job(spark, location, output=str(tmp_path / job.__name__)).count() == 0
+
+
+def test_days_are_utc_whatever_the_session_says(spark, feed):
+    location, add = feed
+    add("chain_txs", [{**tx(U, A, 2), "block_time": dt.datetime(2024, 1, 2, 1, tzinfo=dt.timezone.utc)}])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        days = [row["day"] for row in reports.investor_days(spark, location).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert days == [dt.date(2024, 1, 2)]
+
+
 def test_a_grown_table_gets_its_new_days_and_quotes_need_no_logs(spark, feed):
     location, add = feed
     add("event_logs", [value_log(A, 10, 0, 1 * E18, day=5)])
