@@ -1,9 +1,9 @@
 """Secrets in texts, also where they are encoded, once or several times over.
 
 A worklist starts with the text itself. Each layer is searched, and what can be decoded in it (URL and Unicode
-escapes, base64, compressed data) joins the list as a further layer, until nothing new turns up. Layers seen before
-are skipped, so a cycle ends. Every character of a layer knows where it comes from in the text, which gives the
-spans of what is found in it.
+escapes, base64, compressed data) joins the list as a further layer, until nothing new turns up. A layer that came
+before from the same place is skipped, so a cycle ends. Every character of a layer knows where it comes from in the
+text, which gives the spans of what is found in it.
 """
 
 from __future__ import annotations
@@ -112,15 +112,17 @@ def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
 def spans(text: str) -> tuple[list[Span], list[Span]]:
     """(secrets in plain sight, all secrets) as sorted (start, index of kind, end)."""
     plain = sorted((start, KINDS.index(kind), end) for kind, start, end in search(text))
-    found, seen = set(plain), {text}
+    found, seen = set(plain), {(text, 0, len(text))}
     work = list(layers(text))
     while work:
         layer, starts, ends = work.pop()
         if not layer:
             found.add((int(starts[0]), KINDS.index("oversized"), int(ends[0])))
-        if layer in seen:
             continue
-        seen.add(layer)
+        place = layer, int(starts[0]), int(ends[-1])
+        if place in seen:
+            continue
+        seen.add(place)
         found.update((int(starts[a]), KINDS.index(kind), int(ends[b - 1])) for kind, a, b in search(layer))
         work += [(inner, starts[a], ends[b - 1]) for inner, a, b in layers(layer)]
     return plain, sorted(found)

@@ -203,6 +203,12 @@ def test_secrets_under_several_layers():
     assert secrets.spans("password: short")[1] == []
 
 
+def test_an_encoded_secret_is_found_at_each_of_its_places():
+    hidden = base64.b64encode(b'token = "abcdef123456"').decode()  # made up
+    text = f"first {hidden} then {hidden} end"
+    assert [(start, end) for start, _, end in secrets.spans(text)[1]] == [(m.start(), m.end()) for m in re.finditer(re.escape(hidden.rstrip("=")) + "=*", text)]
+
+
 def test_edited_benchmark_items_are_found(spark, docs, empty):
     items = [(k, prose(40)) for k in range(30)]
     edited = [(k, f"{prose(50)} {' '.join('zz' if j % 9 == 4 else w for j, w in enumerate(text.split()))} {prose(50)}") for k, text in items[:15]]
