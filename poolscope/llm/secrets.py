@@ -9,7 +9,6 @@ text, which gives the spans of what is found in it.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,6 +32,13 @@ ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
+# Base64 that goes on over line breaks: whole lines, so the last isn't the first word of a sentence.
+WRAPPED = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
+    r"""(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++(?=={0,2}(?:[\x20\t]*(?:[\r\n]|\Z)|["'`<>)\]}\\])))++={0,2}"""
+)
+BREAK = re.compile(r"\s+")
+
 # Compressed data that grows beyond this isn't searched; its span is reported as oversized.
 LARGEST_LAYER = 32 << 20
 
@@ -49,34 +55,53 @@ def search(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, match.start(), match.end()
 
 
-def as_text(data: bytes) -> str | None:
-    """``data`` as text, uncompressed if need be; None if it is no text, an error if it is too long."""
+def as_text(data: bytes) -> str:
+    """``data`` as text, uncompressed if need be; an error if it is too long. What is no UTF-8 gets a character for each byte."""
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
         unpacker = zlib.decompressobj(wbits=47)
         try:
             unpacked = unpacker.decompress(data, LARGEST_LAYER)
         except zlib.error:
-            return None
-        if unpacker.unconsumed_tail:
+            unpacked = b""  # text can begin like compressed data
+        if unpacker.unconsumed_tail and unpacked:
             raise OverflowError
-        return as_text(unpacked)
+        if unpacked:
+            return as_text(unpacked)
     try:
-        text = data.decode()
+        return data.decode()
     except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c.isspace() for c in text) else None
+        return data.decode("latin-1")
 
 
-def unescape(run: str) -> str | None:
+def unescape(run: str) -> str:
     """What a run of escapes stands for."""
     if run[0] == "%":
-        data = unquote_to_bytes(run)
-        text = as_text(data)
-        return text if text is not None else data.decode("latin-1")
+        return as_text(unquote_to_bytes(run))
     units = b"".join(int(m[1] or m[2], 16).to_bytes(2, "little") for m in ESCAPE.finditer(run))
     return units.decode("utf-16-le", "replace")
 
 
+def encoded(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, base64 without line breaks) of each line's base64, and of lines that may go on with one another.
+
+    Those are equally wide but for the first, which can have other text before it, and the last. A first line of
+    another width may also not belong to the rest, so the rest is given without it too.
+    """
+    for match in BASE64.finditer(text):
+        yield match.start(), match.end(), match[0]
+    for match in WRAPPED.finditer(text):
+        breaks = list(BREAK.finditer(text, match.start(), match.end()))
+        starts, ends = [match.start(), *(b.end() for b in breaks)], [*(b.start() for b in breaks), match.end()]
+        width = [end - start for start, end in zip(starts, ends)]
+        first = int(text.endswith("-----", starts[0], ends[0]))  # the frame of a key or certificate
+        while first < len(width) - 1:
+            last, done = first + 1, width[first] > width[first + 1] and width[first] % 4 == 0
+            while not done and last < len(width) - 1 and width[last] >= max(width[first + 1], width[last + 1]):
+                last += 1
+            for k in {first, first + (width[first] != width[first + 1])} - {last}:
+                yield starts[k], ends[last], "".join(text[starts[k] : ends[last]].split())
+            first = last + (width[last] == width[last - 1])
+
 def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Texts decoded from ``text``, with the start and end in it of what each of their characters comes from."""
     pieces, starts, ends, done = [], [], [], 0
@@ -96,17 +121,15 @@ def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     if pieces:
         rest = np.arange(done, len(text))
         yield "".join(pieces) + text[done:], np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
-    for match in BASE64.finditer(text):
-        coded = match[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for start, end, run in encoded(text):
+        coded = run.rstrip("=").replace("-", "+").replace("_", "/")
+        coded = coded[: len(coded) - (len(coded) % 4 == 1)]  # a single character more holds no byte
         try:
             plain = as_text(base64.b64decode(coded + "=" * (-len(coded) % 4)))
-        except binascii.Error:
-            continue
         except OverflowError:
             plain = ""
-        if plain is not None:
-            n = max(1, len(plain))
-            yield plain, np.full(n, match.start()), np.full(n, match.end())
+        n = max(1, len(plain))
+        yield plain, np.full(n, start), np.full(n, end)
 
 
 def spans(text: str) -> tuple[list[Span], list[Span]]:

@@ -209,6 +209,18 @@ def test_an_encoded_secret_is_found_at_each_of_its_places():
     assert [(start, end) for start, _, end in secrets.spans(text)[1]] == [(m.start(), m.end()) for m in re.finditer(re.escape(hidden.rstrip("=")) + "=*", text)]
 
 
+def test_secrets_in_wrapped_base64_and_beside_unprintable_characters():
+    secret = b'token = "abcdef123456"'  # made up
+    noise = random.Random(5).randbytes(300)
+    for data in (b"-" * 50 + secret + b"-" * 90, gzip.compress(noise + secret), b"\xef\xbb\xbf\x1b[1m" + secret + b"\0\xff"):
+        for frame in ("{}", "see\n{}\nThe end", "-----BEGIN CERTIFICATE-----\n{}\n-----END CERTIFICATE-----", "a_name_of_17_char\n{}\n"):
+            hidden = base64.encodebytes(data).decode().strip()
+            text = frame.format(hidden)
+            start = text.index(hidden)
+            assert (start, 0, start + len(hidden)) in secrets.spans(text)[1]
+    assert secrets.spans("internationalisation\nof words\n" * 20)[1] == []
+
+
 def test_edited_benchmark_items_are_found(spark, docs, empty):
     items = [(k, prose(40)) for k in range(30)]
     edited = [(k, f"{prose(50)} {' '.join('zz' if j % 9 == 4 else w for j, w in enumerate(text.split()))} {prose(50)}") for k, text in items[:15]]
