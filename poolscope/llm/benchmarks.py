@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from poolscope.llm.text import load, mix, steps, word_hashes
+from poolscope.session import numbered
 
 SEED_WORDS = 4
 
@@ -177,5 +178,7 @@ def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_unleaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; those without an id stay."""
-    return docs.join(leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark item, with all their columns; each row counts by itself, with or without an id."""
+    rows = numbered(docs, "numbered-documents")
+    leaked = leaks(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaked, "row", "left_anti").select("doc.*")

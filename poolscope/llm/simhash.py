@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from poolscope.llm.text import load, steps
 from poolscope.operators.components import connected_components
-from poolscope.session import written
+from poolscope.session import numbered, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -46,7 +46,7 @@ def fingerprint(text: str, size: int = SHINGLE_WORDS) -> int:
 def fingerprint_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         prints = np.array([fingerprint(text or "") for text in batch["text"].to_pylist()], np.uint64)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "bits"])
+        yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], pa.array(prints.view(np.int64))], ["row", "doc_id", "bits"])
 
 
 class VantageTree:
@@ -98,21 +98,21 @@ def linked(prints: np.ndarray, max_bits: int = MAX_BITS, rows: int = 128) -> np.
 
 
 def shard_links(shard: pd.DataFrame) -> pd.DataFrame:
-    shard = shard.sort_values("first_doc")
-    group, docs = linked(shard["bits"].to_numpy().view(np.uint64)), shard["first_doc"].to_numpy()
-    return pd.DataFrame({"a": docs, "b": docs[group]})[group != np.arange(len(group))]
+    shard = shard.sort_values("first_row")
+    group, rows = linked(shard["bits"].to_numpy().view(np.uint64)), shard["first_row"].to_numpy()
+    return pd.DataFrame({"a": rows, "b": rows[group]})[group != np.arange(len(group))]
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, bits, component_id) for every document; component_id is the smallest id reachable over links.
+def grouped(rows: DataFrame) -> DataFrame:
+    """(row, doc_id, bits, first) for each of ``rows`` (row, doc_id, text), whose ``row`` is unique.
 
-    Two documents are linked if their fingerprints differ in at most ``MAX_BITS`` bits. Null texts count as empty;
-    all texts without words have fingerprint 0. Rows without an id are left out, and repeated ids are one document
-    each row of which is returned.
+    ``first`` is the (no_id, doc_id, row) that stands for the group: the smallest id, rows without one last. Two rows
+    are linked if their fingerprints differ in at most ``MAX_BITS`` bits, and a group is what links connect.
     """
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    prints = written(docs.mapInArrow(fingerprint_rows, "doc_id long, bits long"), "fingerprints")
-    classes = written(prints.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "fingerprint-classes")
+    rows = rows.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text")
+    prints = written(rows.mapInArrow(fingerprint_rows, "row long, doc_id long, bits long"), "fingerprints")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    classes = written(prints.groupBy("bits").agg(smallest, F.min("row").alias("first_row")), "fingerprint-classes")
     n = classes.count()
     share = int(1_000_000 * min(1.0, TREE_SAMPLE / max(1, n)))
     sample = classes.where(F.pmod(F.xxhash64("bits"), F.lit(1_000_000)) < share).select("bits").toPandas()["bits"].to_numpy(np.int64).view(np.uint64)
@@ -121,17 +121,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, rows in tree.value.shards(batch["bits"].to_numpy().view(np.uint64)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), shard)), *batch.take(pa.array(rows)).columns], ["shard", "bits", "first_doc"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), shard)), *batch.take(pa.array(rows)).columns], ["shard", "bits", "first_row"])
 
-    placed = written(classes.mapInArrow(place, "shard long, bits long, first_doc long"), "fingerprint-shards")
+    placed = written(classes.select("bits", "first_row").mapInArrow(place, "shard long, bits long, first_row long"), "fingerprint-shards")
     # A shard too dense to be split by distance is cut into blocks, each pair of which is compared in a task of its own.
     blocks = placed.groupBy("shard").agg(F.ceil(F.count("*") / (2 * SHARD_MEMBERS)).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("first_doc"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    paired = placed.join(blocks, "shard").select("shard", "bits", "first_doc", own.alias("own"), other.alias("other"))
+    own, other = F.pmod(F.xxhash64("first_row"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    paired = placed.join(blocks, "shard").select("shard", "bits", "first_row", own.alias("own"), other.alias("other"))
     links = paired.groupBy("shard", F.least("own", "other"), F.greatest("own", "other")).applyInPandas(lambda _, shard: shard_links(shard), "a long, b long")
     found = connected_components(links)
-    named = classes.join(found, F.col("first_doc") == F.col("node"), "left").select("bits", F.coalesce("component", "first_doc").alias("component_id"))
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    named = classes.join(found, F.col("first_row") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "first_row").alias("component"))
+    named = written(named, "fingerprint-groups")
+    groups = named.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.join(named.select("bits", "component").join(groups, "component"), "bits").select("row", "doc_id", "bits", "first")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, bits, component_id) for every row; component_id is the smallest id reachable over links.
+
+    Null texts count as empty; all texts without words have fingerprint 0. Rows without an id and rows that repeat one
+    are documents of their own; component_id is null where no document of the group has an id.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return grouped(rows).select("doc_id", "bits", F.col("first.doc_id").alias("component_id"))
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,6 +153,7 @@ def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays, with all its columns."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The documents without near duplicates: one row of each group stays, that with the smallest id, with all its columns."""
+    rows = numbered(docs, "numbered-documents")
+    first = grouped(rows.select("row", "doc.doc_id", "doc.text")).where("row = first.row").select("row")
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC days, ANSI arithmetic (overflow raises
 # instead of silently wrapping), adaptive execution for skew and small
@@ -75,6 +76,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as (row, doc): a number of its own for each row, which later reads give again, and its columns."""
+    return written(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of DataFrames that are gone, which it does when the driver's JVM collects garbage."""
     gc.collect()

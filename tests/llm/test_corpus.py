@@ -84,6 +84,22 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_documents_without_or_with_repeated_ids_are_kept_once(spark):
+    a, b, c, d = (prose(60) for _ in range(4))
+    texts = [(None, a), (None, b), (None, b), (5, c), (5, c), (5, d), (None, d)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect()), key=str) == sorted([(None, a), (None, b), (5, c), (5, d)], key=str)
+    got = [(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()]
+    assert sorted(got, key=str) == sorted([(None, None)] * 3 + [(5, 5)] * 3 + [(None, 5)], key=str)
+
+
+def test_leaked_documents_without_an_id_go(spark):
+    item = prose(40)
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (1, item), (1, "clean too")], "doc_id long, text string")
+    kept = benchmarks.keep_unleaked(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r["text"] for r in kept.collect()} == {"clean", "clean too"}
+
+
 def test_vantage_tree_brings_every_close_pair_together():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**64, 1500, dtype=np.uint64)
