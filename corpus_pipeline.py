@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder of the tables) and returns the documents it keeps; its result is written and
-read back before the next one starts, so a lost executor costs at most one stage. The last stage returns the places
-of the documents' token pieces in training sequences.
+read back before the next one starts, so a lost executor costs at most one stage. The last stage returns the documents'
+token pieces, with their ids and their places in training sequences.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of the documents' token pieces in sequences."""
-    return packing.pack(docs)
+    """The documents' token pieces, with their ids and their places in sequences."""
+    return packing.pack(docs, with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -203,7 +203,9 @@ def pack(docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool =
     A null text counts as empty and is the end-of-text id alone. Documents of up to ``SEQUENCE`` tokens stay whole.
     Rows that repeat an id are packed each. The tokenizer's folder defaults to the variable TOKENIZER_DIR.
     """
-    pieces = written(tokenised(docs, tokenizer_folder or os.environ["TOKENIZER_DIR"], with_ids), "pieces")
+    pieces = tokenised(docs, tokenizer_folder or os.environ["TOKENIZER_DIR"], with_ids)
+    whole = written(pieces.withColumn("key", F.monotonically_increasing_id()) if with_ids else pieces, "pieces")
+    pieces = whole.drop("ids")  # they would weigh on the ranking, and join by key after it
     lengths = np.zeros(SEQUENCE, np.int64)
     for r in pieces.groupBy("length").count().collect():
         lengths[r["length"] - 1] = r["count"]
@@ -224,7 +226,8 @@ def pack(docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool =
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    placed = ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    return placed.join(whole.select("key", "ids"), "key").select(*whole.drop("key").columns, "sequence_id", "offset") if with_ids else placed
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

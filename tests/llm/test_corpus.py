@@ -16,6 +16,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from poolscope.llm import benchmarks, language, lines, packing, perplexity, quality, secrets, simhash, substrings, toxicity
 from poolscope.operators.components import connected_components
 
@@ -158,6 +159,11 @@ def test_packing_restores_the_token_ids(docs, empty):
     assert packing.pack(empty).count() == 0
 
 
+def test_pipeline_returns_the_token_ids(spark, docs):
+    got = dict(corpus_pipeline.STAGES)["packing"](spark, docs, "").collect()
+    assert got and all(len(r["ids"]) == r["length"] for r in got)
+
+
 def test_tokens_around_odd_spaces():
     folder = os.environ["TOKENIZER_DIR"]
     own = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
