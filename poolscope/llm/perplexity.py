@@ -2,17 +2,18 @@
 
 The filter holds n-gram counts as powers of two: an n-gram seen c times is stored once for each level up to log2(c).
 Asking for one level after another until one is missing gives its count back, at a few bits per n-gram and without
-storing the n-gram. The filter has a bounded size, so every worker gets all of it.
+storing the n-gram. The filter grows with the corpus. Workers get a bounded group of its parts at a time, and texts
+are looked up in one group after the other.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from poolscope.session import written
 PROBES = 3
 BITS_PER_LEVEL = 4.33
 
-# The largest size of the whole filter. N-grams that don't fit are the rarest, and read as not seen.
+# Parts of the filter that workers hold at a time have about this size together; each group is a pass over the texts.
 FILTER_BYTES = 96 << 20
 
 # Documents whose n-grams are counted in one part of the filter.
@@ -74,13 +75,9 @@ def positions(keys: np.ndarray, level: int | np.ndarray, size: np.ndarray | int)
         yield ((step >> np.uint64(8)) * np.uint64(2 * k + 1) + (step << np.uint64(k + 1))) % np.asarray(size, np.uint64)
 
 
-def filter_part(keys: np.ndarray, n: np.ndarray, most_bytes: int) -> bytes:
-    """The bits for ``keys`` seen ``n`` times, in at most ``most_bytes``: the most frequent ones that fit."""
+def filter_part(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """The bits for ``keys`` seen ``n`` times."""
     level = levels(n)
-    if (level.sum() * BITS_PER_LEVEL) / 8 > most_bytes:
-        order = np.argsort(-n, kind="stable")
-        order = order[np.cumsum(level[order]) * BITS_PER_LEVEL / 8 <= most_bytes]
-        keys, level = keys[order], level[order]
     bits = np.zeros(8 * max(1, int(level.sum() * BITS_PER_LEVEL / 8)), bool)
     for stored in range(1, int(level.max(initial=0)) + 1):
         for at in positions(keys[level >= stored], stored, len(bits)):
@@ -90,21 +87,23 @@ def filter_part(keys: np.ndarray, n: np.ndarray, most_bytes: int) -> bytes:
 
 @dataclass
 class CountFilter:
-    """All parts of the filter, one after the other."""
+    """Parts of the filter, one after the other from the part ``first`` on; there are ``parts`` in all."""
 
     bits: np.ndarray
     start: np.ndarray
     size: np.ndarray
+    first: int
+    parts: int
 
     @classmethod
-    def of(cls, parts: list[bytes]) -> CountFilter:
-        size = np.array([8 * len(part) for part in parts], np.int64)
-        return cls(np.frombuffer(b"".join(parts), np.uint8), np.cumsum(size) - size, size)
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """About how often each key was seen: probed level by level until one is missing."""
-        level, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        part = part_of(keys, len(self.size))
+    def of(cls, held: list[bytes], first: int = 0, parts: int | None = None) -> CountFilter:
+        size = np.array([8 * len(part) for part in held], np.int64)
+        return cls(np.frombuffer(b"".join(held), np.uint8), np.cumsum(size) - size, size, first, parts or len(held))
+
+    def level(self, keys: np.ndarray) -> np.ndarray:
+        """The highest level stored of each key, probed one by one until one is missing; 0 for keys of other parts."""
+        level, part = np.zeros(len(keys), np.uint8), part_of(keys, self.parts) - self.first
+        open_ = np.flatnonzero((part >= 0) & (part < len(self.size)))
         while len(open_):
             held = np.ones(len(open_), bool)
             for at in positions(keys[open_], level[open_] + 1, self.size[part[open_]]):
@@ -113,33 +112,84 @@ class CountFilter:
             open_ = open_[held]
             level[open_] += 1
             open_ = open_[level[open_] < 50]
-        # The middle of the counts of a level; those of the first are 1.
-        return np.where(level > 1, 0.75 * 2.0**level, level)
+        return level
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        """About how often each key was seen."""
+        return middle(self.level(keys))
+
+    def token_levels(self, here: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Two rows: the level of each token, and that of its pair with the one before it."""
+        distinct, place = np.unique(here, return_inverse=True)
+        return np.stack([self.level(distinct)[place], self.level(mix(before, here))])
+
+
+def middle(level: np.ndarray) -> np.ndarray:
+    """The middle of the counts of a level; those of the first are 1."""
+    return np.where(level > 1, 0.75 * 2.0**level, level)
 
 
 @dataclass
 class LanguageModel:
-    grams: CountFilter
+    """``groups`` are the (first, end) of the parts of the filter that are held together; ``built`` has the parts."""
+
+    built: DataFrame
+    parts: int
+    groups: list[tuple[int, int]]
     tokens: int
     distinct: int
     common: np.ndarray
     common_counts: np.ndarray
 
-    def log_probability(self, here: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it: the pair's share, smoothed by the word's own."""
-        distinct, place = np.unique(here, return_inverse=True)
-        seen = self.grams.count(distinct)
-        own = ((seen + 1) / (self.tokens + self.distinct + 1))[place]
-        first = np.concatenate([self.grams.count(before[:1]), seen[place][:-1]])
-        pair = np.minimum(self.grams.count(mix(before, here)), first)
-        trust = first / (first + PRIOR)
-        return np.log10(trust * pair / np.maximum(first, 1) + (1 - trust) * own)
+    def filter(self, first: int, end: int) -> CountFilter:
+        rows = self.built.where(F.col("part").between(first, end - 1)).select("part", "bits").toLocalIterator()
+        bits = dict.fromkeys(range(first, end), b"\0") | {r["part"]: bytes(r["bits"]) for r in rows}
+        return CountFilter.of([bits[k] for k in range(first, end)], first, self.parts)
+
+
+def log_probability(level: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
+    """log10 of each token's probability after the one before it: the pair's share, smoothed by the word's own.
+
+    ``level`` is that of whole texts. Each has the end token last, which also stands before its first word.
+    """
+    seen, pair = middle(level[0]), middle(level[1])
+    own, first = (seen + 1) / (tokens + distinct + 1), np.roll(seen, 1)
+    trust = first / (first + PRIOR)
+    return np.log10(trust * np.minimum(pair, first) / np.maximum(first, 1) + (1 - trust) * own)
+
+
+def scores_by_group(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """(row, score) of ``docs`` (row, text), looked up in one group of the filter's parts after the other."""
+    found, sizes = None, (model.tokens, model.distinct)
+    for group in model.groups:
+        shared = docs.sparkSession.sparkContext.broadcast(model.filter(*group))
+
+        def look_up(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in steps(batches, max_bytes=COUNTED_BYTES):
+                rows, here, before = tokens(batch["text"])
+                level, ends = shared.value.token_levels(here, before), np.searchsorted(rows, np.arange(batch.num_rows + 1))
+                packed = [zlib.compress(level[:, a:b].tobytes(), 1) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(packed, pa.binary())], ["row", "levels"])
+
+        more = written(docs.select("row", "text").mapInArrow(look_up, "row long, levels binary"), "ngram-levels")
+        shared.destroy()
+        found = more if found is None else found.union(more)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = []
+            for row in batch["levels"]:
+                # Each token and pair belongs to one group and has level 0 in the others.
+                level = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint8) for x in row.values)
+                score.append(float(log_probability(level.reshape(2, -1), *sizes).sum()))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(score, pa.float64())], ["row", "score"])
+
+    return found.groupBy("row").agg(F.collect_list("levels").alias("levels")).mapInArrow(add_up, "row long, score double")
 
 
 def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """A model of the texts of ``docs``, and the exact counts (key, n) of all their tokens."""
     parts = max(16, docs.count() // DOCUMENTS_PER_PART)
-    most_bytes = FILTER_BYTES // parts
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, max_bytes=COUNTED_BYTES):
@@ -154,13 +204,19 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     def build(table: pa.Table) -> pa.Table:
         flat = lambda name: np.concatenate([chunk.flatten().to_numpy() for chunk in table[name].chunks])
         word, pair = (counted(flat(kind).view(np.uint64), flat(f"{kind}_n").astype(np.int64)) for kind in ("word", "pair"))
-        bits = filter_part(np.concatenate([word[0], pair[0]]), np.concatenate([word[1], pair[1]]), most_bytes)
+        bits = filter_part(np.concatenate([word[0], pair[0]]), np.concatenate([word[1], pair[1]]))
         lists = [pa.ListArray.from_arrays(pa.array([0, len(word[0])], pa.int32()), pa.array(values)) for values in (word[0].view(np.int64), word[1])]
         return pa.table([table["part"].slice(0, 1).combine_chunks(), pa.array([bits], pa.binary()), *lists], names=["part", "bits", "keys", "counts"])
 
     counts = docs.select("text").mapInArrow(count, "part int, word array<long>, word_n array<int>, pair array<long>, pair_n array<int>")
     built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, keys array<long>, counts array<long>"), "ngram-filter")
-    bits = dict.fromkeys(range(parts), b"\0") | {r["part"]: bytes(r["bits"]) for r in built.select("part", "bits").toLocalIterator()}
+    size = {r["part"]: r["size"] for r in built.select("part", F.length("bits").alias("size")).collect()}
+    groups, held = [(0, 0)], 0
+    for part in range(parts):
+        held += size.get(part, 1)
+        if held > FILTER_BYTES and groups[-1][0] < part:
+            groups, held = [*groups, (part, part)], size.get(part, 1)
+        groups[-1] = (groups[-1][0], part + 1)
     seen = built.select(F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("counts").alias("n"))).alias("key", "n"))
     total, distinct, least = 0, 0, None
     for r in sorted(seen.groupBy("n").agg(F.count("*").alias("words")).collect(), key=lambda r: -r["n"]):
@@ -169,7 +225,7 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     common = seen.where(F.col("n") >= (least or 1 << 62)).toArrow()
     key = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
-    return LanguageModel(CountFilter.of([bits[k] for k in range(parts)]), total, distinct, key[order], common["n"].to_numpy()[order]), seen
+    return LanguageModel(built, parts, groups, total, distinct, key[order], common["n"].to_numpy()[order]), seen
 
 
 def scored(docs: DataFrame, model: LanguageModel, seen: DataFrame) -> DataFrame:
@@ -178,28 +234,35 @@ def scored(docs: DataFrame, model: LanguageModel, seen: DataFrame) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` takes every token by itself, with exact
     counts of which each is raised by one. A null text counts as empty, and repeated rows are scored each.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    whole = len(model.groups) == 1
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
+    docs = docs if whole else written(docs, "numbered-texts")
+    held = model.filter(*model.groups[0]) if whole else None
+    shared = docs.sparkSession.sparkContext.broadcast((held, model.common, model.common_counts))
+    sizes = model.tokens, model.distinct
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, row = shared.value, TaskContext.get().partitionId() << 40
+        held, keys, counts = shared.value
         for batch in steps(batches, max_bytes=COUNTED_BYTES):
             rows, here, before = tokens(batch["text"])
             n, size = batch.num_rows, np.bincount(rows, minlength=batch.num_rows)
-            at = np.minimum(np.searchsorted(model.common, here), max(0, len(model.common) - 1))
-            common = model.common[at] == here if len(model.common) else np.zeros(len(here), bool)
-            logs = np.where(common, np.log10(model.common_counts[at] + 1.0) if len(model.common) else 0.0, 0.0)
+            at = np.minimum(np.searchsorted(keys, here), max(0, len(keys) - 1))
+            common = keys[at] == here if len(keys) else np.zeros(len(here), bool)
+            logs = np.where(common, np.log10(counts[at] + 1.0) if len(keys) else 0.0, 0.0)
+            chances = log_probability(held.token_levels(here, before), *sizes) if held else np.zeros(len(here))
             others = np.concatenate([[0], np.cumsum(np.bincount(rows[~common], minlength=n))]).astype(np.int32)
             columns = [
-                batch["doc_id"], batch["held_out"], pa.array(np.arange(row, row + n)), pa.array(size), pa.array(np.bincount(rows[common], minlength=n)),
-                pa.array(np.bincount(rows, logs, n)), pa.array(np.bincount(rows, model.log_probability(here, before), n)),
+                batch["doc_id"], batch["held_out"], batch["row"], pa.array(size), pa.array(np.bincount(rows[common], minlength=n)),
+                pa.array(np.bincount(rows, logs, n)), pa.array(np.bincount(rows, chances, n)),
                 pa.ListArray.from_arrays(pa.array(others), pa.array(here[~common].view(np.int64))),
             ]
-            row += n
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "row", "n_tokens", "n_common", "logs", "score", "others"])
 
     kind = dict(docs.dtypes)["doc_id"]
     schema = f"doc_id {kind}, held_out boolean, row long, n_tokens long, n_common long, logs double, score double, others array<long>"
-    rows = written(docs.select("doc_id", "held_out", "text").mapInArrow(score, schema), "scored-texts")
+    rows = written(docs.mapInArrow(score, schema), "scored-texts")
+    if not whole:
+        rows = rows.drop("score").join(scores_by_group(docs, model), "row")
     others = rows.select("row", F.explode("others").alias("key")).join(seen, "key")
     others = others.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
     size = float(np.log10(model.tokens + model.distinct + 1))

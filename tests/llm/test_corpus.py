@@ -186,9 +186,19 @@ def test_language_model_base_score_and_gain(spark, docs, empty):
     assert perplexity.scored(empty.selectExpr("doc_id", "true held_out", "text"), model, seen).count() == 0
 
 
+def test_a_filter_in_many_groups_scores_as_a_whole_one(spark, docs, monkeypatch):
+    fitted, got = docs.selectExpr("doc_id", "doc_id % 2 = 0 held_out", "text"), []
+    for most_bytes in (perplexity.FILTER_BYTES, 200):
+        monkeypatch.setattr(perplexity, "FILTER_BYTES", most_bytes)
+        model, seen = perplexity.fit(fitted.where("not held_out"))
+        got.append((len(model.groups), {r["doc_id"]: r["score"] for r in perplexity.scored(fitted, model, seen).collect()}))
+    assert got[0][0] == 1 < got[1][0]
+    assert got[1][1] == pytest.approx(got[0][1])
+
+
 def test_bloom_filter_gives_counts_back():
     keys = np.random.default_rng(1).integers(0, 2**64, 5000, dtype=np.uint64)
-    filled = perplexity.CountFilter.of([perplexity.filter_part(keys[:2500], np.full(2500, 20), 1 << 20)])
+    filled = perplexity.CountFilter.of([perplexity.filter_part(keys[:2500], np.full(2500, 20))])
     assert (filled.count(keys[:2500]) >= 16).all()
     assert (filled.count(keys[2500:]) > 0).mean() < 0.2
 
