@@ -2,8 +2,8 @@
 
 Only the histogram of piece lengths decides how sequences are filled, and it has at most one row per length
 however many documents there are. A linear program over fillings (configurations) is solved on it by
-multiplicative weights: each length has a weight that falls as it gets covered, and a knapsack finds the filling
-of largest weight. The solution is rounded down, and what is left is filled best-fit. Each piece then finds its
+multiplicative weights: each length has a price that falls where it gets covered too early, and a knapsack finds the
+fillings of largest price. The solution is rounded, and what is left is filled best-fit. Each piece then finds its
 place from its rank among the pieces of its length.
 """
 
@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -20,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from poolscope.llm.text import flatten, load, steps
 from poolscope.session import written
@@ -40,12 +43,16 @@ SPACE_RUN = r"[\t-\r\x1c-\x1f\x85\pZ] (?:[\t-\r\x1c-\x1f\x85\pZ]|$)"
 # Text bytes tokenised together; the more, the fewer words are encoded again.
 TOKENISED_BYTES = 12 << 20
 
-# Rounds of the linear program, and the share of a length that one round may cover.
-ROUNDS = 600
-STEP = 0.5
+# Rounds of the linear program, and how far one may move a length's price for each share of it covered too early.
+ROUNDS = 50
+PRICE_STEP = 0.05
 
-# Pieces of one length are ranked in groups of about this many.
-RANKED_TOGETHER = 100_000
+# Tasks whose pieces are packed together; their counts by length are broadcast.
+TASKS_TOGETHER = 1024
+
+# Pieces in a sequence: (length, number) by falling length. A plan says how often to use which filling.
+Filling = tuple[tuple[int, int], ...]
+Plan = list[tuple[int, Filling]]
 
 
 @cache
@@ -102,73 +109,104 @@ def cut(length: int, size: int = SEQUENCE) -> list[tuple[int, int]]:
     return [(0, first), *((start, size) for start in range(first, length, size))]
 
 
-def knapsack(weights: np.ndarray) -> np.ndarray:
-    """How often each length (1 to the size of a sequence) stands in the filling of largest total weight."""
-    size = len(weights)
-    best, last = np.zeros(size + 1), np.zeros(size + 1, np.int64)
-    for room in range(1, size + 1):
-        values = best[room - 1 :: -1] + weights[:room]  # a piece of length k leaves room - k
+def knapsack(prices: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(largest total price of pieces that fit into each room, the length of one of them or 0 if a smaller room is as good).
+
+    ``prices`` are those of one piece of each of the ``lengths``, which rise. Rooms go up to the size of a sequence.
+    """
+    best, last = np.zeros(SEQUENCE + 1), np.zeros(SEQUENCE + 1, np.int64)
+    for room in range(int(lengths[0]), SEQUENCE + 1):
+        fit = np.searchsorted(lengths, room, side="right")
+        values = best[room - lengths[:fit]] + prices[:fit]
         k = int(values.argmax())
-        best[room], last[room] = (values[k], k + 1) if values[k] > best[room - 1] else (best[room - 1], 0)
-    filling, room = np.zeros(size, np.int64), size
+        best[room], last[room] = (values[k], lengths[k]) if values[k] > best[room - 1] else (best[room - 1], 0)
+    return best, last
+
+
+def filling_with(length: int, last: np.ndarray) -> Filling:
+    """The filling of largest price among those that hold a piece of ``length``."""
+    held, room = [length], SEQUENCE - length
     while room:
-        if last[room]:
-            filling[last[room] - 1] += 1
-        room -= max(1, last[room])
-    return filling
-
-
-def fillings(pieces: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """(number of sequences, pieces of each length in one) that hold ``pieces[k]`` pieces of length k + 1."""
-    size, left, plan = len(pieces), pieces.copy(), []
-    covered, wanted = np.zeros(size), np.maximum(pieces, 1)
-    shares: dict[bytes, float] = {}
-    for _ in range(ROUNDS if pieces[:-1].any() else 0):
-        open_ = (pieces > 0) & (covered < 1)
-        if not open_.any():
-            break
-        # The weight is a piece's length, lowered as its length gets covered: full fillings of what is scarce win.
-        filling = knapsack(np.where(open_, np.arange(1, size + 1) * np.exp(-covered), -1.0))
-        used = filling > 0
-        times = STEP * (wanted[used] / filling[used]).min()
-        covered[used] += times * filling[used] / wanted[used]
-        shares[filling.tobytes()] = shares.get(filling.tobytes(), 0.0) + times
-    for key, times in sorted(shares.items(), key=lambda x: -x[1]):
-        filling = np.frombuffer(key, np.int64)
-        used = filling > 0
-        n = min(int(times), int((left[used] // filling[used]).min()))
-        if n:
-            plan.append((n, filling))
-            left -= n * filling
+        held += [int(last[room])] * bool(last[room])
+        room -= max(1, int(last[room]))
+    return tuple(sorted(Counter(held).items(), reverse=True))
+
+
+def program(pieces: np.ndarray) -> tuple[dict[Filling, float], float]:
+    """(how often to use each filling so that all pieces are covered, a lower bound of the number of sequences).
+
+    Each round prices the lengths and covers a further share of each by the best filling that holds it. Prices start at
+    the lengths themselves. They fall where other lengths' fillings have covered more than the round's share.
+    """
+    lengths = np.flatnonzero(pieces) + 1
+    wanted, prices, covered = pieces[lengths - 1].astype(float), lengths.astype(float), np.zeros(len(lengths))
+    place, times, bound = {int(k): i for i, k in enumerate(lengths)}, defaultdict(float), 0.0
+    for turn in range(1, ROUNDS + 1 if len(lengths) else 1):
+        best, last = knapsack(prices, lengths)
+        bound = max(bound, float(wanted @ prices) / best[-1])  # prices under which no filling costs more than one
+        for i in np.argsort(covered, kind="stable"):
+            if (share := turn / ROUNDS - covered[i]) > 0:
+                filling = filling_with(int(lengths[i]), last)
+                more = share * wanted[i] / dict(filling)[int(lengths[i])]
+                times[filling] += more
+                for length, each in filling:
+                    covered[place[length]] += more * each / wanted[place[length]]
+        prices *= np.exp(-PRICE_STEP * (covered - turn / ROUNDS))
+    return times, bound
+
+
+def take(left: np.ndarray, filling: Filling, most: int) -> int:
+    """Use ``filling`` up to ``most`` times, as far as there are pieces ``left``; returns how often."""
+    n = min(most, *(int(left[length - 1]) // each for length, each in filling))
+    for length, each in filling:
+        left[length - 1] -= n * each
+    return n
+
+
+def best_fit(left: np.ndarray) -> Plan:
+    """Fill each sequence with the longest piece left that fits, as often as there are pieces for the same filling."""
+    plan, left = [], left.copy()
     while left.any():
-        filling, room = np.zeros(size, np.int64), size
-        while room and (fits := np.flatnonzero(left[:room] > filling[:room])).size:
-            longest = int(fits[-1])
-            n = min(room // (longest + 1), int(left[longest] - filling[longest]))
-            filling[longest] += n
-            room -= n * (longest + 1)
-        used = filling > 0
-        n = int((left[used] // filling[used]).min())
-        plan.append((n, filling))
-        left -= n * filling
+        filling, room, longest = [], SEQUENCE, SEQUENCE + 1
+        while (fits := np.flatnonzero(left[: min(room, longest - 1)])).size:
+            longest = int(fits[-1]) + 1
+            each = min(room // longest, int(left[longest - 1]))
+            filling.append((longest, each))
+            room -= each * longest
+        plan.append((take(left, tuple(filling), int(left.sum())), tuple(filling)))
     return plan
 
 
+def fillings(pieces: np.ndarray) -> Plan:
+    """How often to use which filling for ``pieces[k]`` pieces of length k + 1.
+
+    The program's numbers are rounded so that their sum stays, full fillings first. Best-fit takes what is left, or all
+    pieces if that needs fewer sequences.
+    """
+    left, plan, owed = pieces.copy(), [], 0.0
+    for filling, times in sorted(program(pieces)[0].items(), key=lambda x: (-sum(length * each for length, each in x[0]), -x[1], x[0])):
+        owed += times
+        if n := take(left, filling, int(owed)):
+            plan.append((n, filling))
+        owed -= int(owed)
+    plan += best_fit(left)
+    return min(plan, best_fit(pieces), key=lambda plan: sum(n for n, _ in plan))
+
+
 class Places:
     """Where the piece of each rank among those of its length goes, from a list of fillings."""
 
-    def __init__(self, plan: list[tuple[int, np.ndarray]]) -> None:
-        ranks, sequence, rows = {}, 0, []
+    def __init__(self, plan: Plan, first_sequence: int = 0) -> None:
+        ranks, sequence, rows = defaultdict(int), first_sequence, []
         for n, filling in plan:
             offset = 0
-            for k in np.flatnonzero(filling)[::-1]:
-                each = int(filling[k])
-                rows.append((k + 1, ranks.get(k, 0), sequence, each, offset))
-                ranks[k] = ranks.get(k, 0) + n * each
-                offset += each * (int(k) + 1)
+            for length, each in filling:
+                rows.append((length, ranks[length], sequence, each, offset))
+                ranks[length] += n * each
+                offset += each * length
             sequence += n
         self.length, self.rank, self.sequence, self.each, self.offset = np.array(sorted(rows), np.int64).reshape(-1, 5).T
-        self.sequences = sequence
+        self.end = sequence
 
     def of(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(sequence, offset) of pieces given by length and rank."""
@@ -179,22 +217,40 @@ class Places:
 
 
 def tokenised(docs: DataFrame, folder: str, with_ids: bool = False) -> DataFrame:
-    """The pieces of each document: doc_id, piece, start, length, crc32 of the ids, and the ids themselves if wanted."""
+    """The pieces of each document: doc_id, piece, start, length, crc32 of the ids, and the ids themselves if wanted.
+
+    ``task`` and ``nth`` number the pieces of each length within the task that made them.
+    """
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = [0] * (SEQUENCE + 1)
         for batch in steps(batches, max_bytes=TOKENISED_BYTES):
-            out = [
-                (row, k, start, length, zlib.crc32(ids[start : start + length].tobytes()), ids[start : start + length] if with_ids else None)
-                for row, ids in enumerate(token_ids(batch["text"], folder))
-                for k, (start, length) in enumerate(cut(len(ids)))
-            ]
-            row, k, start, length, crc, ids = zip(*out, strict=True)
-            columns = [batch["doc_id"].take(pa.array(row)), pa.array(k, pa.int32()), *(pa.array(c, pa.int64()) for c in (start, length, crc))]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            out = []
+            for row, ids in enumerate(token_ids(batch["text"], folder)):
+                for k, (start, length) in enumerate(cut(len(ids))):
+                    own = ids[start : start + length]
+                    out.append((row, k, start, length, zlib.crc32(own.tobytes()), before[length], own if with_ids else None))
+                    before[length] += 1
+            row, k, start, length, crc, nth, ids = zip(*out, strict=True)
+            columns = [batch["doc_id"].take(pa.array(row)), pa.array(k, pa.int32()), *(pa.array(c, pa.int64()) for c in (start, length, crc, nth))]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth"]
             yield pa.RecordBatch.from_arrays([*columns, *([pa.array(ids, pa.list_(pa.int32()))] if with_ids else [])], [*names, *(["ids"] if with_ids else [])])
 
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, piece int, start long, length long, ids_crc32 long, nth long" + ", ids array<int>" * with_ids
+    return docs.select("doc_id", "text").mapInArrow(pieces, schema).withColumn("task", F.spark_partition_id())
+
+
+def finder(shared: Broadcast, first: int) -> Callable[..., Column]:
+    """A function of the columns task, length and nth that gives a piece's place; ``first`` is the group's first task."""
+
+    @arrow_udf("struct<sequence_id:long,offset:long>")
+    def place(task: pa.Array, length: pa.Array, nth: pa.Array) -> pa.Array:
+        places, before = shared.value
+        length = length.to_numpy()
+        found = places.of(length, before[task.to_numpy() - first, length - 1] + nth.to_numpy())
+        return pa.StructArray.from_arrays([*map(pa.array, found)], ["sequence_id", "offset"])
+
+    return place
 
 
 def pack(docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool = False) -> DataFrame:
@@ -202,32 +258,24 @@ def pack(docs: DataFrame, tokenizer_folder: str | None = None, with_ids: bool =
 
     A null text counts as empty and is the end-of-text id alone. Documents of up to ``SEQUENCE`` tokens stay whole.
     Rows that repeat an id are packed each. The tokenizer's folder defaults to the variable TOKENIZER_DIR.
+
+    A piece's rank among those of its length is its number within its task plus the pieces of the tasks before, so
+    pieces get their places while they are read, and token ids are never shuffled. Very many tasks are packed in groups.
     """
-    pieces = tokenised(docs, tokenizer_folder or os.environ["TOKENIZER_DIR"], with_ids)
-    whole = written(pieces.withColumn("key", F.monotonically_increasing_id()) if with_ids else pieces, "pieces")
-    pieces = whole.drop("ids")  # they would weigh on the ranking, and join by key after it
-    lengths = np.zeros(SEQUENCE, np.int64)
-    for r in pieces.groupBy("length").count().collect():
-        lengths[r["length"] - 1] = r["count"]
-    places = docs.sparkSession.sparkContext.broadcast(Places(fillings(lengths)))
-
-    # Ranks are counted within small groups of a length and moved by the sizes of the groups before.
-    groups = max(1, int(lengths.max()) // RANKED_TOGETHER)
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = grouped.groupBy("length", "part").count().select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    order = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "start", "ids_crc32")
-    ranked = grouped.withColumn("nth", F.row_number().over(order) - 1).join(sizes, ["length", "part"]).withColumn("rank", F.col("before") + F.col("nth"))
-    ranked = ranked.select(*pieces.columns, "rank")
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = places.value.of(batch["length"].to_numpy(), batch["rank"].to_numpy())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)], [*batch.schema.names[:-1], "sequence_id", "offset"])
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-    placed = ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
-    return placed.join(whole.select("key", "ids"), "key").select(*whole.drop("key").columns, "sequence_id", "offset") if with_ids else placed
+    pieces = written(tokenised(docs, tokenizer_folder or os.environ["TOKENIZER_DIR"], with_ids), "pieces")
+    tasks = (pieces.agg(F.max("task")).first()[0] or 0) + 1
+    placed, sequences = None, 0
+    for first in range(0, tasks, TASKS_TOGETHER):
+        group = pieces.where(F.col("task").between(first, first + TASKS_TOGETHER - 1))
+        sizes = np.zeros((min(TASKS_TOGETHER, tasks - first), SEQUENCE), np.int64)
+        counts = group.groupBy("task", "length").count().toArrow()
+        sizes[counts["task"].to_numpy() - first, counts["length"].to_numpy() - 1] = counts["count"].to_numpy()
+        places = Places(fillings(sizes.sum(axis=0)), sequences)
+        shared, sequences = docs.sparkSession.sparkContext.broadcast((places, np.cumsum(sizes, axis=0) - sizes)), places.end
+        place = finder(shared, first)
+        more = group.withColumn("place", place("task", "length", "nth")).select(*(c for c in pieces.columns if c not in ("task", "nth")), "place.*")
+        placed = more if placed is None else placed.union(more)
+    return placed
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,6 +159,39 @@ def test_packing_restores_the_token_ids(docs, empty):
     assert packing.pack(empty).count() == 0
 
 
+@pytest.mark.parametrize(
+    "lengths",
+    [
+        np.repeat(np.arange(300, 700), 500),
+        np.clip(np.random.default_rng(1).lognormal(5.2, 0.9, 300_000), 1, 1024).astype(int),
+        np.repeat(np.arange(200, 360), 70),
+        np.array([1024, 1, 1, 1023, 600]),
+        np.zeros(0, int),
+    ],
+)
+def test_pieces_fill_nearly_as_few_sequences_as_possible(lengths):
+    pieces = np.bincount(lengths - 1, minlength=1024) if len(lengths) else np.zeros(1024, np.int64)
+    plan, held = packing.fillings(pieces), np.zeros(1024, np.int64)
+    for n, filling in plan:
+        assert n > 0 and sum(length * each for length, each in filling) <= 1024
+        for length, each in filling:
+            held[length - 1] += n * each
+    assert (held == pieces).all()
+    used, bound = sum(n for n, _ in plan), packing.program(pieces)[1]
+    assert bound - 1e-6 <= used <= sum(n for n, _ in packing.best_fit(pieces))
+    assert used <= (1.015 if lengths.max(initial=0) < 400 else 1.005) * bound + 2
+
+
+def test_many_tasks_are_packed_in_groups(docs, monkeypatch):
+    monkeypatch.setattr(packing, "TASKS_TOGETHER", 1)
+    room, n = collections.defaultdict(int), 0
+    for r in sorted(packing.pack(docs).collect(), key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == room[r["sequence_id"]]
+        room[r["sequence_id"]] += r["length"]
+        n += 1
+    assert n >= len(ROWS) and max(room.values()) <= 1024 and sorted(room) == list(range(len(room)))
+
+
 def test_pipeline_returns_the_token_ids(spark, docs):
     got = dict(corpus_pipeline.STAGES)["packing"](spark, docs, "").collect()
     assert got and all(len(r["ids"]) == r["length"] for r in got)
