@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolscope.llm import benchmarks, language, lines, packing, simhash
 from poolscope.llm.text import load
-from poolscope.session import written
+from poolscope.session import release_shuffles, written
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,11 +33,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    release_shuffles(spark)
     return benchmarks.keep_unleaked(docs, load(spark, folder, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token pieces, with their ids and their places in sequences."""
+    release_shuffles(spark)  # those of the stages before take as much disk as the token ids
     return packing.pack(docs, with_ids=True)
 
 
