@@ -1,9 +1,12 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The filter holds n-gram counts as powers of two: an n-gram seen c times is stored once for each level up to log2(c).
-Asking for one level after another until one is missing gives its count back, at a few bits per n-gram and without
-storing the n-gram. The filter grows with the corpus. Workers get a bounded group of its parts at a time, and texts
-are looked up in one group after the other.
+The filter holds n-gram counts by their logarithm: an n-gram seen c times is stored once for each level up to log2(c),
+and once for each of the next binary digits of c that is 1. Asking for one level after another until one is missing, then
+for the digits, gives the count back to within half a percent, without storing the n-gram. The filter grows with the
+corpus. Workers get a bounded group of its parts at a time, and texts are looked up in one group after the other.
+
+After any word, the probabilities of all words add up to one: what the filter may report of pairs never seen is a known
+share, and is taken off the others.
 """
 
 from __future__ import annotations
@@ -20,9 +23,15 @@ from pyspark.sql import functions as F
 from poolscope.llm.text import fold, hashes, load, mix, steps, words
 from poolscope.session import written
 
-# Probes for each level, and filter bits for each stored level; half of the bits end up set.
+# The filter is an array of 64-bit words. What is stored sets so many bits in each of so many words, and takes about as
+# many bits of the filter as given; then one in some 100,000 n-grams never stored is reported.
 PROBES = 3
-BITS_PER_LEVEL = 4.33
+BITS_PER_PROBE = 6
+STORED_BITS = 29
+
+# Binary digits of a count after its first, and the level that stands for the first of them.
+DIGITS = 7
+DIGIT_LEVEL = 64
 
 # Parts of the filter that workers hold at a time have about this size together; each group is a pass over the texts.
 FILTER_BYTES = 96 << 20
@@ -36,7 +45,7 @@ COMMON_WORDS = 200_000
 # Text bytes counted or scored together.
 COUNTED_BYTES = 6 << 20
 
-# How much a pair's share counts against the word's own: n / (n + PRIOR), n being how often the first word was seen.
+# A word counts as if it had been followed this many times more, by words in proportion to their own frequency.
 PRIOR = 8.0
 
 # Stands at the end of each text, and before its first word.
@@ -64,25 +73,34 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def levels(n: np.ndarray) -> np.ndarray:
-    return np.floor(np.log2(n)).astype(np.int64) + 1
+def probes(keys: np.ndarray, level: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(hash that chooses a word of the filter, bits in it) that stand for a level of each key, for one probe after the other."""
+    state = mix(keys, np.asarray(level, np.uint64) + np.zeros(len(keys), np.uint64))
+    for _ in range(PROBES):
+        state = mix(state, keys)
+        bits = np.zeros(len(keys), np.uint64)
+        for k in range(BITS_PER_PROBE):
+            bits |= np.uint64(1) << (state >> np.uint64(6 * k) & np.uint64(63))
+        yield state >> np.uint64(6 * BITS_PER_PROBE), bits
 
 
-def positions(keys: np.ndarray, level: int | np.ndarray, size: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The bits, among ``size``, that stand for a level of each key."""
-    step = mix(keys, np.asarray(level, np.uint64) + np.zeros(len(keys), np.uint64))
-    for k in range(PROBES):
-        yield ((step >> np.uint64(8)) * np.uint64(2 * k + 1) + (step << np.uint64(k + 1))) % np.asarray(size, np.uint64)
+def filter_part(keys: np.ndarray, n: np.ndarray) -> bytes:
+    """The part of the filter for ``keys`` seen ``n`` times."""
+    top = np.floor(np.log2(n)).astype(np.int64)
+    digits = np.where(top > DIGITS, n >> np.maximum(top - DIGITS, 0), n << np.maximum(DIGITS - top, 0))
+    stored = [(keys[top + 1 >= level], level) for level in range(1, int(top.max(initial=-1)) + 2)]
+    stored += [(keys[digits >> (DIGITS - 1 - k) & 1 == 1], DIGIT_LEVEL + k) for k in range(DIGITS)]
+    bits = np.zeros(max(1, sum(len(own) for own, _ in stored) * STORED_BITS // 64), np.uint64)
+    for own, level in stored:
+        for word, mask in probes(own, level):
+            np.bitwise_or.at(bits, (word % np.uint64(len(bits))).astype(np.int64), mask)
+    return bits.tobytes()
 
 
-def filter_part(keys: np.ndarray, n: np.ndarray) -> bytes:
-    """The bits for ``keys`` seen ``n`` times."""
-    level = levels(n)
-    bits = np.zeros(8 * max(1, int(level.sum() * BITS_PER_LEVEL / 8)), bool)
-    for stored in range(1, int(level.max(initial=0)) + 1):
-        for at in positions(keys[level >= stored], stored, len(bits)):
-            bits[at.astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+def false_share(part: bytes) -> float:
+    """The share of keys never stored that a part of the filter reports."""
+    filled = np.bitwise_count(np.frombuffer(part, np.uint64)) / 64
+    return float((filled**BITS_PER_PROBE).mean() ** PROBES)
 
 
 @dataclass
@@ -97,41 +115,47 @@ class CountFilter:
 
     @classmethod
     def of(cls, held: list[bytes], first: int = 0, parts: int | None = None) -> CountFilter:
-        size = np.array([8 * len(part) for part in held], np.int64)
-        return cls(np.frombuffer(b"".join(held), np.uint8), np.cumsum(size) - size, size, first, parts or len(held))
-
-    def level(self, keys: np.ndarray) -> np.ndarray:
-        """The highest level stored of each key, probed one by one until one is missing; 0 for keys of other parts."""
-        level, part = np.zeros(len(keys), np.uint8), part_of(keys, self.parts) - self.first
+        size = np.array([len(part) // 8 for part in held], np.int64)
+        return cls(np.frombuffer(b"".join(held), np.uint64), np.cumsum(size) - size, size, first, parts or len(held))
+
+    def holds(self, keys: np.ndarray, part: np.ndarray, level: np.ndarray | int) -> np.ndarray:
+        """Whether the level of each key is stored in its part."""
+        held, start, size = np.ones(len(keys), bool), self.start[part], self.size[part].astype(np.uint64)
+        for word, mask in probes(keys, level):
+            held &= self.bits[start + (word % size).astype(np.int64)] & mask == mask
+        return held
+
+    def codes(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key as level and digits, for :func:`counts`; 0 for keys of other parts."""
+        level, digits, part = np.zeros(len(keys), np.uint16), np.zeros(len(keys), np.uint16), part_of(keys, self.parts) - self.first
         open_ = np.flatnonzero((part >= 0) & (part < len(self.size)))
         while len(open_):
-            held = np.ones(len(open_), bool)
-            for at in positions(keys[open_], level[open_] + 1, self.size[part[open_]]):
-                at = at.astype(np.int64) + self.start[part[open_]]
-                held &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-            open_ = open_[held]
+            open_ = open_[self.holds(keys[open_], part[open_], level[open_] + 1)]
             level[open_] += 1
-            open_ = open_[level[open_] < 50]
-        return level
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        """About how often each key was seen."""
-        return middle(self.level(keys))
-
-    def token_levels(self, here: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Two rows: the level of each token, and that of its pair with the one before it."""
+            open_ = open_[level[open_] < DIGIT_LEVEL - 1]
+        for k in range(DIGITS):
+            open_ = np.flatnonzero(level > k + 1)
+            digits[open_] |= self.holds(keys[open_], part[open_], DIGIT_LEVEL + k).astype(np.uint16) << np.uint16(DIGITS - 1 - k)
+        return level << np.uint16(DIGITS) | digits
+
+    def token_codes(self, here: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Two rows: the count of each token, and that of its pair with the one before it."""
         distinct, place = np.unique(here, return_inverse=True)
-        return np.stack([self.level(distinct)[place], self.level(mix(before, here))])
+        return np.stack([self.codes(distinct)[place], self.codes(mix(before, here))])
 
 
-def middle(level: np.ndarray) -> np.ndarray:
-    """The middle of the counts of a level; those of the first are 1."""
-    return np.where(level > 1, 0.75 * 2.0**level, level)
+def counts(codes: np.ndarray) -> np.ndarray:
+    """How often a key was seen: exact up to 255, then in the middle of the numbers with the same digits."""
+    level, digits = (codes >> DIGITS).astype(np.float64), codes & (2**DIGITS - 1)
+    return np.where(level > 0, 2.0 ** (level - 1) * (1 + (digits + 0.5 * (level > DIGITS + 1)) / 2**DIGITS), 0.0)
 
 
 @dataclass
 class LanguageModel:
-    """``groups`` are the (first, end) of the parts of the filter that are held together; ``built`` has the parts."""
+    """``groups`` are the (first, end) of the parts of the filter that are held together; ``built`` has the parts.
+
+    ``false_pairs`` is how many words, of all, the filter reports after any word though they never followed it.
+    """
 
     built: DataFrame
     parts: int
@@ -140,51 +164,55 @@ class LanguageModel:
     distinct: int
     common: np.ndarray
     common_counts: np.ndarray
+    false_pairs: float
+
+    @property
+    def sizes(self) -> tuple[int, int, float]:
+        return self.tokens, self.distinct, self.false_pairs
 
     def filter(self, first: int, end: int) -> CountFilter:
         rows = self.built.where(F.col("part").between(first, end - 1)).select("part", "bits").toLocalIterator()
-        bits = dict.fromkeys(range(first, end), b"\0") | {r["part"]: bytes(r["bits"]) for r in rows}
+        bits = dict.fromkeys(range(first, end), bytes(8)) | {r["part"]: bytes(r["bits"]) for r in rows}
         return CountFilter.of([bits[k] for k in range(first, end)], first, self.parts)
 
 
-def log_probability(level: np.ndarray, tokens: int, distinct: int) -> np.ndarray:
-    """log10 of each token's probability after the one before it: the pair's share, smoothed by the word's own.
+def log_probability(codes: np.ndarray, tokens: int, distinct: int, false_pairs: float) -> np.ndarray:
+    """log10 of each token's probability after the one before it: how often it followed, smoothed by its own share.
 
-    ``level`` is that of whole texts. Each has the end token last, which also stands before its first word.
+    ``codes`` are those of whole texts. Each has the end token last, which also stands before its first word.
     """
-    seen, pair = middle(level[0]), middle(level[1])
+    seen, pair = counts(codes[0]), counts(codes[1])
     own, first = (seen + 1) / (tokens + distinct + 1), np.roll(seen, 1)
-    trust = first / (first + PRIOR)
-    return np.log10(trust * np.minimum(pair, first) / np.maximum(first, 1) + (1 - trust) * own)
+    return np.log10(np.minimum(1.0, (pair + PRIOR * own) / (first + PRIOR + false_pairs)))
 
 
 def scores_by_group(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(row, score) of ``docs`` (row, text), looked up in one group of the filter's parts after the other."""
-    found, sizes = None, (model.tokens, model.distinct)
+    found, sizes = None, model.sizes
     for group in model.groups:
         shared = docs.sparkSession.sparkContext.broadcast(model.filter(*group))
 
         def look_up(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in steps(batches, max_bytes=COUNTED_BYTES):
                 rows, here, before = tokens(batch["text"])
-                level, ends = shared.value.token_levels(here, before), np.searchsorted(rows, np.arange(batch.num_rows + 1))
-                packed = [zlib.compress(level[:, a:b].tobytes(), 1) for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(packed, pa.binary())], ["row", "levels"])
+                codes, ends = shared.value.token_codes(here, before), np.searchsorted(rows, np.arange(batch.num_rows + 1))
+                packed = [zlib.compress(codes[:, a:b].tobytes(), 1) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(packed, pa.binary())], ["row", "codes"])
 
-        more = written(docs.select("row", "text").mapInArrow(look_up, "row long, levels binary"), "ngram-levels")
+        more = written(docs.select("row", "text").mapInArrow(look_up, "row long, codes binary"), "ngram-counts")
         shared.destroy()
         found = more if found is None else found.union(more)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = []
-            for row in batch["levels"]:
-                # Each token and pair belongs to one group and has level 0 in the others.
-                level = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint8) for x in row.values)
-                score.append(float(log_probability(level.reshape(2, -1), *sizes).sum()))
+            for row in batch["codes"]:
+                # Each token and pair belongs to one group and has count 0 in the others.
+                codes = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint16) for x in row.values)
+                score.append(float(log_probability(codes.reshape(2, -1), *sizes).sum()))
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(score, pa.float64())], ["row", "score"])
 
-    return found.groupBy("row").agg(F.collect_list("levels").alias("levels")).mapInArrow(add_up, "row long, score double")
+    return found.groupBy("row").agg(F.collect_list("codes").alias("codes")).mapInArrow(add_up, "row long, score double")
 
 
 def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
@@ -206,11 +234,12 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
         word, pair = (counted(flat(kind).view(np.uint64), flat(f"{kind}_n").astype(np.int64)) for kind in ("word", "pair"))
         bits = filter_part(np.concatenate([word[0], pair[0]]), np.concatenate([word[1], pair[1]]))
         lists = [pa.ListArray.from_arrays(pa.array([0, len(word[0])], pa.int32()), pa.array(values)) for values in (word[0].view(np.int64), word[1])]
-        return pa.table([table["part"].slice(0, 1).combine_chunks(), pa.array([bits], pa.binary()), *lists], names=["part", "bits", "keys", "counts"])
+        return pa.table([table["part"].slice(0, 1).combine_chunks(), pa.array([bits], pa.binary()), pa.array([false_share(bits)]), *lists], names=["part", "bits", "false_share", "keys", "counts"])
 
     counts = docs.select("text").mapInArrow(count, "part int, word array<long>, word_n array<int>, pair array<long>, pair_n array<int>")
-    built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, keys array<long>, counts array<long>"), "ngram-filter")
-    size = {r["part"]: r["size"] for r in built.select("part", F.length("bits").alias("size")).collect()}
+    built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, false_share double, keys array<long>, counts array<long>"), "ngram-filter")
+    found = built.select("part", F.length("bits").alias("size"), "false_share").collect()
+    size, false = {r["part"]: r["size"] for r in found}, sum(r["false_share"] for r in found) / parts
     groups, held = [(0, 0)], 0
     for part in range(parts):
         held += size.get(part, 1)
@@ -225,7 +254,7 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     common = seen.where(F.col("n") >= (least or 1 << 62)).toArrow()
     key = common["key"].to_numpy().view(np.uint64)
     order = np.argsort(key)
-    return LanguageModel(built, parts, groups, total, distinct, key[order], common["n"].to_numpy()[order]), seen
+    return LanguageModel(built, parts, groups, total, distinct, key[order], common["n"].to_numpy()[order], false * distinct), seen
 
 
 def scored(docs: DataFrame, model: LanguageModel, seen: DataFrame) -> DataFrame:
@@ -239,7 +268,7 @@ def scored(docs: DataFrame, model: LanguageModel, seen: DataFrame) -> DataFrame:
     docs = docs if whole else written(docs, "numbered-texts")
     held = model.filter(*model.groups[0]) if whole else None
     shared = docs.sparkSession.sparkContext.broadcast((held, model.common, model.common_counts))
-    sizes = model.tokens, model.distinct
+    sizes = model.sizes
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, keys, counts = shared.value
@@ -249,7 +278,7 @@ def scored(docs: DataFrame, model: LanguageModel, seen: DataFrame) -> DataFrame:
             at = np.minimum(np.searchsorted(keys, here), max(0, len(keys) - 1))
             common = keys[at] == here if len(keys) else np.zeros(len(here), bool)
             logs = np.where(common, np.log10(counts[at] + 1.0) if len(keys) else 0.0, 0.0)
-            chances = log_probability(held.token_levels(here, before), *sizes) if held else np.zeros(len(here))
+            chances = log_probability(held.token_codes(here, before), *sizes) if held else np.zeros(len(here))
             others = np.concatenate([[0], np.cumsum(np.bincount(rows[~common], minlength=n))]).astype(np.int32)
             columns = [
                 batch["doc_id"], batch["held_out"], batch["row"], pa.array(size), pa.array(np.bincount(rows[common], minlength=n)),

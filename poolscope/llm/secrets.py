@@ -2,7 +2,8 @@
 
 A worklist starts with the text itself. Each layer is searched, and what can be decoded in it (URL and Unicode
 escapes, base64, compressed data) joins the list as a further layer, until nothing new turns up. A layer that came
-before from the same place is skipped, so a cycle ends. Every character of a layer knows where it comes from in the
+before from the same place is skipped, so a cycle ends. Compressed data is unpacked and searched in chunks, however
+large or deeply nested it is. Every character of a layer knows where it comes from in the
 text, which gives the spans of what is found in it.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from poolscope.llm.text import load, steps
 
 # Kinds of secrets in the order in which spans with the same start are listed.
-KINDS = ("assign", "access", "hex", "oversized")
+KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
@@ -39,8 +40,10 @@ WRAPPED = re.compile(
 )
 BREAK = re.compile(r"\s+")
 
-# Compressed data that grows beyond this isn't searched; its span is reported as oversized.
-LARGEST_LAYER = 32 << 20
+# Unpacked data is searched in chunks of about this many bytes. Each repeats the end of the one before, so what is up to
+# OVERLAP bytes long is whole in one of them.
+CHUNK = 8 << 20
+OVERLAP = 64 << 10
 
 Span = tuple[int, int, int]
 
@@ -56,23 +59,53 @@ def search(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def as_text(data: bytes) -> str:
-    """``data`` as text, uncompressed if need be; an error if it is too long. What is no UTF-8 gets a character for each byte."""
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-        unpacker = zlib.decompressobj(wbits=47)
-        try:
-            unpacked = unpacker.decompress(data, LARGEST_LAYER)
-        except zlib.error:
-            unpacked = b""  # text can begin like compressed data
-        if unpacker.unconsumed_tail and unpacked:
-            raise OverflowError
-        if unpacked:
-            return as_text(unpacked)
+    """``data`` as text; what is no UTF-8 gets a character for each byte."""
     try:
         return data.decode()
     except UnicodeDecodeError:
         return data.decode("latin-1")
 
 
+def is_packed(data: bytes) -> bool:
+    """Whether ``data`` begins like gzip or zlib data; text can do so too."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0)
+
+
+def unpacked(data: bytes) -> Iterator[bytes]:
+    """``data`` in chunks of about ``CHUNK`` bytes, unpacked as often as it is compressed.
+
+    ``unpackers`` has one for each level of compression, and ``work`` what is still to be fed to which of them. Data that
+    unpacks to itself ends where a level begins like one before.
+    """
+    unpackers, work, begun = [], [(0, data)], set()
+    while work:
+        level, data = work.pop()
+        if level == len(unpackers) and is_packed(data) and hash(data) not in begun:
+            begun.add(hash(data))
+            unpackers.append(zlib.decompressobj(wbits=47))
+        if level == len(unpackers) or unpackers[level] is None:
+            yield data
+            continue
+        try:
+            out = unpackers[level].decompress(data, CHUNK)
+        except zlib.error:
+            unpackers[level:] = [None]  # not compressed after all, or damaged from here on
+            out, level = data, level - 1
+        else:
+            if unpackers[level].unconsumed_tail:
+                work.append((level, unpackers[level].unconsumed_tail))
+        if out:
+            work.append((level + 1, out))
+
+
+def chunks(data: bytes) -> Iterator[str]:
+    """The texts to search in ``data``, with the end of each repeated in the next."""
+    before = b""
+    for chunk in unpacked(data):
+        yield as_text(before + chunk)
+        before = chunk[-OVERLAP:]
+
+
 def unescape(run: str) -> str:
     """What a run of escapes stands for."""
     if run[0] == "%":
@@ -102,15 +135,17 @@ def encoded(text: str) -> Iterator[tuple[int, int, str]]:
                 yield starts[k], ends[last], "".join(text[starts[k] : ends[last]].split())
             first = last + (width[last] == width[last - 1])
 
+
 def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Texts decoded from ``text``, with the start and end in it of what each of their characters comes from."""
+    """Texts decoded from ``text``, with the start and end in it of what each of their characters comes from.
+
+    Where all characters come from the same place, it is given once.
+    """
     pieces, starts, ends, done = [], [], [], 0
     for match in ESCAPES.finditer(text) if "%" in text or "\\" in text else ():
-        try:
-            plain = unescape(match[0])
-        except OverflowError:
-            yield "", np.array([match.start()]), np.array([match.end()])
-            continue
+        if match[0][0] == "%" and is_packed(data := unquote_to_bytes(match[0])):
+            yield from ((plain, np.array([match.start()]), np.array([match.end()])) for plain in chunks(data))
+        plain = unescape(match[0])
         step = len(match[0]) / max(1, len(plain))
         even = (np.arange(len(plain) + 1) * step).astype(np.int64) + match.start()
         exact = step.is_integer()  # else several escapes make one character, and each gets the whole run
@@ -124,30 +159,32 @@ def layers(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     for start, end, run in encoded(text):
         coded = run.rstrip("=").replace("-", "+").replace("_", "/")
         coded = coded[: len(coded) - (len(coded) % 4 == 1)]  # a single character more holds no byte
-        try:
-            plain = as_text(base64.b64decode(coded + "=" * (-len(coded) % 4)))
-        except OverflowError:
-            plain = ""
-        n = max(1, len(plain))
-        yield plain, np.full(n, start), np.full(n, end)
+        for plain in chunks(base64.b64decode(coded + "=" * (-len(coded) % 4))):
+            yield plain, np.array([start]), np.array([end])
 
 
 def spans(text: str) -> tuple[list[Span], list[Span]]:
     """(secrets in plain sight, all secrets) as sorted (start, index of kind, end)."""
     plain = sorted((start, KINDS.index(kind), end) for kind, start, end in search(text))
-    found, seen = set(plain), {(text, 0, len(text))}
-    work = list(layers(text))
+    found, seen = set(plain), {(hash(text), 0, len(text))}
+    # Layers still to come, decoded one at a time, with the places in the text of the characters that they come from.
+    work = [(layers(text), np.arange(len(text)), np.arange(len(text)) + 1)]
     while work:
-        layer, starts, ends = work.pop()
+        inner, starts, ends = work[-1]
+        layer, first, last = next(inner, (None, None, None))
+        if layer is None:
+            work.pop()
+            continue
         if not layer:
-            found.add((int(starts[0]), KINDS.index("oversized"), int(ends[0])))
             continue
-        place = layer, int(starts[0]), int(ends[-1])
+        starts, ends = starts[np.minimum(first, len(starts) - 1)], ends[np.minimum(last, len(ends)) - 1]
+        place = hash(layer), int(starts[0]), int(ends[-1])
         if place in seen:
             continue
         seen.add(place)
-        found.update((int(starts[a]), KINDS.index(kind), int(ends[b - 1])) for kind, a, b in search(layer))
-        work += [(inner, starts[a], ends[b - 1]) for inner, a, b in layers(layer)]
+        at = len(starts) - 1
+        found.update((int(starts[min(a, at)]), KINDS.index(kind), int(ends[min(b - 1, at)])) for kind, a, b in search(layer))
+        work.append((layers(layer), starts, ends))
     return plain, sorted(found)
 
 
@@ -160,7 +197,7 @@ def secrets(docs: DataFrame) -> DataFrame:
 
     Both columns list secrets as kind:start:end in code points (end exclusive), by start, then kind, with commas between:
     ``plain`` those that stand in the text as they are, ``spans`` also the encoded ones, whose span is the encoded part.
-    A null text has none.
+    A null text has none. Rows that repeat an id are searched each.
     """
 
     def scan(batches):

@@ -21,15 +21,19 @@ BUCKETS = 1 << 20
 # The machine is fitted on about this many labelled texts, chosen by a hash of their id.
 LABELLED_TEXTS = 20_000
 
-# Words are left out if fewer of these texts hold them, or if their share of toxic texts is less than so many standard
-# deviations from that of all texts: they can't be told from chance.
+# Words that fewer of these texts hold are left out.
 MIN_TEXTS = 5
-MIN_DEVIATION = 4.0
 
 FACTORS = 4
 ROUNDS = 150
 RATE = 0.05
+
+# How much weights and vectors are held down. A word whose share of toxic texts is less than TELLING standard deviations
+# from that of all texts is held down more, by the fourth power of what is missing, up to so many times: alone it says
+# little, but it may say much beside another word.
 SHRINK = 1e-4
+TELLING = 4.0
+MOST_SHRINK = 1_000.0
 
 
 def terms(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +73,18 @@ def train(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> Factoriz
     """Fit by gradient steps on all texts at once (Adam), with the rarer label weighted up to a third of the total."""
     n = len(labels)
     share = float(np.clip(labels.mean() if n else 0.0, 1e-3, 1 - 1e-3))
-    texts, toxic = np.bincount(buckets, minlength=BUCKETS), np.bincount(buckets, labels[rows], BUCKETS)
-    telling = (texts >= MIN_TEXTS) & (np.abs(toxic - share * texts) >= MIN_DEVIATION * np.sqrt(share * (1 - share) * texts))
+    known = np.bincount(buckets, minlength=BUCKETS) >= MIN_TEXTS
     place = np.zeros(BUCKETS, np.int32)
-    place[telling] = np.arange(1, telling.sum() + 1)
+    place[known] = np.arange(1, known.sum() + 1)
     at = place[buckets]
     rows, at = rows[at > 0], at[at > 0]
     size = int(place.max()) + 1
+    texts, toxic = np.maximum(1, np.bincount(at, minlength=size)), np.bincount(at, labels[rows], size)
+    deviation = np.maximum(np.abs(toxic - share * texts) / np.sqrt(share * (1 - share) * texts), 1e-9)
+    shrink = SHRINK * np.clip((TELLING / deviation) ** 4, 1, MOST_SHRINK)[:, None]
     weight = np.where(labels == 1, max(1.0, 0.5 * (1 - share) / share), 1.0) / max(1, n)
     rng = np.random.default_rng(1)
-    machine = FactorizationMachine(place, float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.01, (size, FACTORS)))
+    machine = FactorizationMachine(place, float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.02, (size, FACTORS)))
     machine.factors[0] = 0
     values = np.concatenate([machine.weights[:, None], machine.factors], axis=1)
     first, second = np.zeros_like(values), np.zeros_like(values)
@@ -89,7 +95,7 @@ def train(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> Factoriz
         by_term = np.bincount(at, error[rows], size)
         slope = np.stack([by_term, *(np.bincount(at, (error * column)[rows], size) for column in together.T)], axis=1)
         slope[:, 1:] -= machine.factors * by_term[:, None]
-        slope += SHRINK * values
+        slope += shrink * values
         slope[0] = 0
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         values = values - RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
@@ -102,7 +108,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Learn from the texts of ``docs`` (doc_id, text) whose ``labels`` (doc_id, toxic) are 0 or 1.
 
     About ``LABELLED_TEXTS`` of them are read, and only their hashed words reach the driver. Without labels every text
-    scores the same low value.
+    scores the same low value. Rows that repeat an id, in either table, count each.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
     share = int(1_000_000 * min(1.0, LABELLED_TEXTS / max(1, known.count())))

@@ -230,10 +230,28 @@ def test_a_filter_in_many_groups_scores_as_a_whole_one(spark, docs, monkeypatch)
 
 
 def test_bloom_filter_gives_counts_back():
-    keys = np.random.default_rng(1).integers(0, 2**64, 5000, dtype=np.uint64)
-    filled = perplexity.CountFilter.of([perplexity.filter_part(keys[:2500], np.full(2500, 20))])
-    assert (filled.count(keys[:2500]) >= 16).all()
-    assert (filled.count(keys[2500:]) > 0).mean() < 0.2
+    rng = np.random.default_rng(1)
+    keys, n = rng.integers(0, 2**64, 200_000, dtype=np.uint64), rng.integers(1, 5000, 100_000)
+    part = perplexity.filter_part(keys[:100_000], n)
+    filled = perplexity.CountFilter.of([part])
+    got = perplexity.counts(filled.codes(keys[:100_000]))
+    exact = (got == n) | (n > 255)
+    assert exact.mean() > 0.999 and (np.abs(got / n - 1) < 0.004).mean() > 0.999
+    false = (filled.codes(keys[100_000:]) > 0).mean()
+    assert perplexity.false_share(part) < 1e-4 and false < 2e-4
+
+
+def test_probabilities_after_a_word_add_up_to_one(spark):
+    texts = [(k, prose(RNG.randrange(1, 80))) for k in range(400)]
+    model, _ = perplexity.fit(spark.createDataFrame(texts, "doc_id long, text string"))
+    counted = collections.Counter(w for _, text in texts for w in [*words(text), None])
+    assert (model.tokens, model.distinct) == (sum(counted.values()), len(counted))
+    held = model.filter(0, model.parts)
+    every = np.array([perplexity.END if w is None else xxhash.xxh64_intdigest(w) for w in counted], np.uint64)
+    for first in every[:30]:
+        tokens = np.column_stack([np.full(len(every), first), every]).ravel()  # each word after the first one
+        codes = held.token_codes(tokens, np.roll(tokens, 1))
+        assert (10 ** perplexity.log_probability(codes, *model.sizes)[1::2]).sum() == pytest.approx(1, abs=0.01)
 
 
 def test_languages_are_told_apart(spark, docs, empty):
@@ -248,6 +266,19 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.keep_identified(empty).count() == 0
 
 
+def test_toxicity_learns_words_that_are_toxic_only_together(spark):
+    rows = []
+    for k in range(8000):
+        both, insult = k % 400 == 0, k % 10 == 5
+        ends = ["firstword"] * (both or k % 20 == 1) + ["secondword"] * (both or k % 20 == 2) + ["plaininsult"] * insult
+        rows.append((k, " ".join([prose(20), *ends]), int(both or insult)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.fit(labelled, labelled)
+    asked = [f"{prose(20)} {end}" for end in ("firstword secondword", "firstword", "secondword", "plaininsult", "") for _ in range(20)]
+    scores = machine.score(pa.array(asked)).reshape(5, 20) >= 0.5
+    assert scores.mean(axis=1).tolist() == pytest.approx([1, 0, 0, 1, 0], abs=0.1)
+
+
 def test_toxicity_learns_a_telling_word(spark, empty):
     rows = [(k, prose(20) + (" dreadfulword" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(400)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
@@ -268,6 +299,50 @@ def test_secrets_under_several_layers():
     assert secrets.spans("password: short")[1] == []
 
 
+def test_secrets_in_deep_endless_and_large_compressed_data():
+    secret = b'token = "abcdef123456"'  # made up
+    deep = secret
+    for _ in range(1200):
+        deep = gzip.compress(deep, 0, mtime=0)
+    large = gzip.compress(b"some words. " * 3_000_000 + secret + b" and more" * 100_000)
+    twice = gzip.compress(gzip.compress(random.Random(2).randbytes(9 << 20) + secret))
+    for data in (deep, large, twice):
+        hidden = base64.b64encode(data).decode()
+        assert secrets.spans(f"see {hidden}")[1][0] == (4, 0, 4 + len(hidden))
+
+
+def test_data_that_unpacks_to_itself_ends(monkeypatch):
+    packed = gzip.compress(b"anything")
+
+    class Endless:  # stands for the unpacker of data made to unpack to itself
+        unconsumed_tail = b""
+
+        def decompress(self, data, size):
+            return data
+
+    monkeypatch.setattr(secrets.zlib, "decompressobj", lambda wbits: Endless())
+    assert list(secrets.unpacked(packed)) == [packed]
+
+
+def test_plain_secrets_match_a_scan():
+    rng, letters = random.Random(4), "abcdef0189AKIZ \n=:\"'._-"
+    parts = ["password", "Token", "api_key", "apikey", "AKIA", "secret ", "0123456789abcdef", " = ", ": "]
+    for _ in range(300):
+        text = "".join(rng.choice(parts) if rng.random() < 0.4 else rng.choice(letters) for _ in range(60))
+        expected = []
+        for kind, alphabet, start, least in (("access", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "AKIA", 20), ("hex", "0123456789abcdef", "", 24)):
+            at = 0
+            while at < len(text):
+                end = at
+                while end < len(text) and text[end] in alphabet:
+                    end += 1
+                if text.startswith(start, at) and end - at >= max(least, 1) and end > at:
+                    expected.append((at, kind, end))
+                at = end if text.startswith(start, at) and end - at > len(start) else at + 1
+        got = [(start, secrets.KINDS[kind], end) for start, kind, end in secrets.spans(text)[0]]
+        assert sorted(x for x in got if x[1] != "assign") == sorted(expected)
+
+
 def test_an_encoded_secret_is_found_at_each_of_its_places():
     hidden = base64.b64encode(b'token = "abcdef123456"').decode()  # made up
     text = f"first {hidden} then {hidden} end"
