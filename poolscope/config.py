@@ -43,8 +43,18 @@ MONTH_DAYS = 30
 QUANTILE_PROBABILITIES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 # Lookup tables (asset list, price book) are broadcast to joins only up to
-# this many rows; larger ones are shuffle-joined.
+# this many rows and bytes; larger ones are shuffle-joined.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 # Relative standard error of the approximate distinct counts.
 APPROX_RSD = 0.01
+
+# Symbol under which the chain's native coin is quoted.
+NATIVE_SYMBOL = "WMATIC"
+
+# Pools are similar from this share of common investors on.
+MIN_SIMILARITY = 0.1
+
+# Lengths in days of the ranges for which distinct investors are counted.
+RANGE_DAYS = (1, 7, 30, 365)

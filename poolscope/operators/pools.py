@@ -51,8 +51,8 @@ def pool_transactions(chain_txs: DataFrame, pools: DataFrame) -> DataFrame:
     )
 
 
-def value_words(event_logs: DataFrame) -> DataFrame:
-    """Deposit and withdrawal events of any contract, with the payload word that holds the fund value."""
+def value_words(event_logs: DataFrame, *more: str) -> DataFrame:
+    """Deposit and withdrawal events of any contract, with the payload word that holds the fund value and columns ``more``."""
     logs = select_events(event_logs, [DEPOSIT_TOPIC, WITHDRAWAL_TOPIC])
     is_deposit = F.col("topic1") == F.lit(DEPOSIT_TOPIC)
     return logs.select(
@@ -65,6 +65,7 @@ def value_words(event_logs: DataFrame) -> DataFrame:
         F.when(is_deposit, payload_word("data", DEPOSIT_VALUE_WORD))
         .otherwise(payload_word("data", WITHDRAWAL_VALUE_WORD))
         .alias("word"),
+        *more,
     )
 
 

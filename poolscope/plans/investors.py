@@ -18,6 +18,7 @@ from poolscope.functions.binary import hex_text
 from poolscope.functions.timecols import month_start
 from poolscope.operators.calendar import day_calendar
 from poolscope.operators.components import connected_components
+from poolscope.operators.lookup import small_side
 from poolscope.operators.pools import pool_transactions, successful_pools
 from poolscope.session import written
 
@@ -356,10 +357,10 @@ def linked_investors(fund_creations: DataFrame, chain_txs: DataFrame) -> DataFra
     """
     investors = written(pool_transactions(chain_txs, successful_pools(fund_creations)).select("account").distinct(), "investors")
     sent = chain_txs.filter(F.col("success") & (F.col("value") > 0)).select(F.col("from").alias("a"), F.col("to").alias("b"))
-    links = sent.filter("a <> b").distinct()
+    links = sent.filter("a <> b")
     for end in ("a", "b"):
-        links = links.join(investors.withColumnRenamed("account", end), end, "left_semi")
-    named = connected_components(links).withColumnRenamed("node", "account")
+        links = links.join(small_side(investors.withColumnRenamed("account", end)), end, "left_semi")
+    named = connected_components(links.distinct()).withColumnRenamed("node", "account")
     groups = investors.join(named, "account", "left").select("account", F.coalesce("component", "account").alias("group"))
     sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
     return groups.join(sizes, "group").select(hex_text("account").alias("account"), hex_text("group").alias("group_id"), "group_size")

@@ -14,10 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.config import POOL_NAMESPACE, START_DATE, WEEK_DAYS
+from poolscope.config import MIN_SIMILARITY, NATIVE_SYMBOL, POOL_NAMESPACE, RANGE_DAYS, START_DATE, WEEK_DAYS
 from poolscope.functions.binary import among, hex_bytes, hex_text
-from poolscope.plans import activity, catalog, contracts, farms, flows, investors, loading, managers, pricing, tvl
-from poolscope.session import work_dir
+from poolscope.plans import activity, catalog, contracts, farms, flows, gains, investors, loading, managers, overlap, pricing, transactions, tvl
+from poolscope.session import work_dir, written
 from poolscope.sources.tables import Tables, load_table
 
 
@@ -533,6 +533,51 @@ def tvl_change_sources(
     return flows.tvl_change_sources(spark, t.fund_creations, t.event_logs, t.fund_flows, start_date, as_of or utc_now())
 
 
+def realised_gains(spark: SparkSession, location: str) -> DataFrame:
+    """Gain of each withdrawal on each deposit whose shares it sells, oldest first."""
+    return gains.realised_gains(Tables(spark, location).fund_flows)
+
+
+def money_weighted_returns(spark: SparkSession, location: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Yearly growth of each investor's money over all pools."""
+    return gains.money_weighted_returns(Tables(spark, location).fund_flows, as_of or utc_now())
+
+
+def reconcile_flows(spark: SparkSession, location: str) -> DataFrame:
+    """Deposits and withdrawals on which raw events and decoded flows disagree."""
+    t = Tables(spark, location)
+    return transactions.reconcile_flows(t.fund_creations, t.event_logs, t.fund_flows)
+
+
+def transaction_usd_values(spark: SparkSession, location: str, symbol: str = NATIVE_SYMBOL) -> DataFrame:
+    """What each transaction moved and cost in fees, in USD at the last price of the native coin, quoted as ``symbol``."""
+    t = Tables(spark, location)
+    return transactions.transaction_usd_values(t.chain_txs, t.usd_quotes, symbol)
+
+
+def similar_pools(spark: SparkSession, location: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Pairs of pools that share many of their investors."""
+    t = Tables(spark, location)
+    return overlap.similar_pools(t.fund_creations, t.chain_txs, min_similarity)
+
+
+def investors_by_range(
+    spark: SparkSession, location: str, ranges: list[tuple[dt.date, dt.date]] | None = None,
+    start_date: dt.date = START_DATE, as_of: dt.datetime | None = None,
+) -> DataFrame:
+    """About how many distinct investors each of ``ranges`` (first and last day) has.
+
+    Without ``ranges``, those of ``RANGE_DAYS`` days that end on each day from ``start_date`` to ``as_of``.
+    """
+    if ranges is None:
+        days = ((as_of or utc_now()).date() - start_date).days + 1
+        ends = [start_date + dt.timedelta(days=k) for k in range(days)]
+        ranges = [(end - dt.timedelta(days=n - 1), end) for end in ends for n in RANGE_DAYS]
+    t = Tables(spark, location)
+    summaries = written(overlap.daily_summaries(t.fund_creations, t.chain_txs), "investor-summaries")
+    return overlap.investors_by_range(spark, summaries, ranges)
+
+
 # Farms
 
 

@@ -44,12 +44,17 @@ TVL_SCHEMA = "date date, tvl decimal(38,18)"
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with ``schema`` if nothing is written yet."""
+    return read_if_written(spark, path, schema) or spark.createDataFrame([], schema)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, which may have no rows and so no file; None if nothing was ever written there."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
 
 
 def month_key(day: F.Column | str) -> F.Column:
@@ -114,8 +119,8 @@ def catch_up(spark: SparkSession, fund_creations: DataFrame, output: str, start_
 
 def new_pools(spark: SparkSession, fund_creations: DataFrame, output: str) -> DataFrame | None:
     """Creation rows of pools that the last run into ``output`` didn't know; None before the first run."""
-    known = read_or_empty(spark, f"{output}/pools", "fund_address binary")
-    if known.isEmpty():
+    known = read_if_written(spark, f"{output}/pools", "fund_address binary")
+    if known is None:
         return None
     return fund_creations.join(known, fund_creations["output_0"] == known["fund_address"], "left_anti")
 
