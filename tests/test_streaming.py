@@ -268,3 +268,22 @@ def test_decoding_writes_short_payloads_to_a_quarantine(spark, feed, tmp_path):
     got = reports.decode_value_events(spark, location, output=str(tmp_path / "values"))
     short = spark.read.parquet(str(tmp_path / "values/value_events_quarantine"))
     assert got.count() == 2 and [r["block_number"] for r in short.collect()] == [11]
+
+
+def test_streams_that_start_without_any_pool_catch_up(spark, tmp_path):
+    location = str(tmp_path / "tables")
+    add = lambda name, rows: table(spark, name, rows).write.mode("append").parquet(f"{location}/{name}.parquet")
+    as_of = dt.datetime(2024, 1, 9)
+    jobs_of = {
+        "tvl_daily_upsert": (lambda output: jobs.tvl_daily_upsert(spark, location, output=output, as_of=as_of), lambda: reports.tvl_daily(spark, location, as_of=as_of)),
+        "first_seen": (lambda output: jobs.stream_investor_first_seen(spark, location, output=output).select("account"), lambda: reports.investor_days(spark, location).select("account").distinct()),
+    }
+    add("event_logs", [value_log(A, 10, 0, 3 * E18, day=2)])
+    add("chain_txs", [tx(U, A, 2)])
+    add("fund_creations", [])
+    for name, (stream, _) in jobs_of.items():
+        stream(str(tmp_path / name)).count()
+    add("fund_creations", [creation(A)])
+    for name, (stream, batch) in jobs_of.items():
+        expected = rows_of(batch())
+        assert expected and [row for row in rows_of(stream(str(tmp_path / name))) if row[-1]] == [row for row in expected if row[-1]]
