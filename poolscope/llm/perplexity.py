@@ -1,9 +1,10 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The filter holds n-gram counts by their logarithm: an n-gram seen c times is stored once for each level up to log2(c),
-and once for each of the next binary digits of c that is 1. Asking for one level after another until one is missing, then
-for the digits, gives the count back to within half a percent, without storing the n-gram. The filter grows with the
-corpus. Workers get a bounded group of its parts at a time, and texts are looked up in one group after the other.
+The filter holds n-gram counts as powers of two: an n-gram is stored once for each level up to log2 of its count. Asking
+for one level after another until one is missing gives the count back, without storing the n-gram. Counts of pairs are
+rounded up or down by chance, so that their sums stay right. Those of single words also have their next binary digits.
+The filter grows with the corpus. Workers get a bounded group of its parts at a time, and texts are looked up in one group
+after the other.
 
 After any word, the probabilities of all words add up to one: what the filter may report of pairs never seen is a known
 share, and is taken off the others.
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 from poolscope.llm.text import fold, hashes, load, mix, steps, words
 from poolscope.session import written
 
-# The filter is an array of 64-bit words. What is stored sets so many bits in each of so many words, and takes about as
-# many bits of the filter as given; then one in some 100,000 n-grams never stored is reported.
-PROBES = 3
-BITS_PER_PROBE = 6
-STORED_BITS = 29
+# The filter is an array of 64-bit words. What is stored sets up to four bits in each of so many words, and takes about as
+# many bits of the filter as given; then about one in a hundred n-grams never stored is reported.
+PROBES = 2
+STORED_BITS = 12
+MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(5).integers(0, 64, (1 << 12, 4), dtype=np.uint64), axis=1)
 
-# Binary digits of a count after its first, and the level that stands for the first of them.
+# Binary digits of a word's count after its first, and the level that stands for the first of them.
 DIGITS = 7
 DIGIT_LEVEL = 64
 
@@ -76,20 +77,25 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 def probes(keys: np.ndarray, level: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(hash that chooses a word of the filter, bits in it) that stand for a level of each key, for one probe after the other."""
     state = mix(keys, np.asarray(level, np.uint64) + np.zeros(len(keys), np.uint64))
-    for _ in range(PROBES):
-        state = mix(state, keys)
-        bits = np.zeros(len(keys), np.uint64)
-        for k in range(BITS_PER_PROBE):
-            bits |= np.uint64(1) << (state >> np.uint64(6 * k) & np.uint64(63))
-        yield state >> np.uint64(6 * BITS_PER_PROBE), bits
-
-
-def filter_part(keys: np.ndarray, n: np.ndarray) -> bytes:
-    """The part of the filter for ``keys`` seen ``n`` times."""
-    top = np.floor(np.log2(n)).astype(np.int64)
-    digits = np.where(top > DIGITS, n >> np.maximum(top - DIGITS, 0), n << np.maximum(DIGITS - top, 0))
+    for k in range(PROBES):
+        yield state >> np.uint64(24 - 8 * k), MASKS[(state >> np.uint64(12 * k) & np.uint64(len(MASKS) - 1)).astype(np.int64)]
+        state = state * np.uint64(0xD6E8FEB86659FD93)
+
+
+def power(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The exponent of a power of two near ``n``: the lower or the higher one, by the key, such that ``n`` is the average."""
+    low = np.floor(np.log2(n)).astype(np.int64)
+    chance = (mix(keys, keys) >> np.uint64(11)).astype(np.float64) / 2.0**53
+    return low + (chance < n / 2.0**low - 1)
+
+
+def filter_part(words: np.ndarray, word_n: np.ndarray, pairs: np.ndarray, pair_n: np.ndarray) -> bytes:
+    """The part of the filter for ``words`` and ``pairs`` seen so many times."""
+    top = np.floor(np.log2(word_n)).astype(np.int64)
+    digits = np.where(top > DIGITS, word_n >> np.maximum(top - DIGITS, 0), word_n << np.maximum(DIGITS - top, 0))
+    keys, top = np.concatenate([words, pairs]), np.concatenate([top, power(pairs, pair_n)])
     stored = [(keys[top + 1 >= level], level) for level in range(1, int(top.max(initial=-1)) + 2)]
-    stored += [(keys[digits >> (DIGITS - 1 - k) & 1 == 1], DIGIT_LEVEL + k) for k in range(DIGITS)]
+    stored += [(words[digits >> (DIGITS - 1 - k) & 1 == 1], DIGIT_LEVEL + k) for k in range(DIGITS)]
     bits = np.zeros(max(1, sum(len(own) for own, _ in stored) * STORED_BITS // 64), np.uint64)
     for own, level in stored:
         for word, mask in probes(own, level):
@@ -97,10 +103,11 @@ def filter_part(keys: np.ndarray, n: np.ndarray) -> bytes:
     return bits.tobytes()
 
 
-def false_share(part: bytes) -> float:
-    """The share of keys never stored that a part of the filter reports."""
-    filled = np.bitwise_count(np.frombuffer(part, np.uint64)) / 64
-    return float((filled**BITS_PER_PROBE).mean() ** PROBES)
+def false_count(part: bytes) -> float:
+    """The average count that a part of the filter reports for pairs never stored: each level holds with the same chance."""
+    bits = np.frombuffer(part, np.uint64)[:4096]  # its words are filled by chance, so some tell of all
+    share = float(np.mean([(bits & mask == mask).mean() for mask in MASKS[:512]])) ** PROBES
+    return share / (1 - 2 * share)  # 1 at the first level, and with each further one twice as much
 
 
 @dataclass
@@ -125,27 +132,33 @@ class CountFilter:
             held &= self.bits[start + (word % size).astype(np.int64)] & mask == mask
         return held
 
-    def codes(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key as level and digits, for :func:`counts`; 0 for keys of other parts."""
-        level, digits, part = np.zeros(len(keys), np.uint16), np.zeros(len(keys), np.uint16), part_of(keys, self.parts) - self.first
+    def levels(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The highest level stored of each key, probed one by one until one is missing, and the key's part; 0 for keys of other parts."""
+        level, part = np.zeros(len(keys), np.uint16), part_of(keys, self.parts) - self.first
         open_ = np.flatnonzero((part >= 0) & (part < len(self.size)))
         while len(open_):
             open_ = open_[self.holds(keys[open_], part[open_], level[open_] + 1)]
             level[open_] += 1
             open_ = open_[level[open_] < DIGIT_LEVEL - 1]
+        return level, part
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """The count of each word as level and digits, for :func:`counts`."""
+        level, part = self.levels(words)
+        digits = np.zeros(len(words), np.uint16)
         for k in range(DIGITS):
             open_ = np.flatnonzero(level > k + 1)
-            digits[open_] |= self.holds(keys[open_], part[open_], DIGIT_LEVEL + k).astype(np.uint16) << np.uint16(DIGITS - 1 - k)
+            digits[open_] |= self.holds(words[open_], part[open_], DIGIT_LEVEL + k).astype(np.uint16) << np.uint16(DIGITS - 1 - k)
         return level << np.uint16(DIGITS) | digits
 
     def token_codes(self, here: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Two rows: the count of each token, and that of its pair with the one before it."""
         distinct, place = np.unique(here, return_inverse=True)
-        return np.stack([self.codes(distinct)[place], self.codes(mix(before, here))])
+        return np.stack([self.codes(distinct)[place], self.levels(mix(before, here))[0] << np.uint16(DIGITS)])
 
 
 def counts(codes: np.ndarray) -> np.ndarray:
-    """How often a key was seen: exact up to 255, then in the middle of the numbers with the same digits."""
+    """How often a word was seen: exact up to 255, then in the middle of the numbers with the same digits."""
     level, digits = (codes >> DIGITS).astype(np.float64), codes & (2**DIGITS - 1)
     return np.where(level > 0, 2.0 ** (level - 1) * (1 + (digits + 0.5 * (level > DIGITS + 1)) / 2**DIGITS), 0.0)
 
@@ -154,7 +167,7 @@ def counts(codes: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """``groups`` are the (first, end) of the parts of the filter that are held together; ``built`` has the parts.
 
-    ``false_pairs`` is how many words, of all, the filter reports after any word though they never followed it.
+    ``false_pairs`` is the sum of the counts that the filter reports after any word for those that never followed it.
     """
 
     built: DataFrame
@@ -181,7 +194,7 @@ def log_probability(codes: np.ndarray, tokens: int, distinct: int, false_pairs:
 
     ``codes`` are those of whole texts. Each has the end token last, which also stands before its first word.
     """
-    seen, pair = counts(codes[0]), counts(codes[1])
+    seen, pair = counts(codes[0]), np.floor(2.0 ** ((codes[1] >> DIGITS) - 1.0))
     own, first = (seen + 1) / (tokens + distinct + 1), np.roll(seen, 1)
     return np.log10(np.minimum(1.0, (pair + PRIOR * own) / (first + PRIOR + false_pairs)))
 
@@ -232,14 +245,14 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     def build(table: pa.Table) -> pa.Table:
         flat = lambda name: np.concatenate([chunk.flatten().to_numpy() for chunk in table[name].chunks])
         word, pair = (counted(flat(kind).view(np.uint64), flat(f"{kind}_n").astype(np.int64)) for kind in ("word", "pair"))
-        bits = filter_part(np.concatenate([word[0], pair[0]]), np.concatenate([word[1], pair[1]]))
+        bits = filter_part(*word, *pair)
         lists = [pa.ListArray.from_arrays(pa.array([0, len(word[0])], pa.int32()), pa.array(values)) for values in (word[0].view(np.int64), word[1])]
-        return pa.table([table["part"].slice(0, 1).combine_chunks(), pa.array([bits], pa.binary()), pa.array([false_share(bits)]), *lists], names=["part", "bits", "false_share", "keys", "counts"])
+        return pa.table([table["part"].slice(0, 1).combine_chunks(), pa.array([bits], pa.binary()), pa.array([false_count(bits)]), *lists], names=["part", "bits", "false_count", "keys", "counts"])
 
     counts = docs.select("text").mapInArrow(count, "part int, word array<long>, word_n array<int>, pair array<long>, pair_n array<int>")
-    built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, false_share double, keys array<long>, counts array<long>"), "ngram-filter")
-    found = built.select("part", F.length("bits").alias("size"), "false_share").collect()
-    size, false = {r["part"]: r["size"] for r in found}, sum(r["false_share"] for r in found) / parts
+    built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, false_count double, keys array<long>, counts array<long>"), "ngram-filter")
+    found = built.select("part", F.length("bits").alias("size"), "false_count").collect()
+    size, false = {r["part"]: r["size"] for r in found}, sum(r["false_count"] for r in found) / parts
     groups, held = [(0, 0)], 0
     for part in range(parts):
         held += size.get(part, 1)
