@@ -81,10 +81,14 @@ class Items:
 
     def rare(self, counts: dict[int, int]) -> Items:
         """Without the seeds that are common in the corpus; each item keeps at least half of its own."""
-        often = np.array([counts.get(i, 0) for i in np.searchsorted(self.seed, self.seed)], np.int64)
-        middle = np.zeros(len(self.ids))
-        for item in np.unique(self.item):
-            middle[item] = np.median(often[self.item == item])
+        first = np.searchsorted(self.seed, self.seed)  # equal seeds are counted at the first of them
+        often = np.zeros(len(self.seed), np.int64)
+        often[list(counts)] = list(counts.values())
+        often = often[first]
+        # Seeds by item and count; the middle of each item's slice is its median.
+        order, size = np.lexsort((often, self.item)), np.bincount(self.item, minlength=len(self.ids))
+        start, by_item = np.cumsum(size) - size, np.append(often[order], 0)
+        middle = (by_item[start + np.maximum(size - 1, 0) // 2] + by_item[start + size // 2]) / 2
         keep = often <= COMMON * np.maximum(middle[self.item], 10)
         return Items(self.ids, self.words, self.seed[keep], self.item[keep], self.at[keep])
 

@@ -108,8 +108,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     # The anti join keeps the lines that no run holds more recently; what it removes is gathered per document.
     gone = lines.join(runs.frequent(), "key").where("doc_id < last_doc").groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("key").alias("line_keys"))
     strip = arrow_udf(without_lines, "struct<text:string,n_lines:long,n_dropped:long>")
-    joined = docs.join(gone, F.col("doc_id") == F.col("line_doc"), "left")
-    return joined.select(*[docs[c] for c in docs.columns], strip(docs["text"], F.col("line_keys")).alias("lines"))
+    joined = docs.join(gone, docs["doc_id"] == gone["line_doc"], "left")
+    return joined.select(*[docs[c] for c in docs.columns], strip(docs["text"], gone["line_keys"]).alias("lines"))
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -222,10 +222,11 @@ def without(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     for text, own in zip(texts.cast(pa.binary()), ranges, strict=True):
         data, n, spans = text.as_py() or b"", 0, 0
         if own.is_valid:
-            starts, ends = (own.values.field(name).to_numpy() for name in ("start", "end"))
+            # Where rows repeat an id, a range may lie beyond the end of the shorter text.
+            starts, ends = (np.minimum(own.values.field(name).to_numpy(), len(data)) for name in ("start", "end"))
             depth = np.cumsum(np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1))
             gone = depth[:-1] > 0
-            n, spans = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+            n, spans = int(gone.sum()), int(gone[:1].sum()) + int((gone[1:] & ~gone[:-1]).sum())
             data = np.frombuffer(data, np.uint8)[~gone].tobytes()
         kept.append(data)
         removed.append(n)
@@ -243,8 +244,8 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ranges = repeats(texts).groupBy(F.col("doc_id").alias("range_doc")).agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     cut = arrow_udf(without, "struct<kept:binary,n_removed:long,n_spans:long>")
-    joined = docs.join(ranges, F.col("doc_id") == F.col("range_doc"), "left")
-    return joined.select(*[docs[c] for c in docs.columns], cut(docs["text"], F.col("ranges")).alias("rest"))
+    joined = docs.join(ranges, docs["doc_id"] == ranges["range_doc"], "left")
+    return joined.select(*[docs[c] for c in docs.columns], cut(docs["text"], ranges["ranges"]).alias("rest"))
 
 
 def deduplicate_strings(spark: SparkSession, folder: str) -> DataFrame:

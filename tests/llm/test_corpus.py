@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -32,7 +33,7 @@ def prose(n: int) -> str:
 def rows() -> list[tuple[int, str | None]]:
     """Texts with nulls, blanks, copies, near copies, shared lines and one very long text."""
     base = [prose(60) for _ in range(12)]
-    texts = [None, "", " \n\t ", "x", "a \x0b b", *base, base[0], base[1] + " extra", prose(9_000), "abc " * 200, "é" * 150, "é" * 150]
+    texts = [None, "", " \n\t ", "x", "a \x0b b", *base, base[0], base[1] + " extra", prose(9_000), "abc " * 200, "# a | b\n# a | b\n\n\n<x> $5 & 3%\n# a | b", "é" * 150, "é" * 150]
     texts += [f"{prose(5)}\n {LONG_LINE.upper()} \n{prose(5)}" for _ in range(6)]
     return [(3 * i + 1, text) for i, text in enumerate(texts)]
 
@@ -131,12 +132,44 @@ def test_repeated_strings_match_a_scan(docs, empty):
     assert substrings.drop_repeated_strings(empty).count() == 0
 
 
+def test_rows_that_repeat_an_id_and_clashing_columns(spark):
+    passage = prose(60)
+    texts = [(1, passage, 1), (2, f"{prose(40)} {passage}", 2), (2, "short", 3), (2, "", 4), (2, None, 5)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, ranges int").withColumn("range_doc", F.lit(0)).withColumn("line_doc", F.lit(0)).withColumn("line_keys", F.lit(0))
+    got = {r["ranges"]: r["rest"]["n_removed"] for r in substrings.drop_repeated_strings(docs).collect()}
+    assert got[1] == 0 and got[2] >= len(passage) and got[4] == got[5] == 0
+    assert lines.drop_repeated_lines(docs).select("lines.n_lines").count() == 5
+
+
+def test_common_seeds_are_left_out_by_item():
+    rng = np.random.default_rng(2)
+    items = benchmarks.Items.of(list(range(60)), [prose(rng.integers(1, 30)) for _ in range(60)])
+    counts = {int(k): int(rng.integers(1, 2000)) for k in np.unique(np.searchsorted(items.seed, items.seed)) if rng.random() < 0.8}
+    often = [counts.get(int(k), 0) for k in np.searchsorted(items.seed, items.seed)]
+    middle = {item: np.median([n for n, own in zip(often, items.item) if own == item]) for item in set(items.item)}
+    expected = [n <= benchmarks.COMMON * max(middle[item], 10) for n, item in zip(often, items.item)]
+    assert items.rare(counts).at.tolist() == items.at[expected].tolist() and not all(expected)
+
+
+def test_alignment_matches_a_plain_one():
+    rng = random.Random(8)
+    for _ in range(200):
+        item, passage = ([rng.randrange(6) for _ in range(rng.randrange(1, 9))] for _ in range(2))
+        table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+        for i, a in enumerate(item):
+            for j, b in enumerate(passage):
+                table[i + 1][j + 1] = max(0, table[i][j] + (2 if a == b else -1), table[i][j + 1] - 1, table[i + 1][j] - 1)
+        assert benchmarks.align(np.array(item), np.array(passage))[0] == max(map(max, table)) / (2 * len(item))
+
+
 def test_quality_ledger_counts(docs, empty):
     for r in quality.ledger(docs).collect():
         own = words(dict(ROWS)[r["doc_id"]])
         runs = collections.Counter(zip(own, own[1:], own[2:]))
         repeated = {k + j for k, run in enumerate(zip(own, own[1:], own[2:])) if runs[run] > 1 for j in range(3)}
         assert (r["n_words"], r["n_repeat_words"], r["word_chars"]) == (len(own), len(repeated), sum(map(len, own)))
+        full = [line for line in (dict(ROWS)[r["doc_id"]] or "").split("\n") if words(line)]
+        assert (r["n_symbols"], r["n_dup_lines"]) == (sum(c in "#*$%&|<>" for w in own for c in w), len(full) - len(set(full)))
         assert bool(r["failures"] & quality.mask(["few_words"])) == (len(own) < 50)
     only = {r["rule"]: (r["failing"], r["failing_only_this"]) for r in quality.ablations(quality.ledger(docs), "full").collect()}
     assert only["few_words"][0] == sum(len(words(text)) < 50 for _, text in ROWS)
