@@ -25,7 +25,7 @@ LABELLED_TEXTS = 20_000
 MIN_TEXTS = 5
 
 FACTORS = 4
-ROUNDS = 150
+ROUNDS = 100
 RATE = 0.05
 
 # How much weights and vectors are held down. A word whose share of toxic texts is less than TELLING standard deviations
@@ -56,13 +56,13 @@ class FactorizationMachine:
         rows, buckets = terms(texts)
         at = self.place[buckets]
         rows, at = rows[at > 0], at[at > 0]
-        return sigmoid(self.bias + self.margin(rows, at, len(texts))[0])
+        return sigmoid(self.bias + self.margin(rows, at, len(texts)))
 
-    def margin(self, rows: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sum of weights and of products of pairs for each row, and the summed vectors of its words."""
+    def margin(self, rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+        """Sum of weights and of products of pairs for each row."""
         together = np.stack([np.bincount(rows, column[at], n) for column in self.factors.T], axis=1)
         alone = np.bincount(rows, (self.factors**2).sum(axis=1)[at], n)
-        return np.bincount(rows, self.weights[at], n) + 0.5 * ((together**2).sum(axis=1) - alone), together
+        return np.bincount(rows, self.weights[at], n) + 0.5 * ((together**2).sum(axis=1) - alone)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -81,27 +81,31 @@ def train(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> Factoriz
     size = int(place.max()) + 1
     texts, toxic = np.maximum(1, np.bincount(at, minlength=size)), np.bincount(at, labels[rows], size)
     deviation = np.maximum(np.abs(toxic - share * texts) / np.sqrt(share * (1 - share) * texts), 1e-9)
-    shrink = SHRINK * np.clip((TELLING / deviation) ** 4, 1, MOST_SHRINK)[:, None]
+    shrink = SHRINK * np.clip((TELLING / deviation) ** 4, 1, MOST_SHRINK)
     weight = np.where(labels == 1, max(1.0, 0.5 * (1 - share) / share), 1.0) / max(1, n)
     rng = np.random.default_rng(1)
-    machine = FactorizationMachine(place, float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.02, (size, FACTORS)))
-    machine.factors[0] = 0
-    values = np.concatenate([machine.weights[:, None], machine.factors], axis=1)
+    # The words' values by column: their weight, then their vector. Those of word 0, which stands for all not learned, stay 0.
+    bias, values = float(np.log(share / (1 - share))), np.zeros((1 + FACTORS, size))
+    values[1:, 1:] = rng.normal(0, 0.02, (FACTORS, size - 1))
+    # Sums over the words of each text, and over the texts of each word, are sums of neighbours in either order.
+    held, text_starts = np.unique(rows, return_index=True)
+    by_word = np.argsort(at, kind="stable")
+    text_of_word, word_starts = np.searchsorted(held, rows)[by_word], np.searchsorted(at[by_word], np.arange(1, size))
+    of_texts = lambda column: np.add.reduceat(column[at], text_starts)
+    of_words = lambda column: np.concatenate([[0], np.add.reduceat(column[text_of_word], word_starts)])
+    empty = np.setdiff1d(np.arange(n), held)
     first, second = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, ROUNDS + 1 if n and size > 1 else 1):
-        machine.weights, machine.factors = values[:, 0], values[:, 1:]
-        margin, together = machine.margin(rows, at, n)
-        error = (sigmoid(machine.bias + margin) - labels) * weight
-        by_term = np.bincount(at, error[rows], size)
-        slope = np.stack([by_term, *(np.bincount(at, (error * column)[rows], size) for column in together.T)], axis=1)
-        slope[:, 1:] -= machine.factors * by_term[:, None]
+    for step in range(1, ROUNDS + 1 if len(held) else 1):
+        weights, *together = map(of_texts, values)
+        margin = weights + 0.5 * (np.square(together).sum(axis=0) - of_texts(np.square(values[1:]).sum(axis=0)))
+        error = (sigmoid(bias + margin) - labels[held]) * weight[held]
+        slope = np.stack([of_words(error), *(of_words(error * column) for column in together)])
+        slope[1:] -= values[1:] * slope[0]
         slope += shrink * values
-        slope[0] = 0
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         values = values - RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
-        machine.bias -= RATE * error.sum()
-    machine.weights, machine.factors = values[:, 0], values[:, 1:]
-    return machine
+        bias -= RATE * (error.sum() + ((sigmoid(bias) - labels[empty]) * weight[empty]).sum())
+    return FactorizationMachine(place, float(bias), values[0], np.ascontiguousarray(values[1:].T))
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
