@@ -58,3 +58,6 @@ MIN_SIMILARITY = 0.1
 
 # Lengths in days of the ranges for which distinct investors are counted.
 RANGE_DAYS = (1, 7, 30, 365)
+
+# An alert is raised when a pool has lost this share of its value within a day.
+ALERT_DROP = 0.2

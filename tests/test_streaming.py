@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import random
 
 import pytest
 
@@ -287,3 +288,54 @@ def test_streams_that_start_without_any_pool_catch_up(spark, tmp_path):
     for name, (stream, batch) in jobs_of.items():
         expected = rows_of(batch())
         assert expected and [row for row in rows_of(stream(str(tmp_path / name))) if row[-1]] == [row for row in expected if row[-1]]
+
+
+def at_hour(row: dict, day: int, hour: int) -> dict:
+    """A copy of a test row at another time."""
+    return {**row, "block_time": ts(day, hour), "ingested_at": ts(day, hour)}
+
+
+def alerts_of(got) -> list[tuple]:
+    return sorted((r["block_number"], r["peak_value"], r["fund_value"], round(r["lost_share"], 9)) for r in got.collect())
+
+
+def test_pool_value_alerts_corrects_alerts_after_late_events(spark, feed, tmp_path):
+    location, add = feed
+    output = str(tmp_path / "alerts")
+    run = lambda: alerts_of(jobs.pool_value_alerts(spark, location, output=output, max_files_per_trigger=1))
+    first = at_hour(value_log(A, 10, 0, 100 * E18), 1, 0)
+    fall = at_hour(value_log(A, 30, 0, 80 * E18), 5, 12)  # 100 still held when its 24 hours began
+    add("event_logs", [first, fall, fall])
+    add("event_logs", [at_hour(value_log(B, 11, 0, 0), 1, 0), at_hour(value_log(B, 12, 0, 5 * E18), 1, 1), at_hour(value_log(C, 13, 0, 1), 1, 2)])
+    assert run() == [(30, 100, 80, 0.2)]
+
+    # A late event exactly 24 hours before the fall takes the place of the old value and withdraws the alert ...
+    add("event_logs", [at_hour(value_log(A, 20, 0, 90 * E18), 4, 12)])
+    assert run() == []
+    # ... and a higher one within the 24 hours raises it again, with another peak.
+    add("event_logs", [at_hour(value_log(A, 21, 0, 160 * E18), 4, 13), fall])
+    assert run() == [(30, 160, 80, 0.5)]
+    log = spark.read.parquet(f"{output}/alerts").orderBy("batch").select("status").collect()
+    assert [r["status"] for r in log] == ["raised", "withdrawn", "raised"]
+    assert run() == [(30, 160, 80, 0.5)]
+
+
+def test_pool_value_alerts_do_not_depend_on_the_order_of_arrival(spark, feed, tmp_path):
+    location, add = feed
+    draw = random.Random(3)
+    hours = sorted(draw.choices(range(24 * 20), k=150))
+    logs = [at_hour(value_log(draw.choice([A, B]), n, 0, draw.randint(0, 20) * E18), 1 + h // 24, h % 24) for n, h in enumerate(hours)]
+    expected = []
+    for e in logs:
+        earlier = [o for o in logs if o["contract_address"] == e["contract_address"] and o["block_number"] < e["block_number"]]
+        recent = [o for o in earlier if e["block_time"] - o["block_time"] < dt.timedelta(hours=24)]
+        held = [o for o in earlier if o not in recent][-1:]
+        value = lambda o: int.from_bytes(o["data"][224:256]) // E18
+        peak = max([value(o) for o in held + recent], default=0)
+        if peak > 0 and value(e) * 10 <= peak * 8:
+            expected.append((e["block_number"], peak, value(e), round(1 - value(e) / peak, 9)))
+    assert len(expected) > 20
+    draw.shuffle(logs)
+    for k in range(5):
+        add("event_logs", logs[k::5])
+    assert alerts_of(jobs.pool_value_alerts(spark, location, output=str(tmp_path / "alerts"), max_files_per_trigger=1)) == expected
