@@ -1,14 +1,15 @@
 """Removal of lines that many documents share, over levelled sorted runs of line keys.
 
-The runs are a growing table of (line key, documents holding it, largest id among
-them), kept as files sorted by key. Each batch of documents adds a small run at
-level 0; when a level is full its runs are merged into one of the next level, so
-every key is rewritten only a logarithmic number of times. A batch's lines are then
-anti-joined against the runs to find those that stay.
+A run has the number of documents that hold each line key, and the largest id among them. Runs are bucketed and sorted by
+key, so Spark merges and joins them bucket by bucket, without a shuffle. Each batch of documents is joined with the runs
+when it arrives: lines that no run holds stay, and of the others the document with the smaller id is noted as a repeat.
+Then the batch becomes a run of level 0. When a level is full, its runs are merged into one of the next level, so every key
+is rewritten only a logarithmic number of times. Runs outlive the call: a later one can go on from their folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from poolscope.llm.text import load, steps
-from poolscope.session import written
+from poolscope.session import work_dir, written
+from poolscope.streaming.upsert import read_or_empty
 
 # A line counts as boilerplate from this many code points and documents on.
 MIN_LENGTH = 40
@@ -29,6 +31,9 @@ MIN_DOCUMENTS = 5
 BATCHES = 4
 RUNS_PER_LEVEL = 3
 
+# What each finished call leaves: its number, the number of buckets, and the names of all runs by level and of all repeats.
+CALLS = "call bigint, buckets int, levels array<array<string>>, repeats array<string>"
+
 BLANK = " \t\n\v\f\r"
 
 
@@ -49,32 +54,75 @@ def document_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class LineRuns:
-    """Levelled runs of line keys; each run is a written table sorted by key."""
-
-    def __init__(self) -> None:
-        self.levels: list[list[DataFrame]] = [[]]
+    """The runs and repeats in ``folder``, where an earlier call may have left some; a new folder if none is given."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        self.spark, self.folder = spark, folder or work_dir(spark, "line-runs")
+        newest = read_or_empty(spark, f"{self.folder}/calls", CALLS).orderBy(F.desc("call")).first()
+        self.call = newest["call"] if newest else 0
+        self.buckets = newest["buckets"] if newest else int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[str]] = newest["levels"] if newest else [[]]
+        self.repeats: list[str] = newest["repeats"] if newest else []
+
+    def read(self, names: list[str]) -> DataFrame:
+        """One row per key of the runs with these names."""
+        merged = None
+        for name in names:
+            # The catalog entry tells Spark of the buckets; the plan keeps that when the entry is gone.
+            self.spark.sql(
+                f"CREATE TABLE {name} (key BINARY, documents BIGINT, last_doc BIGINT) USING parquet "
+                f"CLUSTERED BY (key) SORTED BY (key) INTO {self.buckets} BUCKETS LOCATION '{self.folder}/{name}'"
+            )
+            run = self.spark.table(name)
+            self.spark.sql(f"DROP TABLE {name}")
+            merged = run if merged is None else merged.union(run)
+        return merged if len(names) == 1 else merged.groupBy("key").agg(F.sum("documents").alias("documents"), F.max("last_doc").alias("last_doc"))
+
+    def write(self, run: DataFrame) -> str:
+        name = f"line_run_{uuid.uuid4().hex}"
+        run.write.bucketBy(self.buckets, "key").sortBy("key").option("path", f"{self.folder}/{name}").saveAsTable(name, format="parquet")
+        self.spark.sql(f"DROP TABLE {name}")
+        return name
 
     def add(self, lines: DataFrame) -> None:
-        """Add the (key, doc_id) rows of a batch of new documents as a run, and merge the levels that are full."""
-        run = lines.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_doc"))
-        self.levels[0].append(written(run.sortWithinPartitions("key"), "line-run"))
-        for level, runs in enumerate(self.levels):
-            if len(runs) >= RUNS_PER_LEVEL:
+        """Note which (key, doc_id) rows of a batch of new documents are repeats, and add the batch as a run."""
+        older = [name for level in self.levels for name in level]
+        name = self.write(lines.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_doc")))
+        run = self.read([name])
+        # Dealt by key anew, because Spark splits a frequent key over tasks only where both sides are shuffled.
+        shared = run.where("documents > 1").select("key", "last_doc").repartition("key")
+        repeats = lines.join(shared, "key").where("doc_id < last_doc").select("key", "doc_id")
+        if older:
+            known = self.read(older).select("key", F.col("last_doc").alias("known_doc"))
+            again = run.join(known, "key").where("last_doc != known_doc")
+            repeats = repeats.union(again.select("key", F.least("last_doc", "known_doc")))
+        self.repeats.append(f"repeats_{name}")
+        repeats.write.parquet(f"{self.folder}/{self.repeats[-1]}")
+        self.levels[0].append(name)
+        for level, names in enumerate(self.levels):
+            if len(names) >= RUNS_PER_LEVEL:
                 if level + 1 == len(self.levels):
                     self.levels.append([])
-                self.levels[level + 1].append(written(merge(runs).sortWithinPartitions("key"), "line-run"))
-                runs.clear()
-
-    def frequent(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-        """Keys that at least ``min_documents`` documents of all runs hold, with the largest document id."""
-        return merge([run for runs in self.levels for run in runs]).where(F.col("documents") >= min_documents)
-
-
-def merge(runs: list[DataFrame]) -> DataFrame:
-    both = runs[0]
-    for run in runs[1:]:
-        both = both.union(run)
-    return both.groupBy("key").agg(F.sum("documents").alias("documents"), F.max("last_doc").alias("last_doc"))
+                self.levels[level + 1].append(self.write(self.read(names)))
+                names.clear()
+
+    def add_documents(self, docs: DataFrame, batches: int = BATCHES) -> None:
+        """Add the lines of ``docs`` (doc_id, text) batch by batch. If this fails, the folder stands as before."""
+        batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
+        known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+        lines = written(known.mapInArrow(document_keys, "key binary, doc_id long").select("key", "doc_id", batch), "line-keys")
+        for k in range(batches):
+            self.add(lines.where(F.col("batch") == k).select("key", "doc_id"))
+        self.call += 1
+        state = self.spark.createDataFrame([(self.call, self.buckets, self.levels, self.repeats)], CALLS)
+        state.coalesce(1).write.mode("append").parquet(f"{self.folder}/calls")
+
+    def dropped(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+        """``line_doc, line_keys``: the lines each document loses, since ``min_documents`` hold them and a later one keeps them."""
+        frequent = self.read([name for level in self.levels for name in level]).where(F.col("documents") >= min_documents)
+        repeats = self.spark.read.schema("key binary, doc_id long").parquet(*[f"{self.folder}/{name}" for name in self.repeats])
+        lost = repeats.join(frequent.select("key").repartition("key"), "key")
+        return lost.groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("key").alias("line_keys"))
 
 
 def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
@@ -99,14 +147,14 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     with the largest id among them. Null and empty texts are one empty line. Rows that repeat an id are documents
     of their own, all of which keep the lines of that id; rows without an id keep all their lines. Other columns stay.
     """
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch")
-    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = written(known.mapInArrow(document_keys, "key binary, doc_id long").select("key", "doc_id", batch), "line-keys")
-    runs = LineRuns()
-    for k in range(batches):
-        runs.add(lines.where(F.col("batch") == k).select("key", "doc_id"))
-    # The anti join keeps the lines that no run holds more recently; what it removes is gathered per document.
-    gone = lines.join(runs.frequent(), "key").where("doc_id < last_doc").groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("key").alias("line_keys"))
+    runs = LineRuns(docs.sparkSession)
+    runs.add_documents(docs, batches)
+    return strip_lines(docs, runs)
+
+
+def strip_lines(docs: DataFrame, runs: LineRuns) -> DataFrame:
+    """``docs``, all of which were added to ``runs``, as :func:`drop_repeated_lines` returns them."""
+    gone = runs.dropped()
     strip = arrow_udf(without_lines, "struct<text:string,n_lines:long,n_dropped:long>")
     joined = docs.join(gone, docs["doc_id"] == gone["line_doc"], "left")
     return joined.select(*[docs[c] for c in docs.columns], strip(docs["text"], gone["line_keys"]).alias("lines"))

@@ -71,6 +71,33 @@ def test_shared_lines_stay_in_the_last_document(docs, empty):
     assert lines.keep_first_lines(empty).count() == 0
 
 
+def test_line_runs_go_on_where_an_earlier_call_ended(spark, tmp_path):
+    shared = [" ".join(RNG.choices("abcdefgh", k=25)) for _ in range(30)] + ["short"] * 5
+    variants = [lambda x: x, str.upper, lambda x: f"\t{x} \r"]
+    texts = {i: "\n".join(RNG.choice(variants)(x) for x in RNG.choices(shared, k=RNG.randrange(9))) for i in range(80)} | {80: None}
+    key = lambda line: lower(line.strip(" \t\n\v\f\r"))
+    holders = collections.defaultdict(set)
+    for i, text in texts.items():
+        for line in (text or "").split("\n"):
+            holders[key(line)].add(i)
+    expected = {}
+    for i, text in texts.items():
+        own = (text or "").split("\n")
+        kept = [x for x in own if len(key(x)) < 40 or len(holders[key(x)]) < 5 or max(holders[key(x)]) == i]
+        expected[i] = ("\n".join(kept), len(own), len(own) - len(kept))
+    assert sum(n for _, _, n in expected.values()) > 100
+
+    every = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    results = lambda rows: {r["doc_id"]: tuple(r["lines"]) for r in rows.collect()}
+    assert results(lines.drop_repeated_lines(every)) == expected
+    folder = str(tmp_path / "runs")
+    for part in (1, 0, 2):  # the second call brings smaller and larger ids than the first
+        lines.LineRuns(spark, folder).add_documents(every.where(f"doc_id % 3 = {part}"), batches=2)
+    runs = lines.LineRuns(spark, folder)
+    assert [len(level) for level in runs.levels] == [0, 2]
+    assert results(lines.strip_lines(every, runs)) == expected
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     bits, group = {}, {i: i for i, _ in ROWS}
     for i, text in ROWS:
