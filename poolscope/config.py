@@ -61,3 +61,6 @@ RANGE_DAYS = (1, 7, 30, 365)
 
 # An alert is raised when a pool has lost this share of its value within a day.
 ALERT_DROP = 0.2
+
+# Share of each swap that an AMM pair keeps.
+SWAP_FEE = 0.003

@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolscope.config import MIN_SIMILARITY, NATIVE_SYMBOL, POOL_NAMESPACE, RANGE_DAYS, START_DATE, WEEK_DAYS
+from poolscope.config import MIN_SIMILARITY, NATIVE_SYMBOL, POOL_NAMESPACE, RANGE_DAYS, START_DATE, SWAP_FEE, WEEK_DAYS
 from poolscope.functions.binary import among, hex_bytes, hex_text
-from poolscope.plans import activity, catalog, contracts, farms, flows, gains, investors, loading, managers, overlap, pricing, transactions, tvl
+from poolscope.plans import activity, catalog, contracts, farms, flows, gains, investors, loading, loops, managers, overlap, pricing, transactions, tvl
 from poolscope.session import work_dir, written
 from poolscope.sources.tables import Tables, load_table
 
@@ -493,6 +493,14 @@ def derived_token_prices(spark: SparkSession, location: str, as_of: dt.datetime
     )
 
 
+def swap_loops(spark: SparkSession, location: str, fee: float = SWAP_FEE) -> DataFrame:
+    """Loops of two or three swaps through AMM pairs that return more than was put in, at the latest fresh reserves."""
+    t = Tables(spark, location)
+    reserves = pricing.latest_reserves_binary(t.reserve_syncs, t.event_logs)
+    pairs = t.dex_pairs.select("pair", "token0", "token1").distinct().join(reserves, "pair")
+    return loops.swap_loops(pairs, t.token_assets, fee)
+
+
 def load_usd_quotes(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Clean minute quotes, one price per symbol and minute, written with a conflict report.
 
