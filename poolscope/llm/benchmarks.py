@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from poolscope.llm.text import load, mix, steps, word_hashes
 from poolscope.session import numbered
 
-SEED_WORDS = 4
+# Edits spread evenly over a copy leave runs of three words up to the least similarity that counts, but rarely longer ones.
+SEED_WORDS = 3
 
 # A seed is common, and left out, if the corpus holds it this many times as often as the middle seed of its item
 # (that one taken as at least 10). Leaked copies raise all seeds of their item alike.
@@ -126,7 +127,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, similarity, end_word) for each document and benchmark item that it holds.
 
     ``docs`` has (doc_id, text), ``benchmark`` (item_id, text). ``end_word`` is the number of the document's words up
-    to the end of the best copy. Null texts hold nothing, and items under ``SEED_WORDS`` words are never found. Repeated
+    to the end of the best copy. Null texts hold nothing. Items under ``SEED_WORDS`` words are never found: clean documents hold them too. Repeated
     documents and items count each; the order and number of copies within a document do not matter.
     """
     spark, found = docs.sparkSession, None

@@ -98,6 +98,34 @@ def test_line_runs_go_on_where_an_earlier_call_ended(spark, tmp_path):
     assert results(lines.strip_lines(every, runs)) == expected
 
 
+def test_edited_benchmark_items_are_found(spark):
+    vocabulary = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprst"]
+    some = lambda n: RNG.choices(vocabulary, k=n)
+    replaced = lambda item: [some(1)[0] if k % 4 == 3 else word for k, word in enumerate(item)]
+    widened = lambda item: [word for k, one in enumerate(item) for word in ([one, *some(1)] if k % 3 == 2 else [one])]
+    scattered = lambda item: [some(1)[0] if RNG.random() < 0.2 else word for word in item]
+    items = {k: some(RNG.randrange(12, 25)) for k in range(120)}
+    copies = {k: (replaced, widened, scattered)[k % 3](item) for k, item in items.items()}
+    docs = {k: some(40) + copy + some(40) for k, copy in copies.items()} | {1000 + k: some(100) for k in range(60)}
+
+    def similarity(item: list[str], text: list[str]) -> float:
+        above, best = [0] * (len(text) + 1), 0
+        for word in item:
+            row = [0]
+            for k, other in enumerate(text):
+                row.append(max(0, above[k] + (2 if word == other else -1), above[k + 1] - 1, row[k] - 1))
+            above, best = row, max(best, *row)
+        return best / (2 * len(item))
+
+    expected = {k for k in items if similarity(items[k], docs[k]) >= benchmarks.MIN_SIMILARITY}
+    assert len(expected) > 90
+    frame = lambda rows, name: spark.createDataFrame([(k, " ".join(text)) for k, text in rows.items()], f"{name} long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in benchmarks.leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    assert all(doc == item for doc, item in got)
+    assert {doc for doc, _ in got} <= expected
+    assert len(got) >= 0.98 * len(expected)
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     bits, group = {}, {i: i for i, _ in ROWS}
     for i, text in ROWS:
@@ -171,7 +199,7 @@ def test_rows_that_repeat_an_id_and_clashing_columns(spark):
 def test_common_seeds_are_left_out_by_item():
     rng = np.random.default_rng(2)
     items = benchmarks.Items.of(list(range(60)), [prose(rng.integers(1, 30)) for _ in range(60)])
-    counts = {int(k): int(rng.integers(1, 2000)) for k in np.unique(np.searchsorted(items.seed, items.seed)) if rng.random() < 0.8}
+    counts = {int(k): int(10 ** rng.uniform(0, 5)) for k in np.unique(np.searchsorted(items.seed, items.seed)) if rng.random() < 0.8}
     often = [counts.get(int(k), 0) for k in np.searchsorted(items.seed, items.seed)]
     middle = {item: np.median([n for n, own in zip(often, items.item) if own == item]) for item in set(items.item)}
     expected = [n <= benchmarks.COMMON * max(middle[item], 10) for n, item in zip(often, items.item)]
