@@ -117,7 +117,10 @@ class Items:
             best = (0.0, 0)
             for near in np.split(begins, np.flatnonzero(np.diff(begins) > 2 * size) + 1):
                 start = max(0, near[0] - size // 2)
-                similarity, end = align(self.words[item], hashed[start : near[-1] + size + size // 2 + 1])
+                passage = hashed[start : near[-1] + size + size // 2 + 1]
+                if np.isin(self.words[item], passage).mean() < MIN_SIMILARITY:
+                    continue  # no alignment has more equal words than these
+                similarity, end = align(self.words[item], passage)
                 best = max(best, (similarity, start + end))
             if best[0] >= MIN_SIMILARITY:
                 yield item, *best
