@@ -9,6 +9,7 @@ import os
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from poolscope import reports
@@ -155,7 +156,8 @@ def activity(data_dir):
     return set(duck_views(os.path.join(data_dir, "sf0.1")).sql(sql).fetchall())
 
 
-def test_similar_pools_are_exact_and_nearly_complete(spark, data_dir, activity):
+@pytest.fixture(scope="module")
+def similar(activity):
     pools = collections.defaultdict(set)
     for pool, account, _ in activity:
         pools[pool].add(account)
@@ -165,11 +167,39 @@ def test_similar_pools_are_exact_and_nearly_complete(spark, data_dir, activity):
             shared = len(pools[a] & pools[b])
             if shared >= 0.1 * (len(pools[a]) + len(pools[b]) - shared):
                 expected[a, b] = shared, shared / (len(pools[a]) + len(pools[b]) - shared)
+    return expected
+
+
+def test_similar_pools_are_exact_and_nearly_complete(spark, data_dir, similar):
+    expected = similar
     got = {(r["pool_a"], r["pool_b"]): (r["shared_investors"], r["similarity"]) for r in reports.similar_pools(spark, os.path.join(data_dir, "sf0.1")).collect()}
     assert all(expected[pair] == pytest.approx(found) for pair, found in got.items())
     assert len(got) >= 0.95 * len(expected) > 0
 
 
+@pytest.mark.parametrize("largest", [50_000, 100])
+def test_no_similar_pools_are_missed_in_blocks_or_beside_them(spark, data_dir, similar, monkeypatch, largest):
+    monkeypatch.setattr(overlap, "LARGEST_POOL", largest)
+    got = [tuple(r)[:3] for r in reports.similar_pools(spark, os.path.join(data_dir, "sf0.1")).collect()]
+    assert sorted(got) == sorted((*pair, shared) for pair, (shared, _) in similar.items())
+
+
+def test_blocks_compared_in_steps_give_the_same_pairs(monkeypatch):
+    rng = np.random.default_rng(1)
+    accounts = [[bytes([a]) for a in rng.choice(60, rng.integers(0, 20), replace=False)] for _ in range(40)]
+    for second in (0, 1):
+        blocks = {"block": [k % 2 * second for k in range(40)], "one": [0] * 40, "two": [second] * 40}
+        pools = pa.table(blocks | {"fund_address": [addr(1, k) for k in range(40)], "investors": [max(1, len(own)) for own in accounts], "accounts": accounts})
+        monkeypatch.setattr(overlap, "PAIRS_AT_ONCE", 1_000_000)
+        whole = overlap.similar_in_blocks(pools, 0.2)
+        monkeypatch.setattr(overlap, "PAIRS_AT_ONCE", 50)
+        assert overlap.similar_in_blocks(pools, 0.2).equals(whole)
+        pairs = [(a, b) for a in range(40) for b in range(40) if (a % 2 < b % 2 if second else a < b)]
+        both = {(a, b): ({*accounts[a]} & {*accounts[b]}, {*accounts[a]} | {*accounts[b]}) for a, b in pairs}
+        expected = {(addr(1, a), addr(1, b)): len(own) for (a, b), (own, every) in both.items() if len(own) >= 0.2 * len(every) > 0}
+        assert {(r["one"], r["two"]): r["shared_investors"] for r in whole.to_pylist()} == expected
+
+
 def test_investors_of_ranges_are_near_the_exact_counts(spark, data_dir, activity):
     days = collections.defaultdict(set)
     for _, account, day in activity:
