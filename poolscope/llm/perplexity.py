@@ -3,8 +3,8 @@
 The filter holds n-gram counts as powers of two: an n-gram is stored once for each level up to log2 of its count. Asking
 for one level after another until one is missing gives the count back, without storing the n-gram. Counts of pairs are
 rounded up or down by chance, so that their sums stay right. Those of single words also have their next binary digits.
-The filter grows with the corpus. Workers get a bounded group of its parts at a time, and texts are looked up in one group
-after the other.
+The filter grows with the corpus, so no worker holds it whole. Texts are scored in batches: each sends its distinct words and
+pairs to the parts of the filter that they belong to, and gets their counts back in the same order.
 
 After any word, the probabilities of all words add up to one: what the filter may report of pairs never seen is a known
 share, and is taken off the others.
@@ -12,7 +12,6 @@ share, and is taken off the others.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -34,17 +33,15 @@ MASKS = np.bitwise_or.reduce(np.uint64(1) << np.random.default_rng(5).integers(0
 DIGITS = 7
 DIGIT_LEVEL = 64
 
-# Parts of the filter that workers hold at a time have about this size together; each group is a pass over the texts.
-FILTER_BYTES = 96 << 20
+# Parts of the filter that a task holds together have about this size.
+FILTER_BYTES = 4 << 20
 
 # Documents whose n-grams are counted in one part of the filter.
 DOCUMENTS_PER_PART = 4_000
 
-# Words with exact counts on every worker; the counts of the others are joined.
-COMMON_WORDS = 200_000
-
-# Text bytes counted or scored together.
-COUNTED_BYTES = 6 << 20
+# Text bytes counted or scored together, and what a text adds to them in any case.
+COUNTED_BYTES = 12 << 20
+ROW_BYTES = 64
 
 # A word counts as if it had been followed this many times more, by words in proportion to their own frequency.
 PRIOR = 8.0
@@ -61,6 +58,25 @@ def tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(rows, ends, np.arange(len(texts))), here, np.concatenate([[END], here[:-1]]).astype(np.uint64)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones, and so on. Most high bytes are 0, which Spark compresses when it sends them."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(data: Iterable[bytes], kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, len(x) // size).T).view(kind).ravel() for x in data]
+
+
+def pack_keys(keys: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """Sorted keys up to each of ``ends`` and after the last, as differences."""
+    return [pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(keys, ends)]
+
+
+def unpack_keys(data: Iterable[bytes]) -> list[np.ndarray]:
+    return [np.cumsum(own, dtype=np.uint64) for own in unpack(data, np.uint64)]
+
+
 def counted(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and the sum of ``n`` of each."""
     order = np.argsort(keys)
@@ -163,9 +179,14 @@ def counts(codes: np.ndarray) -> np.ndarray:
     return np.where(level > 0, 2.0 ** (level - 1) * (1 + (digits + 0.5 * (level > DIGITS + 1)) / 2**DIGITS), 0.0)
 
 
+def joined(bits: dict[int, bytes], first: int, end: int, parts: int) -> CountFilter:
+    """The parts from ``first`` to before ``end``; those without ``bits`` are empty."""
+    return CountFilter.of([bits.get(k, bytes(8)) for k in range(first, end)], first, parts)
+
+
 @dataclass
 class LanguageModel:
-    """``groups`` are the (first, end) of the parts of the filter that are held together; ``built`` has the parts.
+    """``groups`` are the (first, end) of the parts of the filter that a task holds together; ``built`` has the parts.
 
     ``false_pairs`` is the sum of the counts that the filter reports after any word for those that never followed it.
     """
@@ -175,8 +196,6 @@ class LanguageModel:
     groups: list[tuple[int, int]]
     tokens: int
     distinct: int
-    common: np.ndarray
-    common_counts: np.ndarray
     false_pairs: float
 
     @property
@@ -185,8 +204,7 @@ class LanguageModel:
 
     def filter(self, first: int, end: int) -> CountFilter:
         rows = self.built.where(F.col("part").between(first, end - 1)).select("part", "bits").toLocalIterator()
-        bits = dict.fromkeys(range(first, end), bytes(8)) | {r["part"]: bytes(r["bits"]) for r in rows}
-        return CountFilter.of([bits[k] for k in range(first, end)], first, self.parts)
+        return joined({r["part"]: bytes(r["bits"]) for r in rows}, first, end, self.parts)
 
 
 def log_probability(codes: np.ndarray, tokens: int, distinct: int, false_pairs: float) -> np.ndarray:
@@ -199,37 +217,8 @@ def log_probability(codes: np.ndarray, tokens: int, distinct: int, false_pairs:
     return np.log10(np.minimum(1.0, (pair + PRIOR * own) / (first + PRIOR + false_pairs)))
 
 
-def scores_by_group(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(row, score) of ``docs`` (row, text), looked up in one group of the filter's parts after the other."""
-    found, sizes = None, model.sizes
-    for group in model.groups:
-        shared = docs.sparkSession.sparkContext.broadcast(model.filter(*group))
-
-        def look_up(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in steps(batches, max_bytes=COUNTED_BYTES):
-                rows, here, before = tokens(batch["text"])
-                codes, ends = shared.value.token_codes(here, before), np.searchsorted(rows, np.arange(batch.num_rows + 1))
-                packed = [zlib.compress(codes[:, a:b].tobytes(), 1) for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(packed, pa.binary())], ["row", "codes"])
-
-        more = written(docs.select("row", "text").mapInArrow(look_up, "row long, codes binary"), "ngram-counts")
-        shared.destroy()
-        found = more if found is None else found.union(more)
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            score = []
-            for row in batch["codes"]:
-                # Each token and pair belongs to one group and has count 0 in the others.
-                codes = sum(np.frombuffer(zlib.decompress(x.as_py()), np.uint16) for x in row.values)
-                score.append(float(log_probability(codes.reshape(2, -1), *sizes).sum()))
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(score, pa.float64())], ["row", "score"])
-
-    return found.groupBy("row").agg(F.collect_list("codes").alias("codes")).mapInArrow(add_up, "row long, score double")
-
-
 def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """A model of the texts of ``docs``, and the exact counts (key, n) of all their tokens."""
+    """A model of the texts of ``docs``, and its parts (part, bits, keys, counts) with the exact counts of all their tokens."""
     parts = max(16, docs.count() // DOCUMENTS_PER_PART)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,20 +227,21 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
             columns = [pa.array(np.arange(parts, dtype=np.int32))]
             for keys in (here, mix(before, here)):
                 keys, n = np.unique(keys, return_counts=True)
-                ends = pa.array(np.searchsorted(part_of(keys, parts), np.arange(parts + 1)).astype(np.int32))
-                columns += [pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(n.astype(np.int32)))]
+                ends = np.searchsorted(part_of(keys, parts), np.arange(1, parts))
+                columns += [pa.array(pack_keys(keys, ends), pa.binary()), pa.array([pack(own) for own in np.split(n, ends)], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["part", "word", "word_n", "pair", "pair_n"])
 
     def build(table: pa.Table) -> pa.Table:
-        flat = lambda name: np.concatenate([chunk.flatten().to_numpy() for chunk in table[name].chunks])
-        word, pair = (counted(flat(kind).view(np.uint64), flat(f"{kind}_n").astype(np.int64)) for kind in ("word", "pair"))
+        flat = lambda name, get, *kind: np.concatenate(get((x.as_py() for x in table[name]), *kind))
+        word, pair = (counted(flat(kind, unpack_keys), flat(f"{kind}_n", unpack, np.int64)) for kind in ("word", "pair"))
         bits = filter_part(*word, *pair)
-        lists = [pa.ListArray.from_arrays(pa.array([0, len(word[0])], pa.int32()), pa.array(values)) for values in (word[0].view(np.int64), word[1])]
-        return pa.table([table["part"].slice(0, 1).combine_chunks(), pa.array([bits], pa.binary()), pa.array([false_count(bits)]), *lists], names=["part", "bits", "false_count", "keys", "counts"])
+        columns = {"part": table["part"][:1].combine_chunks(), "bits": pa.array([bits], pa.binary()), "false_count": [false_count(bits)]}
+        return pa.table(columns | {"tokens": [int(word[1].sum())], "words": [len(word[0])], "keys": [word[0].tobytes()], "counts": [pack(word[1])]})
 
-    counts = docs.select("text").mapInArrow(count, "part int, word array<long>, word_n array<int>, pair array<long>, pair_n array<int>")
-    built = written(counts.groupBy("part").applyInArrow(build, "part int, bits binary, false_count double, keys array<long>, counts array<long>"), "ngram-filter")
-    found = built.select("part", F.length("bits").alias("size"), "false_count").collect()
+    counts = docs.select("text").mapInArrow(count, "part int, word binary, word_n binary, pair binary, pair_n binary")
+    schema = "part int, bits binary, false_count double, tokens long, words long, keys binary, counts binary"
+    built = written(counts.groupBy("part").applyInArrow(build, schema), "ngram-filter")
+    found = built.select("part", F.length("bits").alias("size"), "false_count", "tokens", "words").collect()
     size, false = {r["part"]: r["size"] for r in found}, sum(r["false_count"] for r in found) / parts
     groups, held = [(0, 0)], 0
     for part in range(parts):
@@ -259,15 +249,8 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
         if held > FILTER_BYTES and groups[-1][0] < part:
             groups, held = [*groups, (part, part)], size.get(part, 1)
         groups[-1] = (groups[-1][0], part + 1)
-    seen = built.select(F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("counts").alias("n"))).alias("key", "n"))
-    total, distinct, least = 0, 0, None
-    for r in sorted(seen.groupBy("n").agg(F.count("*").alias("words")).collect(), key=lambda r: -r["n"]):
-        total, distinct = total + r["n"] * r["words"], distinct + r["words"]
-        least = r["n"] if distinct <= COMMON_WORDS else least
-    common = seen.where(F.col("n") >= (least or 1 << 62)).toArrow()
-    key = common["key"].to_numpy().view(np.uint64)
-    order = np.argsort(key)
-    return LanguageModel(built, parts, groups, total, distinct, key[order], common["n"].to_numpy()[order], false * distinct), seen
+    distinct = sum(r["words"] for r in found)
+    return LanguageModel(built, parts, groups, sum(r["tokens"] for r in found), distinct, false * distinct), built.select("part", "bits", "keys", "counts")
 
 
 def scored(docs: DataFrame, model: LanguageModel, seen: DataFrame) -> DataFrame:
@@ -276,45 +259,60 @@ def scored(docs: DataFrame, model: LanguageModel, seen: DataFrame) -> DataFrame:
     ``score`` is the model's log10 probability of the text. ``base_score`` takes every token by itself, with exact
     counts of which each is raised by one. A null text counts as empty, and repeated rows are scored each.
     """
-    whole = len(model.groups) == 1
-    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    docs = docs if whole else written(docs, "numbered-texts")
-    held = model.filter(*model.groups[0]) if whole else None
-    shared = docs.sparkSession.sparkContext.broadcast((held, model.common, model.common_counts))
-    sizes = model.sizes
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, keys, counts = shared.value
-        for batch in steps(batches, max_bytes=COUNTED_BYTES):
-            rows, here, before = tokens(batch["text"])
-            n, size = batch.num_rows, np.bincount(rows, minlength=batch.num_rows)
-            at = np.minimum(np.searchsorted(keys, here), max(0, len(keys) - 1))
-            common = keys[at] == here if len(keys) else np.zeros(len(here), bool)
-            logs = np.where(common, np.log10(counts[at] + 1.0) if len(keys) else 0.0, 0.0)
-            chances = log_probability(held.token_codes(here, before), *sizes) if held else np.zeros(len(here))
-            others = np.concatenate([[0], np.cumsum(np.bincount(rows[~common], minlength=n))]).astype(np.int32)
-            columns = [
-                batch["doc_id"], batch["held_out"], batch["row"], pa.array(size), pa.array(np.bincount(rows[common], minlength=n)),
-                pa.array(np.bincount(rows, logs, n)), pa.array(np.bincount(rows, chances, n)),
-                pa.ListArray.from_arrays(pa.array(others), pa.array(here[~common].view(np.int64))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "row", "n_tokens", "n_common", "logs", "score", "others"])
-
+    sizes, parts, groups, total = model.sizes, model.parts, model.groups, model.tokens
+    firsts = np.array([first for first, _ in groups[1:]], np.int64)
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(ROW_BYTES).cast("long"))).first()[0] or 0
+    # Texts are dealt by what they hold, so that a batch is the same whenever it is read.
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // COUNTED_BYTES + 1)).alias("batch")
+    docs = docs.select(batch, "doc_id", "held_out", "text")
+
+    def ask(table: pa.Table) -> pa.Table:
+        _, here, before = tokens(table["text"].combine_chunks())
+        asked = [pack_keys(keys, np.searchsorted(part_of(keys, parts), firsts)) for keys in (np.unique(here), np.unique(mix(before, here)))]
+        return pa.table({"batch": np.repeat(table["batch"][0].as_py(), len(groups)), "group": np.arange(len(groups)), "words": asked[0], "pairs": asked[1]})
+
+    def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(asked):
+            return pa.table({"batch": [], "group": [], "codes": [], "counts": [], "levels": []}, pa.schema(answered))
+        held = held.sort_by("part")
+        filled = joined(dict(zip(held["part"].to_pylist(), held["bits"].to_pylist())), *groups[asked["group"][0].as_py()], parts)
+        known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_py(), np.uint64) for x in held["keys"])])
+        known_n = np.concatenate([np.zeros(0, np.int64), *unpack((x.as_py() for x in held["counts"]), np.int64), [0]])
+        columns = [asked["batch"], asked["group"]]
+        for name in ("words", "pairs"):
+            keys = unpack_keys(x.as_py() for x in asked[name])
+            ends = np.cumsum([len(own) for own in keys])[:-1]
+            keys, place = np.unique(np.concatenate(keys), return_inverse=True)
+            if name == "words":
+                at = np.searchsorted(known, keys)
+                at[np.append(known, np.uint64(0))[at] != keys] = len(known)
+                found = [filled.codes(keys), known_n[at]]
+            else:
+                found = [filled.levels(keys)[0].astype(np.uint8)]
+            columns += [pa.array([pack(own) for own in np.split(values[place], ends)], pa.binary()) for values in found]
+        return pa.table(columns, pa.schema(answered))
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("group")
+        codes, n, levels = (np.concatenate(unpack((x.as_py() for x in answers[name]), kind)) for name, kind in (("codes", np.uint16), ("counts", np.int64), ("levels", np.uint8)))
+        rows, here, before = tokens(texts["text"].combine_chunks())
+        _, word = np.unique(here, return_inverse=True)
+        _, pair = np.unique(mix(before, here), return_inverse=True)
+        chances = log_probability(np.stack([codes[word], levels[pair].astype(np.uint16) << np.uint16(DIGITS)]), *sizes)
+        add_up = lambda values: np.bincount(rows, values, len(texts))
+        base = np.log10((n + 1) / (sizes[0] + sizes[1] + 1))
+        known = add_up(n[word] > 0).astype(np.int64)
+        columns = [texts["doc_id"], texts["held_out"], np.bincount(rows, minlength=len(texts)), known, np.full(len(texts), total), add_up(base[word]), add_up(chances)]
+        return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    answered = [("batch", pa.int64()), ("group", pa.int64()), ("codes", pa.binary()), ("counts", pa.binary()), ("levels", pa.binary())]
+    group_of = docs.sparkSession.createDataFrame([(part, k) for k, own in enumerate(groups) for part in range(*own)], "part int, group long")
+    asked = docs.groupBy("batch").applyInArrow(ask, "batch long, group long, words binary, pairs binary")
+    held = seen.join(F.broadcast(group_of), "part")
+    answers = asked.groupBy("group").cogroup(held.groupBy("group")).applyInArrow(answer, "batch long, group long, codes binary, counts binary, levels binary")
     kind = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kind}, held_out boolean, row long, n_tokens long, n_common long, logs double, score double, others array<long>"
-    rows = written(docs.mapInArrow(score, schema), "scored-texts")
-    if not whole:
-        rows = rows.drop("score").join(scores_by_group(docs, model), "row")
-    others = rows.select("row", F.explode("others").alias("key")).join(seen, "key")
-    others = others.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-    size = float(np.log10(model.tokens + model.distinct + 1))
-    return rows.join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * size).alias("base_score"),
-        "score",
-    )
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return docs.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, schema)
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:

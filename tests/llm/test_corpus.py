@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from poolscope.llm import benchmarks, language, lines, packing, perplexity, quality, secrets, simhash, substrings, toxicity
 from poolscope.operators.components import connected_components
+from poolscope.session import checkpoint_root
 
 RNG = random.Random(7)
 VOCABULARY = ["".join(RNG.choice("abcdefghij") for _ in range(RNG.randint(2, 7))) for _ in range(300)]
@@ -317,6 +319,24 @@ def test_a_filter_in_many_groups_scores_as_a_whole_one(spark, docs, monkeypatch)
     assert got[1][1] == pytest.approx(got[0][1])
 
 
+def test_more_groups_of_the_filter_take_no_more_passes(spark, docs, monkeypatch):
+    fitted, tables, root = docs.selectExpr("doc_id", "doc_id % 2 = 0 held_out", "text"), [], urlparse(checkpoint_root(spark)).path
+    for most_bytes in (perplexity.FILTER_BYTES, 200):
+        monkeypatch.setattr(perplexity, "FILTER_BYTES", most_bytes)
+        before = len(os.listdir(root))
+        perplexity.scored(fitted, *perplexity.fit(fitted)).collect()
+        tables.append(len(os.listdir(root)) - before)
+    assert tables[0] == tables[1] > 0  # each pass over the texts would write one
+
+
+def test_keys_and_counts_come_back_as_sent():
+    keys = np.unique(np.random.default_rng(1).integers(0, 2**64, 1000, dtype=np.uint64))
+    got = perplexity.unpack_keys(perplexity.pack_keys(keys, np.array([0, 300, 300, len(keys)])))
+    assert [len(own) for own in got] == [0, 300, 0, len(keys) - 300, 0] and (np.concatenate(got) == keys).all()
+    for kind in (np.uint8, np.uint16, np.int64):
+        assert (perplexity.unpack([perplexity.pack(keys.astype(kind))], kind)[0] == keys.astype(kind)).all()
+
+
 def test_bloom_filter_gives_counts_back():
     rng = np.random.default_rng(1)
     keys, n = rng.integers(0, 2**64, 300_000, dtype=np.uint64), rng.integers(1, 5000, 100_000)
